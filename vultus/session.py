@@ -23,7 +23,8 @@ OUTPUT_DIR_CONF = "spark.vultus.outputDir"
 def build_session(master: str = "local[*]", app_name: str = "vultus", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**DEFAULT_CONF, "spark.ui.enabled": "false", **conf}.items():
+    base = {**DEFAULT_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    for key, value in {**base, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_defaults(spark)
@@ -51,18 +52,16 @@ def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables.
 
     ``spark.vultus.outputDir`` wins; otherwise a ``vultus-output`` folder in the
-    shared checkpoint folder.  Raises when neither is set, because a job must
-    never fall back to a machine-local temporary folder on a cluster.
+    shared checkpoint folder, and failing that in the session's warehouse
+    folder (shared storage on a cluster).  Never a machine-local temporary
+    folder.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
     ckpt = checkpoint_dir(spark)
-    if ckpt:
-        return ckpt.rstrip("/") + "/vultus-output"
-    raise RuntimeError(
-        f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a shared folder for job outputs"
-    )
+    base = ckpt or spark.conf.get("spark.sql.warehouse.dir")
+    return base.rstrip("/") + "/vultus-output"
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
@@ -72,13 +71,17 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable: reuse the cluster's folder when set."""
-    ckpt = checkpoint_dir(spark)
-    if ckpt:
-        if not _context_checkpoint_dir(spark):
-            spark.sparkContext.setCheckpointDir(ckpt)
-        return ckpt
-    raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to cut lineage")
+    """Make ``DataFrame.checkpoint`` usable.
+
+    Reuses the cluster's ``spark.checkpoint.dir`` when set; only when it is
+    unset does it set one, under the job output folder.
+    """
+    current = _context_checkpoint_dir(spark)
+    if current:
+        return current
+    ckpt = checkpoint_dir(spark) or output_root(spark) + "/checkpoints"
+    spark.sparkContext.setCheckpointDir(ckpt)
+    return ckpt
 
 
 def _context_checkpoint_dir(spark: SparkSession) -> str | None:
