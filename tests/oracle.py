@@ -31,6 +31,8 @@ def _norm_value(v):
         return None if np.isnan(v) else float(v)
     if isinstance(v, (np.integer,)):
         return int(v)
+    if hasattr(v, "asDict"):
+        return {k: _norm_value(x) for k, x in v.asDict().items()}
     if isinstance(v, (np.ndarray, list, tuple)):
         return [_norm_value(x) for x in v]
     if isinstance(v, dict):

@@ -30,12 +30,30 @@ SCENE_BUCKETS = 64
 
 
 def frames_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame over the scene-frame Parquet files at ``source``."""
+    """Streaming DataFrame over the scene-frame Parquet files at ``source``.
+
+    ``source`` is a folder that new frame files arrive in, or a single
+    Parquet file; a file is streamed as its folder restricted to that name,
+    since a file stream always watches a folder.
+    """
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    folder, name = _watched(spark, source)
+    if name is not None:
+        reader = reader.option("pathGlobFilter", name)
+    return reader.parquet(folder)
+
+
+def _watched(spark: SparkSession, source: str) -> tuple[str, str | None]:
+    """(folder to watch, file-name filter or None) for a stream over ``source``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(source)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return source, None
+    return path.getParent().toString(), path.getName()
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
