@@ -36,10 +36,31 @@ def l2_norm(c: str | Column) -> Column:
 
 
 def scale_vector(c: str | Column, factor: Column) -> Column:
-    """Each element times ``factor``, as float."""
+    """Each element times ``factor``, as float.
+
+    ``factor`` must be cheap (a literal or a plain column): an expression
+    referenced inside the lambda is evaluated once per element.
+    """
     return F.transform(col(c), lambda x: (x.cast("double") * factor).cast("float"))
 
 
+def unit_vector(c: str | Column, eps: float = 1e-8) -> Column:
+    """``c / (norm(c) + eps)`` element-wise, as float; a zero vector stays zero.
+
+    The norm is the accumulator handed to ``aggregate``'s finishing lambda,
+    so it is computed once per row even after Catalyst merges projections
+    (a norm column referenced inside ``transform`` would be recomputed for
+    every element).
+    """
+    v = col(c)
+    return F.aggregate(
+        v,
+        F.lit(0.0).cast("double"),
+        lambda acc, x: acc + x.cast("double") * x.cast("double"),
+        lambda acc: F.transform(v, lambda x: (x.cast("double") / (F.sqrt(acc) + F.lit(eps))).cast("float")),
+    )
+
+
 # --- names -------------------------------------------------------------------
 
 

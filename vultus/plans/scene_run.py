@@ -16,6 +16,18 @@ from vultus.sources.tables import Tables
 STAGES = ("detected", "cropped", "identified", "labelled")
 
 
+def _by_run(df: DataFrame, *cols: str) -> DataFrame:
+    """Cluster rows by their output folder so each run folder gets one file.
+
+    A run is one scene, so a folder holds a bounded number of rows; without
+    the clustering every task would write a small file into every folder.
+    The partition count is explicit so that adaptive execution does not merge
+    all folders into one writing task.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
+
+
 def scene_scan(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Scenes table, one row per scene; writes it with the pixels as binary."""
     t = Tables(spark, folder)
@@ -121,10 +133,10 @@ def identify_scenes(
     target = out_dir or job_dir(spark, "identify_scenes", folder)
     run_time = run_time or default_run_time(frames)
     ids = run_ids(frames, run_time)
-    ident.join(ids, "scene_id").write.mode("overwrite").partitionBy("run_id").parquet(f"{target}/identities")
+    _by_run(ident.join(ids, "scene_id"), "run_id").write.mode("overwrite").partitionBy("run_id").parquet(f"{target}/identities")
     stored = spark.read.parquet(f"{target}/identities")
     maps = S.scene_mappings(stored).join(ids, "scene_id")
-    maps.select("run_id", "mapping").write.mode("overwrite").partitionBy("run_id").text(f"{target}/mappings")
+    _by_run(maps.select("run_id", "mapping"), "run_id").write.mode("overwrite").partitionBy("run_id").text(f"{target}/mappings")
     S.latest_rosters(stored, frames).write.mode("overwrite").parquet(f"{target}/roster")
     return stored.drop("run_id")
 
@@ -136,7 +148,7 @@ def mapping_export(spark: SparkSession, folder: str, run_time: dt.datetime | Non
     maps = S.scene_mappings(S.identify_scene_faces(frames, t.detections, t.face_vectors))
     target = out_dir or job_dir(spark, "mapping_export", folder)
     ids = run_ids(frames, run_time or default_run_time(frames))
-    maps.join(ids, "scene_id").select("run_id", "mapping").write.mode("overwrite").partitionBy("run_id").text(
+    _by_run(maps.join(ids, "scene_id").select("run_id", "mapping"), "run_id").write.mode("overwrite").partitionBy("run_id").text(
         f"{target}/mappings"
     )
     return maps
@@ -174,5 +186,7 @@ def run_outputs(spark: SparkSession, folder: str, run_time: dt.datetime | None =
         "run_id", "scene_id", "s.stage", "s.n_items"
     )
     target = out_dir or job_dir(spark, "run_outputs", folder)
-    out.write.mode("overwrite").partitionBy("stage", "run_id").parquet(f"{target}/stages")
-    return spark.read.parquet(f"{target}/stages").select("run_id", "scene_id", "stage", "n_items")
+    _by_run(out, "stage", "run_id").write.mode("overwrite").partitionBy("stage", "run_id").parquet(f"{target}/stages")
+    # The counts are cheap to derive again; listing one folder per run to read
+    # them back would cost more than recomputing them.
+    return out
