@@ -7,10 +7,10 @@ batch's own output (dynamic partition overwrite keyed by ``batch_id``), so a
 batch replayed after a failure never double counts.
 
 * :func:`scene_ingest_stream` keeps a ``scenes`` table with one row per
-  scene_id.  Per-batch aggregates land in ``deltas`` partitioned by a hash
-  bucket of scene_id and the batch id; after each batch the buckets it
-  touched are rebuilt from their deltas, so the merge is idempotent and only
-  touched buckets are rewritten.
+  scene_id, stored as versions of hash buckets of scene_id: each batch adds
+  its per-scene aggregate to the latest version of the buckets it touches
+  and writes them as a new version, so the merge is idempotent and its cost
+  follows the batch, not the history.
 * :func:`stream_identify` names the faces of each batch's scenes against a
   gallery fixed at start, writes them by batch, and updates the latest
   roster per camera after every batch.
@@ -76,7 +76,15 @@ def _run(query_builder, checkpoint: str) -> None:
 
 
 def merge_scene_batch(batch: DataFrame, batch_id: int, target: str, buckets: int = SCENE_BUCKETS) -> None:
-    """Write one batch's per-scene aggregate and rebuild the scene buckets it touched."""
+    """Merge one batch into the scenes table, bucket by bucket.
+
+    The table is kept as versions per hash bucket of scene_id.  A batch reads
+    only the latest version (older than itself) of each bucket it touches,
+    adds its per-scene aggregate and writes the result as version
+    ``batch_id`` of those buckets.  Replaying a batch rewrites the same
+    versions from the same inputs, so nothing is counted twice, and the work
+    per batch does not grow with the stream's history.
+    """
     spark = batch.sparkSession
     delta = (
         batch.groupBy("scene_id")
@@ -87,29 +95,58 @@ def merge_scene_batch(batch: DataFrame, batch_id: int, target: str, buckets: int
             F.count(F.lit(1)).alias("n_copies"),
         )
         .withColumn("bucket", F.pmod(F.xxhash64("scene_id"), F.lit(buckets)).cast("int"))
-        .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    )
-    delta = delta.persist()
+    ).persist()
     try:
-        touched = [r["bucket"] for r in delta.select("bucket").distinct().collect()]
+        touched = sorted(r["bucket"] for r in delta.select("bucket").distinct().collect())
         if not touched:
             return
-        _overwrite_partitions(delta, f"{target}/deltas", "bucket", "batch_id")
+        combined = delta
+        previous = _bucket_versions(spark, f"{target}/scenes", touched, before=batch_id)
+        if previous is not None:
+            combined = previous.unionByName(delta)
+        merged = combined.groupBy("bucket", "scene_id").agg(
+            F.first("camera_id", ignorenulls=True).alias("camera_id"),
+            F.first("captured_at", ignorenulls=True).alias("captured_at"),
+            F.min("ingested_at").alias("ingested_at"),
+            F.sum("n_copies").alias("n_copies"),
+        )
+        _overwrite_partitions(merged.withColumn("version", F.lit(batch_id).cast("bigint")), f"{target}/scenes", "bucket", "version")
     finally:
         delta.unpersist()
-    deltas = spark.read.parquet(f"{target}/deltas").where(F.col("bucket").isin(touched))
-    rebuilt = deltas.groupBy("bucket", "scene_id").agg(
-        F.first("camera_id", ignorenulls=True).alias("camera_id"),
-        F.first("captured_at", ignorenulls=True).alias("captured_at"),
-        F.min("ingested_at").alias("ingested_at"),
-        F.sum("n_copies").alias("n_copies"),
-    )
-    _overwrite_partitions(rebuilt, f"{target}/scenes", "bucket")
+
+
+def _bucket_versions(spark: SparkSession, table: str, buckets: list[int] | None = None, before: int | None = None) -> DataFrame | None:
+    """Rows of the latest version of each bucket (optionally of some buckets, older than ``before``).
+
+    The versions come from the table's file listing, so only the chosen
+    partitions are read.
+    """
+    try:
+        files = spark.read.parquet(table).inputFiles()
+    except Exception:
+        return None
+    latest: dict[int, int] = {}
+    for f in files:
+        parts = dict(seg.split("=", 1) for seg in f.split("/") if seg.startswith(("bucket=", "version=")))
+        if "bucket" not in parts or "version" not in parts:
+            continue
+        b, v = int(parts["bucket"]), int(parts["version"])
+        if (buckets is not None and b not in buckets) or (before is not None and v >= before):
+            continue
+        latest[b] = max(latest.get(b, v), v)
+    if not latest:
+        return None
+    paths = [f"{table}/bucket={b}/version={v}" for b, v in sorted(latest.items())]
+    return spark.read.option("basePath", table).parquet(*paths).drop("version")
 
 
 def read_scenes(spark: SparkSession, target: str) -> DataFrame:
     """The merged scenes table with each frame's arrival lag in whole seconds."""
-    scenes = spark.read.parquet(f"{target}/scenes")
+    scenes = _bucket_versions(spark, f"{target}/scenes")
+    if scenes is None:
+        return spark.createDataFrame(
+            [], "scene_id bigint, camera_id string, captured_at timestamp, ingested_at timestamp, n_copies bigint, lag_seconds bigint"
+        )
     lag = F.when(
         F.col("captured_at").isNotNull(),
         F.expr("(unix_micros(ingested_at) - unix_micros(captured_at)) div 1000000"),
@@ -183,17 +220,22 @@ def identify_batch(
 
 
 def _roster_versions(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
-    """Latest stored roster version (optionally older than ``before``), or None."""
+    """Latest stored roster version (optionally older than ``before``), or None.
+
+    The version is found from the file listing, so only that version is read.
+    """
+    table = f"{target}/rosters"
     try:
-        versions = spark.read.parquet(f"{target}/rosters")
+        files = spark.read.parquet(table).inputFiles()
     except Exception:
         return None
-    if before is not None:
-        versions = versions.where(F.col("version") < before)
-    top = versions.agg(F.max("version")).first()[0]
-    if top is None:
+    versions = {
+        int(seg.split("=", 1)[1]) for f in files for seg in f.split("/") if seg.startswith("version=")
+    }
+    versions = {v for v in versions if before is None or v < before}
+    if not versions:
         return None
-    return versions.where(F.col("version") == top).drop("version")
+    return spark.read.option("basePath", table).parquet(f"{table}/version={max(versions)}").drop("version")
 
 
 def read_identities(spark: SparkSession, target: str) -> DataFrame:
