@@ -149,20 +149,26 @@ def local_top_k(
     probe_ids: np.ndarray,
     probes: np.ndarray,
     gallery_ids: np.ndarray,
-    gallery_labels: np.ndarray,
+    gallery_labels: pa.Array,
     gallery: np.ndarray,
     k: int,
     chunk_cells: int = 4_000_000,
-) -> dict:
-    """Best ``k`` gallery rows per probe, exact, by (rounded similarity desc, id asc)."""
-    out = {n: [] for n in ("probe_id", "rank", "gallery_id", "gallery_label", "similarity", "sim_key")}
+    gallery_is_unit: bool = False,
+) -> pa.Table:
+    """Best ``k`` gallery rows per probe, exact, by (rounded similarity desc, id asc).
+
+    Vectorised per chunk of probes: the k-th best rounded similarity of each
+    probe bounds a candidate set (ties included), and one lexsort over the
+    candidates orders them by probe, similarity and id.
+    """
     m, n = len(probe_ids), len(gallery_ids)
     if m == 0 or n == 0:
-        return out
+        return _NEIGHBOUR_ARROW.empty_table()
     qn = _unit_rows(probes)
-    gn = _unit_rows(gallery)
+    gn = gallery if gallery_is_unit else _unit_rows(gallery)
     kk = min(k, n)
     step = max(1, chunk_cells // n)
+    parts = []
     for s in range(0, m, step):
         sims = qn[s : s + step] @ gn.T
         keys = np.round(sims, 9)
@@ -170,19 +176,26 @@ def local_top_k(
             kth = -np.partition(-keys, kk - 1, axis=1)[:, kk - 1]
         else:
             kth = keys.min(axis=1)
-        for i in range(sims.shape[0]):
-            cand = np.nonzero(keys[i] >= kth[i])[0]
-            order = cand[np.lexsort((gallery_ids[cand], -keys[i, cand]))][:kk]
-            pid = int(probe_ids[s + i])
-            for r, j in enumerate(order, start=1):
-                out["probe_id"].append(pid)
-                out["rank"].append(r)
-                out["gallery_id"].append(int(gallery_ids[j]))
-                lab = gallery_labels[j]
-                out["gallery_label"].append(None if lab is None else int(lab))
-                out["similarity"].append(float(sims[i, j]))
-                out["sim_key"].append(float(keys[i, j]))
-    return out
+        r, c = np.nonzero(keys >= kth[:, None])
+        order = np.lexsort((gallery_ids[c], -keys[r, c], r))
+        r, c = r[order], c[order]
+        rank = np.arange(len(r)) - np.searchsorted(r, np.arange(sims.shape[0]))[r]
+        keep = rank < kk
+        r, c, rank = r[keep], c[keep], rank[keep]
+        parts.append(
+            pa.table(
+                {
+                    "probe_id": pa.array(probe_ids[s + r].astype(np.int64)),
+                    "rank": pa.array((rank + 1).astype(np.int32)),
+                    "gallery_id": pa.array(gallery_ids[c].astype(np.int64)),
+                    "gallery_label": gallery_labels.take(pa.array(c)).cast(pa.int32()),
+                    "similarity": pa.array(sims[r, c]),
+                    "sim_key": pa.array(keys[r, c]),
+                },
+                schema=_NEIGHBOUR_ARROW,
+            )
+        )
+    return pa.concat_tables(parts)
 
 
 _NEIGHBOUR_ARROW = pa.schema(
@@ -197,8 +210,9 @@ _NEIGHBOUR_ARROW = pa.schema(
 )
 
 
-def _labels(col) -> np.ndarray:
-    return np.array(col.to_pylist(), dtype=object)
+def _labels(col) -> pa.Array:
+    arr = col.combine_chunks() if isinstance(col, pa.ChunkedArray) else col
+    return arr.cast(pa.int32())
 
 
 # --- strategies ------------------------------------------------------------------
@@ -252,23 +266,23 @@ def _broadcast_top_k(p: DataFrame, g: DataFrame, k: int, broadcast_bytes: int) -
         raise ValueError(f"gallery of {gal.nbytes} bytes exceeds the broadcast limit {broadcast_bytes}")
     payload = (
         np.asarray(table.column("gid").to_numpy(zero_copy_only=False), dtype=np.int64),
-        _labels(table.column("glabel")),
+        table.column("glabel").to_pylist(),
         gal.astype(np.float32),
     )
     bc = spark.sparkContext.broadcast(payload)
 
     def run(batches):
         gids, glabels, gmat = bc.value
-        gmat = gmat.astype(np.float64)
+        labels = pa.array(glabels, type=pa.int32())
+        unit = _unit_rows(gmat.astype(np.float64))
         for batch in batches:
             m = batch.num_rows
             if m == 0:
                 continue
             pids = batch.column("pid").to_numpy(zero_copy_only=False)
             pm = _matrix(batch.column("pvec"), m)
-            res = local_top_k(pids, pm, gids, glabels, gmat, k)
-            if res["probe_id"]:
-                yield pa.RecordBatch.from_pydict(res, schema=_NEIGHBOUR_ARROW)
+            res = local_top_k(pids, pm, gids, labels, unit, k, gallery_is_unit=True)
+            yield from res.to_batches()
 
     return p.mapInArrow(run, NEIGHBOUR_SCHEMA)
 
@@ -289,7 +303,7 @@ def _blocked_top_k(p: DataFrame, g: DataFrame, k: int, block_rows: int) -> DataF
         m, n = left_t.num_rows, right_t.num_rows
         if m == 0 or n == 0:
             return _NEIGHBOUR_ARROW.empty_table()
-        res = local_top_k(
+        return local_top_k(
             left_t.column("pid").to_numpy(),
             _matrix(left_t.column("pvec"), m),
             right_t.column("gid").to_numpy(),
@@ -297,7 +311,6 @@ def _blocked_top_k(p: DataFrame, g: DataFrame, k: int, block_rows: int) -> DataF
             _matrix(right_t.column("gvec"), n),
             k,
         )
-        return pa.Table.from_pydict(res, schema=_NEIGHBOUR_ARROW)
 
     partial = (
         left.groupBy("pblock", "gblock")
