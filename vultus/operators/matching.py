@@ -244,10 +244,13 @@ def top_k_neighbours(
     g = gallery.select(
         F.col(gallery_id).alias("gid"), F.col(gallery_label).cast("int").alias("glabel"), F.col(gallery_vec).alias("gvec")
     )
-    if strategy == "auto":
+    if strategy in ("auto", "broadcast"):
+        # the gallery's size is proven from a count before any of it is collected
         stats = g.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("gvec")).alias("d")).first()
-        n_gallery, dim = int(stats["n"]), int(stats["d"] or 0)
-        strategy = "broadcast" if n_gallery * max(dim, 1) * 8 <= broadcast_bytes else "blocked"
+        fits = int(stats["n"]) * max(int(stats["d"] or 0), 1) * 8 <= broadcast_bytes
+        if strategy == "broadcast" and not fits:
+            raise ValueError(f"gallery exceeds the broadcast limit of {broadcast_bytes} bytes; use 'blocked'")
+        strategy = "broadcast" if fits else "blocked"
     if strategy == "broadcast":
         res = _broadcast_top_k(p, g, k, broadcast_bytes)
     elif strategy == "blocked":
