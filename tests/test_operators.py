@@ -269,3 +269,102 @@ def test_stream_identify_equals_batch(spark, data_root, tmp_path):
     batch_roster = batch_roster[roster.columns].sort_values(["camera_id", "position"]).reset_index(drop=True)
     pd.testing.assert_frame_equal(roster, batch_roster, check_dtype=False)
 
+
+
+# --- inference around a supplied model -------------------------------------------------------
+
+
+def test_embed_images_equals_calling_the_model(spark, data_root):
+    from vultus.operators import inference as INF
+    from vultus.plans import enrolment
+
+    folder = os.path.join(data_root, "odd")
+    got = enrolment.embed_images(spark, folder).toPandas().set_index("path")
+    model = INF.block_model_factory()
+    expected = {}
+    for row in pq.read_table(os.path.join(folder, "face_files.parquet")).to_pylist():
+        if R.image_path(row["path"]) is None:
+            continue
+        px, err = R.decode(row["content"])
+        if err is None:
+            expected[row["path"]] = INF.embed_face(model, px, 0.3)
+    assert set(got.index) == set(expected)
+    for path, (source, score, _box, _lms, vec) in expected.items():
+        assert got.loc[path, "source"] == source
+        assert np.allclose(got.loc[path, "embedding"], vec)
+        assert got.loc[path, "label"] == R.image_path(path)[0] - 1
+
+
+def test_detect_regions_finds_pasted_faces(spark):
+    from vultus.operators import inference as INF
+
+    # a made-up white frame with two dark squares standing in for faces
+    img = np.full((40, 60, 3), 255, dtype=np.uint8)
+    img[5:15, 4:14] = 30
+    img[20:35, 30:50] = 60
+    frames = spark.createDataFrame(
+        [(1, {"height": 40, "width": 60, "channels": 3, "data": img.tobytes()})],
+        "scene_id bigint, image struct<height:int,width:int,channels:int,data:binary>",
+    )
+    got = INF.detect_scenes(frames).orderBy("det_no").collect()
+    assert [(r.x1, r.y1, r.x2, r.y2) for r in got] == [(4, 5, 14, 15), (30, 20, 50, 35)]
+
+
+def test_annotation_draws_green_boxes(spark):
+    from vultus.plans import scene_synthesis as SS
+
+    # a made-up grey frame with one box and no landmarks
+    img = np.full((30, 30, 3), 100, dtype=np.uint8)
+    frames = spark.createDataFrame(
+        [(7, {"height": 30, "width": 30, "channels": 3, "data": img.tobytes()})],
+        "scene_id bigint, image struct<height:int,width:int,channels:int,data:binary>",
+    )
+    dets = spark.createDataFrame([], "scene_id bigint, landmarks array<struct<x:double,y:double>>")
+    ident = spark.createDataFrame(
+        [(7, 1, "Face_1", 5, 6, 20, 25, "s3")],
+        "scene_id bigint, face_no int, face_label string, x1 int, y1 int, x2 int, y2 int, identity string",
+    )
+    row = SS.annotate(frames, dets, ident).collect()[0]
+    out = np.frombuffer(row.image.data, dtype=np.uint8).reshape(30, 30, 3)
+    ring = np.zeros((30, 30), dtype=bool)
+    ring[6:25, 5:20] = True
+    ring[8:23, 7:18] = False
+    assert (out[ring] == SS.GREEN).all()
+    assert (out[~ring] == 100).all()
+    assert row.captions == ["s3"]
+
+
+def test_feature_comparison_embedding_accuracy(spark, data_root):
+    import hashlib
+
+    from vultus.plans import enrolment
+
+    folder = os.path.join(data_root, "sf0.01")
+    got = enrolment.feature_comparison(spark, folder).toPandas().set_index("method")
+    assert set(got.index) == {"raw_pixels", "pca", "hog", "embedding"}
+    assert got.loc["embedding", "dimension"] == 512 and got.loc["hog", "dimension"] == 13 * 10 * 36
+
+    enrolled = M.enrolled_vectors(spark.read.parquet(os.path.join(folder, "face_vectors.parquet"))).toPandas()
+    current = {}
+    for row in pq.read_table(os.path.join(folder, "face_files.parquet")).to_pylist():
+        if R.image_path(row["path"]) is not None and R.decode(row["content"])[1] is None:
+            current[(row["path"], hashlib.md5(row["content"]).hexdigest())] = True
+    rows = enrolled[[(p, h) in current for p, h in zip(enrolled.path, enrolled.content_hash)]].copy()
+    rows["key"] = [hashlib.md5(f"42:{v}".encode()).hexdigest() for v in rows.vec_id]
+    rows = rows.sort_values(["label", "key", "vec_id"])
+    rows["rn"] = rows.groupby("label").cumcount() + 1
+    n = rows.groupby("label").vec_id.transform("size")
+    rows["test"] = rows.rn <= np.minimum((3 * n + 5) // 10, n - 1)
+    test, train = rows[rows.test], rows[~rows.test]
+
+    def unit(frame):
+        m = np.stack(frame.embedding.map(np.asarray)).astype(np.float64)
+        norms = np.linalg.norm(m, axis=1, keepdims=True)
+        return np.where(norms > 0, m / np.where(norms > 0, norms, 1), 0)
+
+    sims = np.round(unit(test) @ unit(train).T, 9)
+    ids = train.vec_id.to_numpy()
+    best = [np.lexsort((ids, -s))[0] for s in sims]
+    accuracy = float(np.mean(train.label.to_numpy()[best] == test.label.to_numpy()))
+    assert got.loc["embedding", "n_test"] == len(test)
+    assert abs(got.loc["embedding", "accuracy"] - accuracy) < 1e-12
