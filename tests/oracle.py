@@ -18,7 +18,8 @@ def duck_rows(folder: str, sql: str) -> pd.DataFrame:
     for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+            # loaded as tables: filters pushed into a Parquet scan can misjudge NaN
+            con.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 
 

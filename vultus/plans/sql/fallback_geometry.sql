@@ -6,7 +6,7 @@ WITH scenes AS (
 ),
 best AS (
     SELECT scene_id, arg_min(det_id, (-score, det_id)) AS det_id FROM detections
-    WHERE score >= 0.3 AND NOT isnan(score) GROUP BY scene_id
+    WHERE score >= 0.3 AND isfinite(score) GROUP BY scene_id
 ),
 chosen AS (SELECT d.* FROM detections d JOIN best USING (det_id))
 SELECT s.scene_id, c.det_id IS NULL AS estimated,
