@@ -94,8 +94,20 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
 _SHIPPED: set[int] = set()
 
 
+SHIP_PACKAGE_CONF = "spark.vultus.shipPackage"
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Make the ``vultus`` package importable on the executors (once per context)."""
+    """Make the ``vultus`` package importable on the executors (once per context).
+
+    On a cluster the package is normally installed on the executors or passed
+    with ``spark-submit --py-files``; set ``spark.vultus.shipPackage`` to
+    ``false`` there and nothing is shipped.  Otherwise the package's source
+    is zipped on the driver and added with ``addPyFile``, which serves it to
+    every executor.
+    """
+    if spark.conf.get(SHIP_PACKAGE_CONF, "true").lower() == "false":
+        return
     sc = spark.sparkContext
     key = id(sc._jsc)
     if key in _SHIPPED:
