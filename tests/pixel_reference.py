@@ -134,3 +134,88 @@ def frame_pixels(image):
 
 def trunc(x):
     return int(math.trunc(x))
+
+
+def _mirror(i, n):
+    """Index i mirrored into 0..n-1 without repeating the edge."""
+    if n == 1:
+        return 0
+    while i < 0 or i >= n:
+        i = -i if i < 0 else 2 * (n - 1) - i
+    return i
+
+
+def canny_loops(img, low=50.0, high=150.0):
+    """Canny edge map by explicit per-pixel loops: Sobel, L1 magnitude, 4-direction suppression, hysteresis."""
+    h, w = img.shape
+
+    def p(y, x):
+        return int(img[_mirror(y, h), _mirror(x, w)])
+
+    mag = np.zeros((h, w))
+    gxs = np.zeros((h, w))
+    gys = np.zeros((h, w))
+    for y in range(h):
+        for x in range(w):
+            gx = (p(y - 1, x + 1) + 2 * p(y, x + 1) + p(y + 1, x + 1)) - (p(y - 1, x - 1) + 2 * p(y, x - 1) + p(y + 1, x - 1))
+            gy = (p(y + 1, x - 1) + 2 * p(y + 1, x) + p(y + 1, x + 1)) - (p(y - 1, x - 1) + 2 * p(y - 1, x) + p(y - 1, x + 1))
+            gxs[y, x], gys[y, x], mag[y, x] = gx, gy, abs(gx) + abs(gy)
+
+    def m(y, x):
+        return mag[y, x] if 0 <= y < h and 0 <= x < w else 0.0
+
+    t22, t67 = math.tan(math.radians(22.5)), math.tan(math.radians(67.5))
+    weak = np.zeros((h, w), dtype=bool)
+    strong = np.zeros((h, w), dtype=bool)
+    for y in range(h):
+        for x in range(w):
+            gx, gy, v = gxs[y, x], gys[y, x], mag[y, x]
+            if abs(gy) <= t22 * abs(gx):
+                a, b = (0, -1), (0, 1)
+            elif abs(gy) > t67 * abs(gx):
+                a, b = (-1, 0), (1, 0)
+            elif gx * gy > 0:
+                a, b = (-1, -1), (1, 1)
+            else:
+                a, b = (-1, 1), (1, -1)
+            if v > m(y + a[0], x + a[1]) and v >= m(y + b[0], x + b[1]):
+                weak[y, x] = v > low
+                strong[y, x] = v > high
+    edges = np.zeros((h, w), dtype=bool)
+    stack = list(zip(*np.nonzero(strong)))
+    while stack:
+        y, x = stack.pop()
+        if edges[y, x]:
+            continue
+        edges[y, x] = True
+        for dy in (-1, 0, 1):
+            for dx in (-1, 0, 1):
+                yy, xx = y + dy, x + dx
+                if 0 <= yy < h and 0 <= xx < w and weak[yy, xx] and not edges[yy, xx]:
+                    stack.append((yy, xx))
+    return edges
+
+
+def hog_loops(img, cell=8, block=2, orientations=9):
+    """HOG by explicit loops: centred differences, unsigned bins, cell means, L2-Hys blocks."""
+    x = img.astype(np.float64) / 255.0
+    h, w = x.shape
+    cy, cx = h // cell, w // cell
+    hist = np.zeros((cy, cx, orientations))
+    for r in range(cy * cell):
+        for c in range(cx * cell):
+            gx = x[r, c + 1] - x[r, c - 1] if 0 < c < w - 1 else 0.0
+            gy = x[r + 1, c] - x[r - 1, c] if 0 < r < h - 1 else 0.0
+            ang = math.degrees(math.atan2(gy, gx)) % 180.0
+            b = min(int(ang / (180.0 / orientations)), orientations - 1)
+            hist[r // cell, c // cell, b] += math.hypot(gx, gy)
+    hist /= cell * cell
+    out = []
+    for i in range(cy - block + 1):
+        for j in range(cx - block + 1):
+            v = hist[i : i + block, j : j + block].ravel()
+            v = v / math.sqrt(float((v * v).sum()) + 1e-10)
+            v = np.minimum(v, 0.2)
+            v = v / math.sqrt(float((v * v).sum()) + 1e-10)
+            out.extend(v)
+    return np.array(out)

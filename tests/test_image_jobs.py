@@ -277,3 +277,35 @@ def test_ingest_audit(spark, folder):
             rows.append((n, j, best))
     expected = pd.DataFrame(rows, columns=["subject_no", "image_no", "status"])
     _check(spark, folder, ingest.ingest_audit, expected, ["subject_no", "image_no"])
+
+
+def _some_images(folder, n=6):
+    images = sorted(_decoded(folder).items())
+    sizes = {}
+    for path, px in images:
+        sizes.setdefault(px.shape, (path, px))
+    picked = list(sizes.values()) + images[:n]
+    return dict(picked)
+
+
+def test_canny_edges_match_loops(spark, folder):
+    from vultus.operators import imaging as IM
+
+    picked = _some_images(folder)
+    counts = image_jobs.canny_edges(spark, folder).toPandas().set_index("path")
+    files = spark.read.parquet(os.path.join(folder, "face_files.parquet"))
+    maps = IM.canny_edges(files).toPandas().set_index("path")
+    for path, px in picked.items():
+        expected = R.canny_loops(px)
+        got = np.frombuffer(maps.loc[path, "edges"], dtype=np.uint8).reshape(px.shape) > 0
+        assert np.array_equal(got, expected), path
+        assert counts.loc[path, "edge_count"] == int(expected.sum()), path
+
+
+def test_hog_features_match_loops(spark, folder):
+    picked = _some_images(folder)
+    got = image_jobs.hog_features(spark, folder).toPandas().set_index("path")
+    for path, px in picked.items():
+        expected = R.hog_loops(px)
+        assert got.loc[path, "n_features"] == expected.size, path
+        assert np.allclose(np.asarray(got.loc[path, "features"], dtype=np.float64), expected, atol=1e-6), path
