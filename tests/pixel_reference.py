@@ -219,3 +219,46 @@ def hog_loops(img, cell=8, block=2, orientations=9):
             v = v / math.sqrt(float((v * v).sum()) + 1e-10)
             out.extend(v)
     return np.array(out)
+
+
+def clahe_loops(img, clip=2.0, grid=8):
+    """CLAHE by explicit loops: mirrored tiles, clipped and redistributed histograms, bilinear blend."""
+    h, w = img.shape
+    th, tw = -(-h // grid), -(-w // grid)
+    area = th * tw
+    limit = max(1, int(clip * area / 256))
+    luts = np.zeros((grid, grid, 256))
+    for ty in range(grid):
+        for tx in range(grid):
+            hist = [0] * 256
+            for y in range(ty * th, (ty + 1) * th):
+                for x in range(tx * tw, (tx + 1) * tw):
+                    hist[int(img[_mirror(y, h), _mirror(x, w)])] += 1
+            excess = sum(max(c - limit, 0) for c in hist)
+            hist = [min(c, limit) for c in hist]
+            add, rest = divmod(excess, 256)
+            hist = [c + add for c in hist]
+            if rest:
+                step = max(256 // rest, 1)
+                for i in range(rest):
+                    hist[i * step] += 1
+            total = 0
+            for v in range(256):
+                total += hist[v]
+                luts[ty, tx, v] = min(max(np.rint(total * 255.0 / area), 0), 255)
+    out = np.zeros((h, w), dtype=np.int64)
+    for y in range(h):
+        gy = (y + 0.5) / th - 0.5
+        y0 = math.floor(gy)
+        fy = gy - y0
+        ya, yb = min(max(y0, 0), grid - 1), min(max(y0 + 1, 0), grid - 1)
+        for x in range(w):
+            gx = (x + 0.5) / tw - 0.5
+            x0 = math.floor(gx)
+            fx = gx - x0
+            xa, xb = min(max(x0, 0), grid - 1), min(max(x0 + 1, 0), grid - 1)
+            v = int(img[y, x])
+            top = luts[ya, xa, v] * (1 - fx) + luts[ya, xb, v] * fx
+            bottom = luts[yb, xa, v] * (1 - fx) + luts[yb, xb, v] * fx
+            out[y, x] = min(max(np.rint(top * (1 - fy) + bottom * fy), 0), 255)
+    return out

@@ -309,3 +309,15 @@ def test_hog_features_match_loops(spark, folder):
         expected = R.hog_loops(px)
         assert got.loc[path, "n_features"] == expected.size, path
         assert np.allclose(np.asarray(got.loc[path, "features"], dtype=np.float64), expected, atol=1e-6), path
+
+
+def test_clahe_matches_loops(spark, folder):
+    from vultus.operators import imaging as IM
+
+    picked = _some_images(folder, n=3)
+    files = spark.read.parquet(os.path.join(folder, "face_files.parquet"))
+    got = IM.clahe(files).toPandas().set_index("path")
+    for path, px in picked.items():
+        expected = R.clahe_loops(px)
+        out = np.frombuffer(got.loc[path, "pixels"], dtype=np.uint8).reshape(px.shape)
+        assert np.array_equal(out, expected), path
