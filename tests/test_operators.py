@@ -368,3 +368,46 @@ def test_feature_comparison_embedding_accuracy(spark, data_root):
     accuracy = float(np.mean(train.label.to_numpy()[best] == test.label.to_numpy()))
     assert got.loc["embedding", "n_test"] == len(test)
     assert abs(got.loc["embedding", "accuracy"] - accuracy) < 1e-12
+
+
+# --- stores and exports ----------------------------------------------------------------------
+
+
+def test_embedding_store_rerun_embeds_nothing(spark, data_root, tmp_path):
+    from vultus.plans import enrolment
+
+    folder = os.path.join(data_root, "odd")
+    out = str(tmp_path / "store")
+    plan = enrolment.embedding_store(spark, folder, out_dir=out).toPandas()
+    assert set(plan.status) <= {"reuse", "embed"}
+    t_files = spark.read.parquet(os.path.join(folder, "face_files.parquet"))
+    cols = ["vec_id", "path", "content_hash", "model_id"]
+    store = spark.read.parquet(os.path.join(folder, "face_vectors.parquet")).select(*cols)
+    appended = spark.read.parquet(f"{out}/appended")
+    assert appended.count() == int((plan.status == "embed").sum())
+    again = enrolment.refresh_plan(t_files, store.unionByName(appended.select(*cols))).toPandas()
+    assert set(again.status) == {"reuse"}
+    assert appended.select("vec_id").distinct().count() == appended.count()
+    enrolment.embedding_store(spark, folder, out_dir=out)
+    assert spark.read.parquet(f"{out}/appended").count() == appended.count()
+
+
+def test_missing_gallery_is_an_error(spark, tmp_path):
+    from vultus.plans import enrolment
+
+    with pytest.raises(FileNotFoundError):
+        enrolment.load_gallery(spark, str(tmp_path / "nothing-here"))
+
+
+def test_report_export_writes_csv_and_overwrites(spark, data_root, tmp_path):
+    from vultus.plans import reports
+
+    folder = os.path.join(data_root, "sf0.01")
+    out = str(tmp_path / "reports")
+    first = reports.report_export(spark, folder, out_dir=out).toPandas()
+    reports.report_export(spark, folder, out_dir=out)
+    files = [f for f in os.listdir(f"{out}/performance_metrics") if f.endswith(".csv")]
+    assert len(files) == 1
+    written = pd.read_csv(os.path.join(out, "performance_metrics", files[0]))
+    assert list(written.columns) == list(first.columns)
+    assert len(written) == len(first)

@@ -173,22 +173,47 @@ def embed_face(model, image: np.ndarray, threshold: float = 0.3):
         return "failed", None, None, None, None
 
 
-def embed_files(files: DataFrame, model_factory=block_model_factory, threshold: float = 0.3) -> DataFrame:
+def _output_size(model) -> int:
+    """Length of the model's vectors, from embedding a blank image once."""
+    if not hasattr(model, "_vultus_dim"):
+        try:
+            model._vultus_dim = int(np.asarray(model.embed(np.zeros((16, 16), dtype=np.uint8))).size)
+        except Exception:
+            model._vultus_dim = 0
+    return model._vultus_dim
+
+
+def embed_files(
+    files: DataFrame, model_factory=block_model_factory, threshold: float = 0.3, keep_undecodable: bool = False
+) -> DataFrame:
     """Embed every decodable image of a file table (path, content) with the model.
 
     Output per image: path, content_hash (MD5 of the content), source,
     det_score, bbox, landmarks and embedding (zeros when embedding failed).
+    With ``keep_undecodable`` a file that does not decode also gets a row,
+    with source ``failed`` and a zero vector, so a store records that it was
+    tried.
     """
     src = files.select("path", "content", F.md5("content").alias("content_hash"))
 
     def fn(row):
+        model = row["__ctx__"]
         px, err = pgm.decode(row["content"])
         if px is None:
+            if keep_undecodable:
+                yield {
+                    "path": row["path"],
+                    "content_hash": row["content_hash"],
+                    "source": "failed",
+                    "det_score": None,
+                    "bbox": None,
+                    "landmarks": None,
+                    "embedding": [0.0] * _output_size(model),
+                }
             return
-        model = row["__ctx__"]
         source, score, box, lms, vec = embed_face(model, px, threshold)
         if vec is None:
-            vec = np.zeros(64, dtype=np.float32)
+            vec = np.zeros(_output_size(model), dtype=np.float32)
         yield {
             "path": row["path"],
             "content_hash": row["content_hash"],
