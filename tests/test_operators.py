@@ -411,3 +411,19 @@ def test_report_export_writes_csv_and_overwrites(spark, data_root, tmp_path):
     written = pd.read_csv(os.path.join(out, "performance_metrics", files[0]))
     assert list(written.columns) == list(first.columns)
     assert len(written) == len(first)
+
+
+def test_run_ids_ignore_the_session_time_zone(spark, data_root, tmp_path):
+    from vultus.plans import scene_run
+
+    folder = os.path.join(data_root, "sf0.01")
+    utc = scene_run.run_outputs(spark, folder, out_dir=str(tmp_path / "a")).select("scene_id", "run_id").toPandas()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        local = scene_run.run_outputs(spark, folder, out_dir=str(tmp_path / "b")).select("scene_id", "run_id").toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    key = ["scene_id", "run_id"]
+    assert utc.sort_values(key).reset_index(drop=True).equals(local.sort_values(key).reset_index(drop=True))
+    stamp = scene_run.run_stamp(dt.datetime(2026, 4, 26, 5, 5, 59, tzinfo=dt.timezone.utc))
+    assert stamp == "20260426_050559"

@@ -107,14 +107,26 @@ def scene_identities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def default_run_time(frames: DataFrame) -> dt.datetime:
-    """Latest arrival time in the frames: a reproducible run time for batch reruns."""
-    return frames.agg(F.max("ingested_at")).first()[0]
+    """Latest arrival time in the frames (UTC): a reproducible run time for batch reruns."""
+    micros = frames.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros or 0)
+
+
+def run_stamp(run_time: dt.datetime) -> str:
+    """``yyyyMMdd_HHmmss`` of the run time in UTC (a naive time is taken as UTC)."""
+    if run_time.tzinfo is not None:
+        run_time = run_time.astimezone(dt.timezone.utc)
+    return run_time.strftime("%Y%m%d_%H%M%S")
 
 
 def run_ids(frames: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """scene_id and run_id 'run_<stem>_<yyyyMMdd_HHmmss>' of every scene with an image."""
+    """scene_id and run_id 'run_<stem>_<yyyyMMdd_HHmmss>' of every scene with an image.
+
+    The stamp is formatted once in UTC, so it does not depend on the session's
+    time zone.
+    """
     scenes = S.distinct_scenes(frames.where(F.col("image").isNotNull()), "path")
-    stamp = F.date_format(F.lit(run_time).cast("timestamp"), "yyyyMMdd_HHmmss")
+    stamp = F.lit(run_stamp(run_time))
     return scenes.select("scene_id", F.concat(F.lit("run_"), C.file_stem("path"), F.lit("_"), stamp).alias("run_id"))
 
 
