@@ -427,3 +427,27 @@ def test_run_ids_ignore_the_session_time_zone(spark, data_root, tmp_path):
     assert utc.sort_values(key).reset_index(drop=True).equals(local.sort_values(key).reset_index(drop=True))
     stamp = scene_run.run_stamp(dt.datetime(2026, 4, 26, 5, 5, 59, tzinfo=dt.timezone.utc))
     assert stamp == "20260426_050559"
+
+
+def test_component_labels_match_flood_fill():
+    from vultus.operators.inference import _components
+
+    rng = np.random.default_rng(11)
+    for shape, density in (((30, 40), 0.45), ((17, 9), 0.6), ((1, 12), 0.5), ((25, 25), 0.1)):
+        mask = rng.random(shape) < density
+        got = _components(mask)
+        expected = np.zeros(shape, dtype=np.int64)
+        n = 0
+        for y, x in zip(*np.nonzero(mask)):
+            if expected[y, x]:
+                continue
+            n += 1
+            stack = [(y, x)]
+            while stack:
+                a, b = stack.pop()
+                if not (0 <= a < shape[0] and 0 <= b < shape[1]) or not mask[a, b] or expected[a, b]:
+                    continue
+                expected[a, b] = n
+                stack += [(a + dy, b + dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
+        assert np.array_equal(got, expected)
+    assert not _components(np.zeros((4, 4), dtype=bool)).any()

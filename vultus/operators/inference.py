@@ -79,33 +79,38 @@ def block_model_factory() -> BlockModel:
 
 
 def _components(mask: np.ndarray) -> np.ndarray:
-    """8-connected component labels of a boolean mask (union-find over pixels)."""
+    """8-connected component labels of a boolean mask, numbered 1.. by first pixel in row-major order.
+
+    Each pixel starts with its own position as label and repeatedly takes the
+    smallest label among its 8 neighbours, with pointer jumping, until
+    nothing changes; a component ends with the position of its first pixel.
+    """
     h, w = mask.shape
-    parent = list(range(h * w + 1))
-
-    def find(a):
-        while parent[a] != a:
-            parent[a] = parent[parent[a]]
-            a = parent[a]
-        return a
-
-    idx = np.arange(h * w).reshape(h, w) + 1
-    for dy, dx in ((0, 1), (1, 0), (1, 1), (1, -1)):
-        y0, y1 = 0, h - dy
-        x0, x1 = max(0, -dx), w - max(0, dx)
-        a = mask[y0:y1, x0:x1] & mask[y0 + dy : y1 + dy, x0 + dx : x1 + dx]
-        for p, q in zip(idx[y0:y1, x0:x1][a].tolist(), idx[y0 + dy : y1 + dy, x0 + dx : x1 + dx][a].tolist()):
-            rp, rq = find(p), find(q)
-            if rp != rq:
-                parent[max(rp, rq)] = min(rp, rq)
-    labels = np.zeros(h * w, dtype=np.int64)
-    roots = {}
-    flat_mask = mask.ravel()
-    for i in range(h * w):
-        if flat_mask[i]:
-            r = find(i + 1)
-            labels[i] = roots.setdefault(r, len(roots) + 1)
-    return labels.reshape(h, w)
+    if not mask.any():
+        return np.zeros((h, w), dtype=np.int64)
+    big = h * w
+    lab = np.where(mask, np.arange(h * w).reshape(h, w), big)
+    while True:
+        p = np.pad(lab, 1, constant_values=big)
+        m = lab
+        for dy in (-1, 0, 1):
+            for dx in (-1, 0, 1):
+                m = np.minimum(m, p[1 + dy : 1 + dy + h, 1 + dx : 1 + dx + w])
+        m = np.where(mask, m, big)
+        flat = m.ravel()
+        while True:
+            jumped = np.where(flat < big, np.append(flat, big)[np.minimum(flat, big)], big)
+            if np.array_equal(jumped, flat):
+                break
+            flat = jumped
+        m = flat.reshape(h, w)
+        if np.array_equal(m, lab):
+            break
+        lab = m
+    roots = np.unique(lab[mask])
+    out = np.zeros((h, w), dtype=np.int64)
+    out[mask] = np.searchsorted(roots, lab[mask]) + 1
+    return out
 
 
 class OnnxEmbedder:
