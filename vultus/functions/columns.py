@@ -35,15 +35,6 @@ def l2_norm(c: str | Column) -> Column:
     )
 
 
-def scale_vector(c: str | Column, factor: Column) -> Column:
-    """Each element times ``factor``, as float.
-
-    ``factor`` must be cheap (a literal or a plain column): an expression
-    referenced inside the lambda is evaluated once per element.
-    """
-    return F.transform(col(c), lambda x: (x.cast("double") * factor).cast("float"))
-
-
 def unit_vector(c: str | Column, eps: float = 1e-8) -> Column:
     """``c / (norm(c) + eps)`` element-wise, as float; a zero vector stays zero.
 
