@@ -265,7 +265,10 @@ def stream_identify(
     target = out_dir or job_dir(spark, "stream_identify", source, folder)
     detections = t.detections
     face_vectors = t.face_vectors
-    gallery = M.enrolled_vectors(face_vectors)
+    # the gallery is fixed when the stream starts: written once, so that no
+    # micro-batch re-reads and de-duplicates the whole embedding store
+    M.enrolled_vectors(face_vectors).write.mode("overwrite").parquet(f"{target}/gallery")
+    gallery = spark.read.parquet(f"{target}/gallery")
     frames = frames_stream(spark, source, max_files_per_trigger)
     _run(
         frames.writeStream.foreachBatch(
