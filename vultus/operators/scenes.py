@@ -287,7 +287,9 @@ def identify_scene_faces(
     gallery = M.enrolled_vectors(face_vectors) if gallery is None else gallery
     sizes = scene_sizes(frames)
     boxes = clamp_boxes(number_faces(dets, detector), sizes, "inner")
-    crops = crop_vector_per_detection(face_vectors)
+    # only the vectors of these boxes are picked, so a small batch of scenes
+    # never aggregates the whole store
+    crops = crop_vector_per_detection(face_vectors.join(boxes.select("det_id"), "det_id", "left_semi"))
     named = name_faces(crops.join(boxes.where(F.col("box_status") == "ok").select("det_id"), "det_id", "left_semi"), gallery, min_similarity)
     j = boxes.join(crops.select("det_id", "valid"), "det_id", "left").join(named, "det_id", "left")
     status = (
