@@ -64,30 +64,37 @@ def pixel_histogram(spark: SparkSession, folder: str, n_bins: int = 100) -> Data
 
 
 def equalize_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram-equalise every decodable image (halves to even); sizes and pixel sums of the results."""
     return IM.equalize_histogram(_files(spark, folder))
 
 
 def gaussian_blur(spark: SparkSession, folder: str) -> DataFrame:
+    """Blur every decodable image with the 5 x 5 binomial kernel, mirrored borders; pixel sums of the results."""
     return IM.gaussian_blur(_files(spark, folder))
 
 
 def median_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """3 x 3 median of every decodable image, edge pixels repeated outward; pixel sums of the results."""
     return IM.median_filter(_files(spark, folder))
 
 
 def unsharp_mask(spark: SparkSession, folder: str) -> DataFrame:
+    """Sharpen every decodable image as 1.5 pixel - 0.5 blur (9 x 9 Gaussian, sigma 10); mean result pixel."""
     return IM.unsharp_mask(_files(spark, folder))
 
 
 def filter_bank(spark: SparkSession, folder: str) -> DataFrame:
+    """Equalisation, blur, median and sharpening, each applied to the original image: before and after means."""
     return IM.filter_bank(_files(spark, folder))
 
 
 def resize_images(spark: SparkSession, folder: str, height: int = 160, width: int = 160) -> DataFrame:
+    """Bilinear resize of every decodable image to ``height`` x ``width``, aspect ratio ignored; mean pixel."""
     return IM.resize_images(_files(spark, folder), height, width)
 
 
 def fourier_spectrum(spark: SparkSession, folder: str) -> DataFrame:
+    """Centred log-magnitude spectrum 20 ln(|DFT| + 1) of every decodable image: sum, maximum and centre value."""
     return IM.fourier_spectrum(_files(spark, folder))
 
 

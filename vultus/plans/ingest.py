@@ -50,6 +50,7 @@ def image_folder_scan(spark: SparkSession, folder: str, out_dir: str | None = No
 
 
 def normalized_pixels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decodable labelled image at native size as intensities in [0, 1]: sum and maximum per image."""
     return IM.normalized_pixels(Tables(spark, folder).face_files)
 
 

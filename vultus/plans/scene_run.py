@@ -38,14 +38,17 @@ def scene_scan(spark: SparkSession, folder: str, out_dir: str | None = None) ->
 
 
 def convert_color(spark: SparkSession, folder: str) -> DataFrame:
+    """Every well-formed scene frame as one-channel grey (BGR weighted in fixed point); pixel sums."""
     return S.convert_color(Tables(spark, folder).scene_frames)
 
 
 def best_detection(spark: SparkSession, folder: str, threshold: float = S.FACE_THRESHOLD) -> DataFrame:
+    """Highest-scoring detection per scene at or above ``threshold`` (NaN never qualifies), ties to the lower id."""
     return S.best_detection(Tables(spark, folder).detections, threshold)
 
 
 def number_faces(spark: SparkSession, folder: str, detector: str = S.DEFAULT_DETECTOR) -> DataFrame:
+    """Face numbers Face_1..n of each scene's boxes from one detector, left to right, before any box is dropped."""
     return S.number_faces(Tables(spark, folder).detections, detector).select("det_id", "scene_id", "face_no", "face_label")
 
 
@@ -65,11 +68,13 @@ def box_clamp(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fallback_geometry(spark: SparkSession, folder: str, threshold: float = S.FACE_THRESHOLD) -> DataFrame:
+    """Per scene, the best detection's integer box and landmarks, or an estimated box and five points."""
     t = Tables(spark, folder)
     return S.fallback_geometry(t.scene_frames, t.detections, threshold)
 
 
 def landmark_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Five named integer landmark points and the integer box of every detection with landmarks."""
     return S.landmark_rows(Tables(spark, folder).detections)
 
 
