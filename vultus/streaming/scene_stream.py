@@ -7,10 +7,10 @@ batch's own output (dynamic partition overwrite keyed by ``batch_id``), so a
 batch replayed after a failure never double counts.
 
 * :func:`scene_ingest_stream` keeps a ``scenes`` table with one row per
-  scene_id, stored as versions of hash buckets of scene_id: each batch adds
-  its per-scene aggregate to the latest version of the buckets it touches
-  and writes them as a new version, so the merge is idempotent and its cost
-  follows the batch, not the history.
+  scene_id, stored as versions of hash buckets of scene_id plus a small
+  manifest per batch: each batch adds its per-scene aggregate to the latest
+  version of the buckets it touches and writes them as a new version, so
+  the merge is idempotent and its cost follows the batch, not the history.
 * :func:`stream_identify` names the faces of each batch's scenes against a
   gallery fixed at start, writes them by batch, and updates the latest
   roster per camera after every batch.
@@ -78,14 +78,20 @@ def _run(query_builder, checkpoint: str) -> None:
 def merge_scene_batch(batch: DataFrame, batch_id: int, target: str, buckets: int = SCENE_BUCKETS) -> None:
     """Merge one batch into the scenes table, bucket by bucket.
 
-    The table is kept as versions per hash bucket of scene_id.  A batch reads
-    only the latest version (older than itself) of each bucket it touches,
-    adds its per-scene aggregate and writes the result as version
-    ``batch_id`` of those buckets.  Replaying a batch rewrites the same
-    versions from the same inputs, so nothing is counted twice, and the work
-    per batch does not grow with the stream's history.
+    The table is kept as versions per hash bucket of scene_id, with a small
+    manifest per batch naming the latest version of every bucket.  A batch
+    reads the previous batch's manifest and only the latest versions of the
+    buckets it touches, adds its per-scene aggregate, writes those buckets as
+    version ``batch_id`` and writes its own manifest.  Replaying a batch
+    rewrites the same versions and manifest from the same inputs, so nothing
+    is counted twice, and the work per batch does not grow with the stream's
+    history.
     """
     spark = batch.sparkSession
+    table = f"{target}/scenes"
+    latest = _manifest(spark, target, batch_id - 1)
+    if latest is None:
+        latest = _listed_versions(spark, table, before=batch_id)
     delta = (
         batch.groupBy("scene_id")
         .agg(
@@ -98,51 +104,88 @@ def merge_scene_batch(batch: DataFrame, batch_id: int, target: str, buckets: int
     ).persist()
     try:
         touched = sorted(r["bucket"] for r in delta.select("bucket").distinct().collect())
-        if not touched:
-            return
-        combined = delta
-        previous = _bucket_versions(spark, f"{target}/scenes", touched, before=batch_id)
-        if previous is not None:
-            combined = previous.unionByName(delta)
-        merged = combined.groupBy("bucket", "scene_id").agg(
-            F.first("camera_id", ignorenulls=True).alias("camera_id"),
-            F.first("captured_at", ignorenulls=True).alias("captured_at"),
-            F.min("ingested_at").alias("ingested_at"),
-            F.sum("n_copies").alias("n_copies"),
-        )
-        _overwrite_partitions(merged.withColumn("version", F.lit(batch_id).cast("bigint")), f"{target}/scenes", "bucket", "version")
+        if touched:
+            combined = delta
+            previous = _read_versions(spark, table, {b: v for b, v in latest.items() if b in touched})
+            if previous is not None:
+                combined = previous.unionByName(delta)
+            merged = combined.groupBy("bucket", "scene_id").agg(
+                F.first("camera_id", ignorenulls=True).alias("camera_id"),
+                F.first("captured_at", ignorenulls=True).alias("captured_at"),
+                F.min("ingested_at").alias("ingested_at"),
+                F.sum("n_copies").alias("n_copies"),
+            )
+            _overwrite_partitions(merged.withColumn("version", F.lit(batch_id).cast("bigint")), table, "bucket", "version")
     finally:
         delta.unpersist()
+    latest.update({b: batch_id for b in touched})
+    rows = [(int(b), int(v)) for b, v in sorted(latest.items())]
+    spark.createDataFrame(rows, "bucket int, version bigint").coalesce(1).write.mode("overwrite").parquet(
+        f"{target}/manifest/batch_id={batch_id}"
+    )
 
 
-def _bucket_versions(spark: SparkSession, table: str, buckets: list[int] | None = None, before: int | None = None) -> DataFrame | None:
-    """Rows of the latest version of each bucket (optionally of some buckets, older than ``before``).
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    The versions come from the table's file listing, so only the chosen
-    partitions are read.
-    """
+
+def _manifest(spark: SparkSession, target: str, batch_id: int) -> dict[int, int] | None:
+    """bucket -> latest version as recorded after batch ``batch_id``, or None if there is no such manifest."""
+    if batch_id < 0:
+        return {}
+    path = f"{target}/manifest/batch_id={batch_id}"
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    return {int(r["bucket"]): int(r["version"]) for r in spark.read.parquet(path).collect()}
+
+
+def _latest_manifest(spark: SparkSession, target: str) -> dict[int, int] | None:
+    """The manifest of the most recent batch, found by listing the manifest folder."""
+    p, fs = _fs_path(spark, f"{target}/manifest")
+    if not fs.exists(p):
+        return None
+    ids = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(p)
+        if st.isDirectory() and st.getPath().getName().startswith("batch_id=")
+    ]
+    return _manifest(spark, target, max(ids)) if ids else None
+
+
+def _listed_versions(spark: SparkSession, table: str, before: int | None = None) -> dict[int, int]:
+    """bucket -> latest version older than ``before``, from the table's file listing (used without a manifest)."""
     try:
         files = spark.read.parquet(table).inputFiles()
     except Exception:
-        return None
+        return {}
     latest: dict[int, int] = {}
     for f in files:
         parts = dict(seg.split("=", 1) for seg in f.split("/") if seg.startswith(("bucket=", "version=")))
         if "bucket" not in parts or "version" not in parts:
             continue
         b, v = int(parts["bucket"]), int(parts["version"])
-        if (buckets is not None and b not in buckets) or (before is not None and v >= before):
-            continue
-        latest[b] = max(latest.get(b, v), v)
-    if not latest:
+        if before is None or v < before:
+            latest[b] = max(latest.get(b, v), v)
+    return latest
+
+
+def _read_versions(spark: SparkSession, table: str, versions: dict[int, int]) -> DataFrame | None:
+    """Rows of the given version of each given bucket, reading only those partitions."""
+    if not versions:
         return None
-    paths = [f"{table}/bucket={b}/version={v}" for b, v in sorted(latest.items())]
+    paths = [f"{table}/bucket={b}/version={v}" for b, v in sorted(versions.items())]
     return spark.read.option("basePath", table).parquet(*paths).drop("version")
 
 
 def read_scenes(spark: SparkSession, target: str) -> DataFrame:
     """The merged scenes table with each frame's arrival lag in whole seconds."""
-    scenes = _bucket_versions(spark, f"{target}/scenes")
+    latest = _latest_manifest(spark, target)
+    if latest is None:
+        latest = _listed_versions(spark, f"{target}/scenes")
+    scenes = _read_versions(spark, f"{target}/scenes", latest)
     if scenes is None:
         return spark.createDataFrame(
             [], "scene_id bigint, camera_id string, captured_at timestamp, ingested_at timestamp, n_copies bigint, lag_seconds bigint"
@@ -225,6 +268,11 @@ def _roster_versions(spark: SparkSession, target: str, before: int | None = None
     The version is found from the file listing, so only that version is read.
     """
     table = f"{target}/rosters"
+    if before is not None and before > 0:
+        # the previous batch wrote the newest older version; read it without listing
+        p, fs = _fs_path(spark, f"{table}/version={before - 1}")
+        if fs.exists(p):
+            return spark.read.option("basePath", table).parquet(f"{table}/version={before - 1}").drop("version")
     try:
         files = spark.read.parquet(table).inputFiles()
     except Exception:
