@@ -244,19 +244,25 @@ def top_k_neighbours(
     g = gallery.select(
         F.col(gallery_id).alias("gid"), F.col(gallery_label).cast("int").alias("glabel"), F.col(gallery_vec).alias("gvec")
     )
-    if strategy in ("auto", "broadcast"):
-        # the gallery's size is proven from a count before any of it is collected
-        stats = g.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("gvec")).alias("d")).first()
-        fits = int(stats["n"]) * max(int(stats["d"] or 0), 1) * 8 <= broadcast_bytes
-        if strategy == "broadcast" and not fits:
-            raise ValueError(f"gallery exceeds the broadcast limit of {broadcast_bytes} bytes; use 'blocked'")
-        strategy = "broadcast" if fits else "blocked"
-    if strategy == "broadcast":
-        res = _broadcast_top_k(p, g, k, broadcast_bytes)
-    elif strategy == "blocked":
-        res = _blocked_top_k(p, g, k, block_rows)
-    else:
+    if strategy not in ("auto", "broadcast", "blocked"):
         raise ValueError(f"unknown strategy {strategy!r}")
+    res = None
+    if strategy != "blocked":
+        # the gallery's size is proven from a count before any of it is collected;
+        # it stays persisted for that count and the collect, which the broadcast
+        # plan no longer needs once the gallery is shipped
+        g = g.persist()
+        try:
+            stats = g.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("gvec")).alias("d")).first()
+            fits = int(stats["n"]) * max(int(stats["d"] or 0), 1) * 8 <= broadcast_bytes
+            if strategy == "broadcast" and not fits:
+                raise ValueError(f"gallery exceeds the broadcast limit of {broadcast_bytes} bytes; use 'blocked'")
+            if fits:
+                res = _broadcast_top_k(p, g, k, broadcast_bytes)
+        finally:
+            g.unpersist()
+    if res is None:
+        res = _blocked_top_k(p, g, k, block_rows)
     return res.select("probe_id", "rank", "gallery_id", "gallery_label", "similarity")
 
 
