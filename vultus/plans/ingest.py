@@ -15,6 +15,7 @@ from vultus.operators import imaging as IM
 from vultus.operators.ranking import global_position
 from vultus.plans.reports import write_csv
 from vultus.session import job_dir
+from vultus.sources.folders import read_face_folder
 from vultus.sources.tables import Tables
 
 # Error kinds of an undecodable image file.
@@ -23,12 +24,7 @@ ERRORS = ("empty", "truncated", "unreadable")
 
 def read_image_folder(spark: SparkSession, root: str) -> DataFrame:
     """File table of every file under ``root``, recursively (Spark's binary file source)."""
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
-    )
+    return read_face_folder(spark, root)
 
 
 def image_folder_scan(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
