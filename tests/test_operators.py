@@ -411,6 +411,11 @@ def test_report_export_writes_csv_and_overwrites(spark, data_root, tmp_path):
     written = pd.read_csv(os.path.join(out, "performance_metrics", files[0]))
     assert list(written.columns) == list(first.columns)
     assert len(written) == len(first)
+    tuning = [f for f in os.listdir(f"{out}/before_after_tuning") if f.endswith(".csv")]
+    assert len(tuning) == 1
+    assert list(pd.read_csv(os.path.join(out, "before_after_tuning", tuning[0])).columns) == [
+        "run_id", "variant", "accuracy", "f1_macro", "note"
+    ]
 
 
 def test_run_ids_ignore_the_session_time_zone(spark, data_root, tmp_path):

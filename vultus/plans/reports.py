@@ -65,17 +65,29 @@ def performance_table(preds: DataFrame, group=RUN_GROUP) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header and no index column, replacing earlier output."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """CSV with a header and no index column, replacing earlier output.
+
+    ``single_file`` writes one file from one task; use it only for small
+    report tables (a row per run and model), never for per-subject tables.
+    """
+    if single_file:
+        df = df.coalesce(1)
+    df.write.mode("overwrite").option("header", True).csv(path)
 
 
 def report_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the performance report as CSV (overwriting) and return its rows."""
+    """Write the evaluation report tables as CSV (overwriting) and return the performance rows.
+
+    Two tables, one file each: ``performance_metrics`` (accuracy and macro
+    metrics per run and model) and ``before_after_tuning`` (each matcher
+    variant with its setting).
+    """
     preds = Tables(spark, folder).probe_predictions.distinct()
     table = performance_table(preds)
     target = out_dir or job_dir(spark, "report_export", folder)
-    write_csv(table, f"{target}/performance_metrics")
+    write_csv(table.orderBy(*RUN_GROUP), f"{target}/performance_metrics", single_file=True)
+    write_csv(tuning_report(spark, folder).orderBy("run_id", "variant"), f"{target}/before_after_tuning", single_file=True)
     return table
 
 
