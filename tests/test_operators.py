@@ -456,3 +456,22 @@ def test_component_labels_match_flood_fill():
                 stack += [(a + dy, b + dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
         assert np.array_equal(got, expected)
     assert not _components(np.zeros((4, 4), dtype=bool)).any()
+
+
+def test_grouped_position_splits_hot_groups(spark):
+    from pyspark.sql import Window
+
+    from vultus.operators.ranking import grouped_position
+
+    # made-up boxes: scene 1 is hot (many boxes, repeated x1 values), the others small
+    rng = np.random.default_rng(8)
+    rows = [(1, int(i), float(rng.integers(0, 20))) for i in range(300)]
+    rows += [(s, 1000 + s * 10 + j, float(rng.integers(0, 5))) for s in range(2, 6) for j in range(4)]
+    df = spark.createDataFrame(rows, "scene_id bigint, det_id bigint, x1 double").repartition(7)
+    order = [F.col("x1"), F.col("det_id")]
+    got = grouped_position(df, ["scene_id"], order, "face_no", max_group_rows=50).toPandas()
+    want = df.withColumn("face_no", F.row_number().over(Window.partitionBy("scene_id").orderBy(*order))).toPandas()
+    key = ["scene_id", "det_id"]
+    got = got.sort_values(key).reset_index(drop=True)
+    want = want.sort_values(key).reset_index(drop=True)
+    assert (got.face_no.to_numpy() == want.face_no.to_numpy()).all()

@@ -10,13 +10,14 @@ a frame is never copied once per box.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vultus.functions import columns as C
 from vultus.functions import kernels as K
 from vultus.operators import matching as M
 from vultus.operators.arrow_map import flat_map_rows
+from vultus.operators.ranking import grouped_position
 
 DEFAULT_DETECTOR = "boxnet_s"
 FACE_THRESHOLD = 0.3
@@ -123,11 +124,16 @@ def best_detection(dets: DataFrame, threshold: float = FACE_THRESHOLD, payload=(
     return qualifying(dets, threshold).groupBy("scene_id").agg(best.alias("b")).select("scene_id", "b.*")
 
 
-def number_faces(dets: DataFrame, detector: str | None = DEFAULT_DETECTOR) -> DataFrame:
-    """Add face_no (1..n per scene, by x1 then det_id) and face_label ``Face_i``."""
+def number_faces(dets: DataFrame, detector: str | None = DEFAULT_DETECTOR, max_scene_boxes: int = 1_000_000) -> DataFrame:
+    """Add face_no (1..n per scene, by x1 then det_id) and face_label ``Face_i``.
+
+    A scene with more than ``max_scene_boxes`` boxes is numbered across
+    several tasks (:func:`vultus.operators.ranking.grouped_position`).
+    """
     rows = dets if detector is None else dets.where(F.col("detector") == detector)
-    w = Window.partitionBy("scene_id").orderBy(F.col("x1").cast("double"), "det_id")
-    return rows.withColumn("face_no", F.row_number().over(w).cast("int")).withColumn(
+    order = [F.col("x1").cast("double"), F.col("det_id")]
+    numbered = grouped_position(rows, ["scene_id"], order, "face_no", max_scene_boxes)
+    return numbered.withColumn("face_no", F.col("face_no").cast("int")).withColumn(
         "face_label", C.face_label("face_no")
     )
 
