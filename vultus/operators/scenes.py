@@ -10,7 +10,7 @@ a frame is never copied once per box.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vultus.functions import columns as C
@@ -334,18 +334,20 @@ def scene_mappings(identities: DataFrame) -> DataFrame:
 def latest_rosters(identities: DataFrame, frames: DataFrame) -> DataFrame:
     """Per camera, the names of its latest scene with faces (by captured_at, scene_id), in face order.
 
-    ``max_by`` is a partial aggregate, so a camera sending most of the
-    frames is reduced on every executor before its single final row.
+    The latest scene is chosen from scene-level keys alone (``max_by`` is a
+    partial aggregate, so a camera sending most of the frames is reduced on
+    every executor), and only that scene's named boxes are then numbered.
     """
-    named = identities.where(F.col("status") == "ok")
-    per_scene = named.groupBy("scene_id").agg(
-        F.array_sort(F.collect_list(F.struct("face_no", "identity"))).alias("faces")
-    )
+    named = identities.where(F.col("status") == "ok").select("scene_id", "face_no", "identity")
     scenes = distinct_scenes(frames.where(F.col("captured_at").isNotNull()), "camera_id", "captured_at")
-    cand = per_scene.join(scenes, "scene_id")
-    latest = cand.groupBy("camera_id").agg(
-        F.max_by(F.struct("scene_id", "faces"), F.struct("captured_at", "scene_id")).alias("s")
+    with_faces = scenes.join(named.select("scene_id").distinct(), "scene_id", "left_semi")
+    latest = with_faces.groupBy("camera_id").agg(
+        F.max_by("scene_id", F.struct("captured_at", "scene_id")).alias("scene_id")
     )
-    return latest.select("camera_id", "s.scene_id", F.posexplode("s.faces").alias("pos", "f")).select(
-        "camera_id", "scene_id", (F.col("pos") + 1).cast("int").alias("position"), F.col("f.identity").alias("name")
+    rows = named.join(latest, "scene_id")
+    # one scene's named boxes per camera; their face numbers are already dense
+    # per scene, so this window only ranks a single scene's boxes
+    numbered = rows.withColumn("position", F.row_number().over(Window.partitionBy("camera_id").orderBy("face_no")))
+    return numbered.select(
+        "camera_id", "scene_id", F.col("position").cast("int").alias("position"), F.col("identity").alias("name")
     )
