@@ -475,3 +475,22 @@ def test_grouped_position_splits_hot_groups(spark):
     got = got.sort_values(key).reset_index(drop=True)
     want = want.sort_values(key).reset_index(drop=True)
     assert (got.face_no.to_numpy() == want.face_no.to_numpy()).all()
+
+
+def test_crops_of_a_scene_split_over_chunks_are_complete(spark):
+    from vultus.operators import scenes as S
+
+    # a made-up frame with 9 boxes, cut in chunks of 2 boxes per task
+    img = (np.arange(20 * 30 * 3) % 251).astype(np.uint8).reshape(20, 30, 3)
+    frames = spark.createDataFrame(
+        [(1, {"height": 20, "width": 30, "channels": 3, "data": img.tobytes()})],
+        "scene_id bigint, image struct<height:int,width:int,channels:int,data:binary>",
+    )
+    boxes = [(10 + i, 1, "boxnet_s", float(i * 3), 2.0, float(i * 3 + 3), 9.0) for i in range(9)]
+    dets = spark.createDataFrame(boxes, "det_id bigint, scene_id bigint, detector string, x1 double, y1 double, x2 double, y2 double")
+    got = {r.det_id: r for r in S.crop_regions(frames, dets, boxes_per_task=2, keep_pixels=True).collect()}
+    assert sorted(got) == [10 + i for i in range(9)]
+    for i in range(9):
+        r = got[10 + i]
+        assert r.face_no == i + 1
+        assert bytes(r.pixels) == np.ascontiguousarray(img[2:9, i * 3 : i * 3 + 3]).tobytes()

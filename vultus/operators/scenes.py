@@ -214,19 +214,28 @@ def fallback_geometry(frames: DataFrame, dets: DataFrame, threshold: float = FAC
 # --- crops -------------------------------------------------------------------------
 
 
-def crop_regions(frames: DataFrame, dets: DataFrame, detector: str = DEFAULT_DETECTOR, keep_pixels: bool = False) -> DataFrame:
+def crop_regions(
+    frames: DataFrame,
+    dets: DataFrame,
+    detector: str = DEFAULT_DETECTOR,
+    keep_pixels: bool = False,
+    boxes_per_task: int = 1024,
+) -> DataFrame:
     """Cut every non-empty clamped box of ``detector`` out of its well-formed frame.
 
-    Boxes are gathered per scene (a handful of small structs) and joined to
-    the frame once; one Arrow map then emits every crop of the frame.
+    Boxes are gathered per scene in chunks of ``boxes_per_task`` face numbers
+    (a handful of small structs each) and each chunk is joined to its frame;
+    one Arrow map then emits the chunk's crops.  An ordinary scene is one
+    chunk, so its frame is joined once; a scene with very many boxes is
+    spread over several tasks instead of one.
     """
     scenes = distinct_scenes(frames.where(well_formed()), "image")
     sizes = scenes.select("scene_id", F.col("image.height").alias("height"), F.col("image.width").alias("width"))
     boxes = clamp_boxes(number_faces(dets, detector), sizes, "inner").where(F.col("box_status") == "ok")
-    per_scene = boxes.groupBy("scene_id").agg(
-        F.collect_list(F.struct("det_id", "face_no", "cx1", "cy1", "cx2", "cy2")).alias("boxes")
-    )
-    joined = scenes.join(per_scene, "scene_id")
+    per_chunk = boxes.groupBy(
+        "scene_id", F.floor((F.col("face_no") - 1) / F.lit(boxes_per_task)).alias("chunk")
+    ).agg(F.collect_list(F.struct("det_id", "face_no", "cx1", "cy1", "cx2", "cy2")).alias("boxes"))
+    joined = scenes.join(per_chunk, "scene_id")
     pix = ", pixels binary" if keep_pixels else ""
     schema = (
         "det_id bigint, scene_id bigint, face_no int, height int, width int, channels int, "
