@@ -33,10 +33,21 @@ def distinct_scenes(frames: DataFrame, *cols: str) -> DataFrame:
     return frames.select(*keep).dropDuplicates(["scene_id"])
 
 
+def has_image(image: str = "image"):
+    """The frame has an image (an unreadable frame has a null one).
+
+    Tested on the image's height rather than on the whole struct: a Parquet
+    scan then reads one small field, where a null test on the struct alone
+    would read every pixel byte.  An image without a height cannot be sized
+    or cropped, so it counts as absent.
+    """
+    return F.col(f"{image}.height").isNotNull()
+
+
 def scene_sizes(frames: DataFrame) -> DataFrame:
     """scene_id, height, width of every distinct scene with a non-null image (no pixels read)."""
     return distinct_scenes(
-        frames.where(F.col("image").isNotNull()).select(
+        frames.where(has_image()).select(
             "scene_id", F.col("image.height").alias("height"), F.col("image.width").alias("width")
         ),
         "height",

@@ -130,7 +130,7 @@ def run_ids(frames: DataFrame, run_time: dt.datetime) -> DataFrame:
     The stamp is formatted once in UTC, so it does not depend on the session's
     time zone.
     """
-    scenes = S.distinct_scenes(frames.where(F.col("image").isNotNull()), "path")
+    scenes = S.distinct_scenes(frames.where(S.has_image()), "path")
     stamp = F.lit(run_stamp(run_time))
     return scenes.select("scene_id", F.concat(F.lit("run_"), C.file_stem("path"), F.lit("_"), stamp).alias("run_id"))
 
