@@ -71,3 +71,20 @@ def test_scene_folder_round_trip(spark, tmp_path):
     scanned = {r.scene_id: r for r in S.scan_scenes(frames).collect()}
     assert scanned[rows["frame1.png"].scene_id].error is None
     assert scanned[rows["broken.png"].scene_id].error == "unreadable"
+
+
+def test_command_line_writes_a_job(spark, data_root, tmp_path):
+    import os
+
+    import pytest
+
+    from vultus.cli import find_job, main
+
+    folder = os.path.join(data_root, "sf0.01")
+    out = str(tmp_path / "sweep")
+    main(["model_sweep", folder, "--out", out])
+    written = spark.read.parquet(out)
+    assert written.count() == 4
+    assert written.columns[0] == "model"
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
