@@ -494,3 +494,21 @@ def test_crops_of_a_scene_split_over_chunks_are_complete(spark):
         r = got[10 + i]
         assert r.face_no == i + 1
         assert bytes(r.pixels) == np.ascontiguousarray(img[2:9, i * 3 : i * 3 + 3]).tobytes()
+
+
+def test_split_numbering_of_a_large_class_matches_a_window(spark):
+    from decimal import Decimal
+
+    from pyspark.sql import Window
+
+    # made-up keys: one class of 20,000 rows spread over many hash ranges, plus small classes
+    rows = [(i, 0) for i in range(20_000)] + [(100_000 + i, 1 + i % 3) for i in range(7)]
+    df = spark.createDataFrame(rows, "vec_id bigint, label int")
+    got = M.stratified_split(df).toPandas().sort_values("vec_id").reset_index(drop=True)
+    key = F.md5(F.concat(F.lit("42:"), F.col("vec_id").cast("string")))
+    w = Window.partitionBy("label").orderBy(key, "vec_id")
+    plain = df.withColumn("rn", F.row_number().over(w)).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("label")))
+    want = plain.toPandas().sort_values("vec_id").reset_index(drop=True)
+    assert (got.rn.to_numpy() == want.rn.to_numpy()).all()
+    n_test = want.n.map(lambda n: min(int((Decimal("0.3") * n + Decimal("0.5")) // 1), n - 1))
+    assert (got.is_test.to_numpy() == (want.rn <= n_test).to_numpy()).all()
