@@ -231,6 +231,27 @@ def intensity_histogram(files: DataFrame, stage: str = "before", image_kernel=No
     )
 
 
+def staged_histograms(files: DataFrame, stages: dict) -> DataFrame:
+    """Level counts of every decodable image under several named pixel maps, in one pass.
+
+    ``stages`` maps a stage name to a function of the pixels (``None`` for
+    the image as it is); each file is decoded once and yields one 256-count
+    array per stage.
+    """
+    names = list(stages)
+
+    def k(path, px):
+        for name in names:
+            fn = stages[name]
+            out = px if fn is None else fn(px)
+            yield {"path": path, "stage": name, "counts": np.bincount(out.ravel(), minlength=256).tolist()}
+
+    counts = decodable(files, k, "path string, stage string, counts array<bigint>")
+    return counts.select("path", "stage", F.posexplode("counts").alias("level", "count")).select(
+        "path", "stage", F.col("level").cast("int"), F.col("count").cast("bigint")
+    )
+
+
 def clahe(files: DataFrame, clip_limit: float = 2.0, grid: int = 8) -> DataFrame:
     """CLAHE result per image: size, pixel sums, mean and the 256-level histogram after."""
 

@@ -21,10 +21,8 @@ def intensity_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def clahe_histogram(spark: SparkSession, folder: str, clip_limit: float = 2.0, grid: int = 8) -> DataFrame:
     """256-level counts of every decodable image before and after CLAHE."""
-    files = _files(spark, folder)
-    before = IM.intensity_histogram(files)
-    after = IM.intensity_histogram(files, "after", lambda px: K.clahe(px, clip_limit, grid))
-    return before.unionByName(after)
+    stages = {"before": None, "after": lambda px: K.clahe(px, clip_limit, grid)}
+    return IM.staged_histograms(_files(spark, folder), stages)
 
 
 def pixel_histogram(spark: SparkSession, folder: str, n_bins: int = 100) -> DataFrame:
