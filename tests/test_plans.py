@@ -55,14 +55,26 @@ def test_identification_reads_frame_sizes_not_pixels(spark, folder):
     assert all("data" not in line.split("ReadSchema")[1] for line in frame_scans)
 
 
-def test_broadcast_top_k_does_not_shuffle_probes(spark, folder):
+def test_broadcast_top_k_does_not_shuffle_large_probe_inputs(spark, folder, tmp_path):
     t = Tables(spark, folder)
-    probes = M.crop_vectors(t.face_vectors).where("valid")
+    n = 2 * spark.sparkContext.defaultParallelism
+    stored = str(tmp_path / "probes")
+    M.crop_vectors(t.face_vectors).where("valid").select("vec_id", "embedding").repartition(n).write.parquet(stored)
+    probes = spark.read.parquet(stored)
+    assert probes.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     plan = _plan(M.top_k_neighbours(probes, M.enrolled_vectors(t.face_vectors), 5, strategy="broadcast"))
     assert "MapInArrow" in plan
     assert "Exchange" not in plan
 
 
+def test_small_probe_inputs_are_only_spread(spark, folder):
+    t = Tables(spark, folder)
+    probes = M.crop_vectors(t.face_vectors).where("valid")
+    plan = _plan(M.top_k_neighbours(probes, M.enrolled_vectors(t.face_vectors), 5, strategy="broadcast"))
+    assert "RoundRobinPartitioning" in plan
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+
+
 def test_scans_prune_columns_and_push_filters(spark, folder):
     plan = _plan(scene_run.best_detection(spark, folder))
     scan = [line for line in plan.splitlines() if "ReadSchema" in line][0]

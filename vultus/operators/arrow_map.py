@@ -19,6 +19,20 @@ from vultus.session import ship_package
 RowFn = Callable[[dict], Iterable[dict]]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give per-row Python work at least one task per core of the cluster.
+
+    A small table is often a single file and so a single input partition;
+    it is spread round-robin over ``defaultParallelism`` partitions.  Inputs
+    that already have that many partitions - any large table - are left
+    alone, so big data is never shuffled just for this.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def flat_map_rows(df: DataFrame, fn: RowFn, schema: StructType | str, setup: Callable[[], object] | None = None) -> DataFrame:
     """Apply ``fn(row) -> iterable of output rows`` to every row, on the executors.
 
@@ -44,7 +58,7 @@ def flat_map_rows(df: DataFrame, fn: RowFn, schema: StructType | str, setup: Cal
                 cols = {n: [o.get(n) for o in out] for n in names}
                 yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
 
-    return df.mapInArrow(run, out_schema)
+    return spread(df).mapInArrow(run, out_schema)
 
 
 def _as_struct(df: DataFrame, schema: StructType | str) -> StructType:

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vultus.functions import columns as C
+from vultus.operators.arrow_map import spread
 from vultus.session import ship_package
 
 NEIGHBOUR_SCHEMA = "probe_id bigint, rank int, gallery_id bigint, gallery_label int, similarity double, sim_key double"
@@ -293,7 +294,7 @@ def _broadcast_top_k(p: DataFrame, g: DataFrame, k: int, broadcast_bytes: int) -
             res = local_top_k(pids, pm, gids, labels, unit, k, gallery_is_unit=True)
             yield from res.to_batches()
 
-    return p.mapInArrow(run, NEIGHBOUR_SCHEMA)
+    return spread(p).mapInArrow(run, NEIGHBOUR_SCHEMA)
 
 
 def _blocked_top_k(p: DataFrame, g: DataFrame, k: int, block_rows: int) -> DataFrame:
