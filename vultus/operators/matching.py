@@ -230,14 +230,16 @@ def top_k_neighbours(
     gallery_vec: str = "embedding",
     strategy: str = "auto",
     broadcast_bytes: int = 128 << 20,
-    block_rows: int = 20_000,
+    block_rows: int | None = None,
+    block_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Exact top-``k`` cosine neighbours: probe_id, rank, gallery_id, gallery_label, similarity.
 
     Probes and gallery must hold valid, equal-length vectors.  ``strategy`` is
     ``auto`` (broadcast when the checked gallery size allows, else blocked),
     ``broadcast`` or ``blocked``.  ``k`` larger than the gallery returns every
-    gallery row.
+    gallery row.  Blocks hold ``block_rows`` vectors, by default as many as
+    fit ``block_bytes`` in double precision for the vectors' length.
     """
     spark = probes.sparkSession
     ship_package(spark)
@@ -263,6 +265,9 @@ def top_k_neighbours(
         finally:
             g.unpersist()
     if res is None:
+        if block_rows is None:
+            dim = g.agg(F.max(F.size("gvec"))).first()[0] or 1
+            block_rows = max(1_000, block_bytes // (8 * int(dim)))
         res = _blocked_top_k(p, g, k, block_rows)
     return res.select("probe_id", "rank", "gallery_id", "gallery_label", "similarity")
 
