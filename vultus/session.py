@@ -91,7 +91,7 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
         return None
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 SHIP_PACKAGE_CONF = "spark.vultus.shipPackage"
@@ -109,7 +109,7 @@ def ship_package(spark: SparkSession) -> None:
     if spark.conf.get(SHIP_PACKAGE_CONF, "true").lower() == "false":
         return
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
     import tempfile
