@@ -57,7 +57,7 @@ def measure(docs: DataFrame, columns: list[str], text: str, host: str) -> DataFr
 def _rules() -> tuple[Column, Column, Column]:
     """Base rules, all hard rules, all rules."""
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    hard = base | (2 * F.col("n_symbols") > F.col("n_words"))
+    hard = base | (5 * F.col("n_symbols") > F.col("n_words"))
     mean_length = F.col("word_chars") / F.greatest("n_words", F.lit(1))
     soft = (10 * F.col("n_dup_lines") > 3 * F.col("n_lines")) | (mean_length < 2) | (mean_length > 20)
     return base, hard, hard | soft

@@ -10,9 +10,10 @@ loaded; any other one encodes whole texts.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,65 +30,74 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _is_normal(word: bytes) -> bool:
+    """Whether normalising leaves a word as it is: composed, lower case, and no mark of a special token."""
+    if word.isascii():
+        return b"<" not in word
+    text = word.decode()
+    return b"<" not in word and is_normalized("NFC", text) and text == text.lower()
+
+
 class Encoder:
     """Little-endian unsigned 32-bit token ids of texts, without any added begin or end tokens."""
 
     def __init__(self, path: str, kept_words: int = KEPT_WORDS):
         self.kept_words = kept_words
         self.words: dict[bytes, bytes] = {}
-        self.by_word, self.mark, self.mark_id = False, None, -1
+        self.by_word = self.folds_case = self.parts_stops = False
         if path.endswith(".model"):
             import sentencepiece
 
             model = sentencepiece.SentencePieceProcessor(model_file=path)
-            self._ids = lambda text: model.encode(text, num_threads=1)
+            self._encode = lambda texts: model.encode(texts, num_threads=1)
             return
         from tokenizers import Tokenizer
 
-        model = Tokenizer.from_file(path)
-        model.no_truncation()
-        model.no_padding()
-        self._ids = lambda text: model.encode(text, add_special_tokens=False).ids
-        self.by_word = self._ids("\n " + PROBE + " \t") == [i for w in PROBE.split() for i in self._ids(w)]
-        for number, token in model.get_added_tokens_decoder().items():
-            if not (token.lstrip or token.rstrip or token.single_word or token.normalized):
-                self.mark, self.mark_id = token.content, number
-
-    def _pack(self, text: bytes) -> bytes:
-        return np.asarray(self._ids(text.decode()), dtype="<u4").tobytes()
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words: one call for all, parted by a special token that no word contains."""
-        mark = self.mark.encode() if self.mark else None
-        plain = [w for w in words if mark and mark not in w]
-        if len(plain) < len(words):
-            self.words.update((w, self._pack(w)) for w in words if not mark or mark in w)
-        if plain:
-            ids = np.asarray(self._ids(self.mark.join(w.decode() for w in plain)), dtype="<u4")
-            ends = np.append(np.flatnonzero(ids == self.mark_id), len(ids)) * 4
-            data, start = ids.tobytes(), 0
-            for word, end in zip(plain, ends.tolist(), strict=True):
-                self.words[word] = data[start:end]
-                start = end + 4
+        model, bare = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        for each in (model, bare):
+            each.no_truncation()
+            each.no_padding()
+        bare.normalizer = None
+        self._encode = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
+        self._encode_normal = lambda texts: [e.ids for e in bare.encode_batch_fast(texts, add_special_tokens=False)]
+        whole, *alone = self._encode(["\n " + PROBE + " \t", *PROBE.split()])
+        self.by_word = whole == sum(alone, [])
+        self.folds_case = self.by_word and self._encode_normal([PROBE.lower()]) == [whole]
+        self.parts_stops = self.by_word and self._encode(["so good, 42."]) == self._encode(["so good , 42 ."])
+
+    def _learn(self, new: set[bytes]) -> None:
+        """Encode new words.  One that ends in a full stop or comma after a letter or digit takes that token from its own."""
+        ended = []
+        if self.parts_stops:
+            ended = [w for w in new if w[-1] in b".," and w[-2:-1].isalnum()]
+            new = new.difference(ended).union([w[:-1] for w in ended], [b".", b","]).difference(self.words)
+        plain = [w for w in new if _is_normal(w)] if self.folds_case else []
+        other = list(new.difference(plain))
+        for words, encode in ((plain, getattr(self, "_encode_normal", None)), (other, self._encode)):
+            if words:
+                for word, ids in zip(words, encode([w.decode() for w in words]), strict=True):
+                    self.words[word] = array("I", ids).tobytes()
+        for word in ended:
+            self.words[word] = self.words[word[:-1]] + self.words[word[-1:]]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Packed ids of each text."""
         if not self.by_word:
-            return [self._pack(t) for t in texts]
+            return [array("I", ids).tobytes() for ids in self._encode([t.decode() for t in texts])]
         if len(texts) == 1:
             return [b"".join(self._encode_words([part])[0] for part in cut_at_space(texts[0]))]
         return self._encode_words(texts)
 
     def _encode_words(self, texts: list[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
-        new = list(set().union(*split).difference(self.words))
-        self._learn(new)
+        # Special tokens are matched before case is folded, so texts that may hold one keep theirs.
+        split = [(t.lower() if self.folds_case and b"<|" not in t else t).split() for t in texts]
+        while len(self.words) > self.kept_words:
+            self.words.popitem()
+        new = set().union(*split).difference(self.words)
+        if new:
+            self._learn(new)
         get = self.words.__getitem__
-        out = [b"".join(map(get, words)) for words in split]
-        if len(self.words) > self.kept_words:
-            for word in new:
-                del self.words[word]
-        return out
+        return [b"".join(map(get, words)) for words in split]
 
 
 _ENCODERS: dict[str, Encoder] = {}
