@@ -67,10 +67,16 @@ def test_broadcast_top_k_does_not_shuffle_large_probe_inputs(spark, folder, tmp_
     assert "Exchange" not in plan
 
 
-def test_small_probe_inputs_are_only_spread(spark, folder):
+def test_probes_are_spread_only_on_request(spark, folder):
     t = Tables(spark, folder)
     probes = M.crop_vectors(t.face_vectors).where("valid")
     plan = _plan(M.top_k_neighbours(probes, M.enrolled_vectors(t.face_vectors), 5, strategy="broadcast"))
+    assert "Exchange" not in plan
+    spark.conf.set("spark.vultus.pythonPartitions", "8")
+    try:
+        plan = _plan(M.top_k_neighbours(probes, M.enrolled_vectors(t.face_vectors), 5, strategy="broadcast"))
+    finally:
+        spark.conf.unset("spark.vultus.pythonPartitions")
     assert "RoundRobinPartitioning" in plan
     assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
 

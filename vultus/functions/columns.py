@@ -103,6 +103,12 @@ def file_stem(path: str | Column) -> Column:
     return F.regexp_replace(name, r"\.[^.]*$", "")
 
 
+def within_int(c: str | Column) -> Column:
+    """Double moved into the int range, so that a far coordinate stays far; NaN stays NaN."""
+    v = col(c)
+    return F.when(F.isnan(v), v).otherwise(F.greatest(F.lit(-2147483648.0), F.least(F.lit(2147483647.0), v)))
+
+
 def truncate_int(c: str | Column) -> Column:
     """Double truncated toward zero to int (NaN and out-of-range give null)."""
     v = col(c)

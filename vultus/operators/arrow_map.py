@@ -19,18 +19,18 @@ from vultus.session import ship_package
 RowFn = Callable[[dict], Iterable[dict]]
 
 
+PYTHON_PARTITIONS_CONF = "spark.vultus.pythonPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give per-row Python work at least one task per core of the cluster.
+    """Deal rows over as many partitions as ``spark.vultus.pythonPartitions`` says, if it is set.
 
-    A small table is often a single file and so a single input partition;
-    it is spread round-robin over ``defaultParallelism`` partitions.  Inputs
-    that already have that many partitions - any large table - are left
-    alone, so big data is never shuffled just for this.
+    A small table in one file is one partition, and per-row Python work on it
+    one task.  Set it to the number of cores for such tables and leave it unset
+    for large ones, which have partitions enough and would only be shuffled.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    wanted = df.sparkSession.conf.get(PYTHON_PARTITIONS_CONF, None)
+    return df.repartition(int(wanted)) if wanted else df
 
 
 def flat_map_rows(df: DataFrame, fn: RowFn, schema: StructType | str, setup: Callable[[], object] | None = None) -> DataFrame:

@@ -153,12 +153,10 @@ def embed_face(model, image: np.ndarray, threshold: float = 0.3):
     """Embed the best detected face, else the whole image, else zeros.
 
     Returns (source, det_score, bbox, landmarks, embedding) with source
-    ``detected``, ``fallback`` or ``failed``.
+    ``detected``, ``fallback`` or ``failed``.  An error of the detector is
+    raised: it would otherwise pass for images without faces.
     """
-    try:
-        faces = [f for f in model.detect(image) if f[0] >= threshold]
-    except Exception:
-        faces = []
+    faces = [f for f in model.detect(image) if f[0] >= threshold]
     if faces:
         best = max(enumerate(faces), key=lambda t: (t[1][0], -t[0]))[1]
         score, box, lms = best

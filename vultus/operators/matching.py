@@ -282,14 +282,14 @@ def _broadcast_top_k(p: DataFrame, g: DataFrame, k: int, broadcast_bytes: int) -
     payload = (
         np.asarray(table.column("gid").to_numpy(zero_copy_only=False), dtype=np.int64),
         table.column("glabel").to_pylist(),
-        gal.astype(np.float32),
+        gal,
     )
     bc = spark.sparkContext.broadcast(payload)
 
     def run(batches):
         gids, glabels, gmat = bc.value
         labels = pa.array(glabels, type=pa.int32())
-        unit = _unit_rows(gmat.astype(np.float64))
+        unit = _unit_rows(gmat)
         for batch in batches:
             m = batch.num_rows
             if m == 0:

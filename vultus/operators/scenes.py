@@ -153,10 +153,10 @@ def clamp_boxes(boxes: DataFrame, sizes: DataFrame, how: str = "left") -> DataFr
     """Integer boxes clamped to the frame, with status ok, empty_crop or no_scene."""
     j = boxes.join(sizes, "scene_id", how)
     has = F.col("width").isNotNull()
-    x1 = F.greatest(F.lit(0), C.truncate_int("x1"))
-    y1 = F.greatest(F.lit(0), C.truncate_int("y1"))
-    x2 = F.least(F.col("width"), C.truncate_int("x2"))
-    y2 = F.least(F.col("height"), C.truncate_int("y2"))
+    x1 = F.greatest(F.lit(0), C.truncate_int(C.within_int("x1")))
+    y1 = F.greatest(F.lit(0), C.truncate_int(C.within_int("y1")))
+    x2 = F.least(F.col("width"), C.truncate_int(C.within_int("x2")))
+    y2 = F.least(F.col("height"), C.truncate_int(C.within_int("y2")))
     out = (
         j.withColumn("cx1", F.when(has, x1))
         .withColumn("cy1", F.when(has, y1))

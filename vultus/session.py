@@ -64,6 +64,12 @@ def output_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/vultus-output"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """Output folder of one job for one set of inputs (stable across reruns)."""
     tag = hashlib.sha1("|".join(os.path.abspath(p) if "://" not in p else p for p in inputs).encode()).hexdigest()[:12]

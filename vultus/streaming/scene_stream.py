@@ -28,6 +28,11 @@ from vultus.sources.tables import Tables, table_path
 
 SCENE_BUCKETS = 64
 
+IDENTITY_SCHEMA = (
+    "scene_id bigint, face_no int, face_label string, det_id bigint, x1 int, y1 int, x2 int, y2 int, "
+    "identity string, confidence double, status string"
+)
+
 
 def frames_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame over the scene-frame Parquet files at ``source``.
@@ -131,6 +136,19 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a pattern; none if nothing has been written yet."""
+    p, fs = _fs_path(spark, pattern)
+    return [st.getPath().toString() for st in fs.globStatus(p) or []]
+
+
+def _source_state(spark: SparkSession, source: str) -> str:
+    """Length and time of a source that is one file, so that a replaced file starts a stream of its own."""
+    p, fs = _fs_path(spark, source)
+    state = fs.getFileStatus(p)
+    return f"{state.getLen()}-{state.getModificationTime()}" if state.isFile() else ""
+
+
 def _manifest(spark: SparkSession, target: str, batch_id: int) -> dict[int, int] | None:
     """bucket -> latest version as recorded after batch ``batch_id``, or None if there is no such manifest."""
     if batch_id < 0:
@@ -157,16 +175,9 @@ def _latest_manifest(spark: SparkSession, target: str) -> dict[int, int] | None:
 
 def _listed_versions(spark: SparkSession, table: str, before: int | None = None) -> dict[int, int]:
     """bucket -> latest version older than ``before``, from the table's file listing (used without a manifest)."""
-    try:
-        files = spark.read.parquet(table).inputFiles()
-    except Exception:
-        return {}
     latest: dict[int, int] = {}
-    for f in files:
-        parts = dict(seg.split("=", 1) for seg in f.split("/") if seg.startswith(("bucket=", "version=")))
-        if "bucket" not in parts or "version" not in parts:
-            continue
-        b, v = int(parts["bucket"]), int(parts["version"])
+    for name in _folders(spark, f"{table}/bucket=*/version=*"):
+        b, v = (int(part.split("=", 1)[1]) for part in name.split("/")[-2:])
         if before is None or v < before:
             latest[b] = max(latest.get(b, v), v)
     return latest
@@ -213,7 +224,7 @@ def scene_ingest_stream(
 ) -> DataFrame:
     """Ingest the scene frames as a stream into a scenes table, exactly once per arrival."""
     source = source or table_path(folder, "scene_frames")
-    target = out_dir or job_dir(spark, "scene_ingest_stream", source)
+    target = out_dir or job_dir(spark, "scene_ingest_stream", source, _source_state(spark, source))
     frames = frames_stream(spark, source, max_files_per_trigger).select(
         "scene_id", "camera_id", "captured_at", "ingested_at"
     )
@@ -243,7 +254,7 @@ def identify_batch(
     try:
         ident = S.identify_scene_faces(frames, detections, face_vectors, gallery)
         _overwrite_partitions(ident.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{target}/identities", "batch_id")
-        stored = spark.read.parquet(f"{target}/identities").where(F.col("batch_id") == batch_id)
+        stored = _identities(spark, target).where(F.col("batch_id") == batch_id).drop("batch_id")
         fresh = (
             S.latest_rosters(stored, frames)
             .join(S.distinct_scenes(frames, "captured_at"), "scene_id")
@@ -273,28 +284,29 @@ def _roster_versions(spark: SparkSession, target: str, before: int | None = None
         p, fs = _fs_path(spark, f"{table}/version={before - 1}")
         if fs.exists(p):
             return spark.read.option("basePath", table).parquet(f"{table}/version={before - 1}").drop("version")
-    try:
-        files = spark.read.parquet(table).inputFiles()
-    except Exception:
-        return None
-    versions = {
-        int(seg.split("=", 1)[1]) for f in files for seg in f.split("/") if seg.startswith("version=")
-    }
+    versions = {int(name.rsplit("=", 1)[1]) for name in _folders(spark, f"{table}/version=*")}
     versions = {v for v in versions if before is None or v < before}
     if not versions:
         return None
     return spark.read.option("basePath", table).parquet(f"{table}/version={max(versions)}").drop("version")
 
 
+def _identities(spark: SparkSession, target: str) -> DataFrame:
+    """Identities of all batches; batches without boxes have written no file, so the columns are given."""
+    return spark.read.schema(f"{IDENTITY_SCHEMA}, batch_id bigint").parquet(f"{target}/identities")
+
+
 def read_identities(spark: SparkSession, target: str) -> DataFrame:
     """All identified faces; a scene processed in several batches appears once."""
-    ids = spark.read.parquet(f"{target}/identities").drop("batch_id")
+    ids = _identities(spark, target).drop("batch_id")
     return ids.dropDuplicates(["scene_id", "face_no"])
 
 
 def read_rosters(spark: SparkSession, target: str) -> DataFrame:
     """The latest roster per camera, one row per name in face order."""
     r = _roster_versions(spark, target)
+    if r is None:
+        return spark.createDataFrame([], "camera_id string, scene_id bigint, position int, name string")
     return r.select("camera_id", "scene_id", F.explode("names").alias("n")).select(
         "camera_id", "scene_id", F.col("n.position").alias("position"), F.col("n.name").alias("name")
     )
@@ -310,7 +322,7 @@ def stream_identify(
     """Identify faces in scene frames as they arrive; equals the batch identification at the end."""
     t = Tables(spark, folder)
     source = source or table_path(folder, "scene_frames")
-    target = out_dir or job_dir(spark, "stream_identify", source, folder)
+    target = out_dir or job_dir(spark, "stream_identify", source, folder, _source_state(spark, source))
     detections = t.detections
     face_vectors = t.face_vectors
     # the gallery is fixed when the stream starts: written once, so that no
