@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -38,6 +39,8 @@ def _norm_value(v):
         return [_norm_value(x) for x in v]
     if isinstance(v, dict):
         return {k: _norm_value(x) for k, x in v.items()}
+    if type(v) is dt.date:
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo is not None else v
     if v is pd.NaT:

@@ -20,9 +20,9 @@ def col(c: str | Column) -> Column:
 
 
 def valid_vector(c: str | Column, dim: int | None = 512) -> Column:
-    """Not null, the expected length (when ``dim`` is given), and no NaN."""
+    """Not null, the expected length (when ``dim`` is given), and every component finite."""
     v = col(c)
-    cond = v.isNotNull() & ~F.exists(v, lambda x: F.isnan(x))
+    cond = v.isNotNull() & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     if dim is not None:
         cond = cond & (F.size(v) == F.lit(dim))
     return cond
@@ -52,6 +52,22 @@ def unit_vector(c: str | Column, eps: float = 1e-8) -> Column:
     )
 
 
+def direction(c: str | Column) -> Column:
+    """The vector scaled to unit length in double; a zero vector stays zero."""
+    v = col(c)
+    return F.aggregate(
+        v,
+        F.lit(0.0),
+        lambda acc, x: acc + x.cast("double") * x.cast("double"),
+        lambda acc: F.transform(v, lambda x: F.when(acc > 0, x.cast("double") / F.sqrt(acc)).otherwise(F.lit(0.0))),
+    )
+
+
+def dot(a: str | Column, b: str | Column) -> Column:
+    """Inner product of two vectors of doubles."""
+    return F.aggregate(F.zip_with(col(a), col(b), lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+
+
 # --- names -------------------------------------------------------------------
 
 
@@ -64,6 +80,19 @@ def face_label(face_no: str | Column) -> Column:
     return F.concat(F.lit("Face_"), col(face_no).cast("string"))
 
 
+# --- times ----------------------------------------------------------------------
+
+
+def utc_hour(time: str | Column) -> Column:
+    """Full UTC hour of a timestamp, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(col(time)) / 3600) * 3600)
+
+
+def utc_day(time: str | Column) -> Column:
+    """UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(time)) / 86400).cast("int"))
+
+
 # --- paths -------------------------------------------------------------------
 
 

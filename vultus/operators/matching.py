@@ -155,9 +155,12 @@ def local_top_k(
     k: int,
     chunk_cells: int = 4_000_000,
     gallery_is_unit: bool = False,
+    ignored_labels: pa.Array | None = None,
 ) -> pa.Table:
     """Best ``k`` gallery rows per probe, exact, by (rounded similarity desc, id asc).
 
+    ``ignored_labels`` names one label per probe whose gallery rows do not count.
+
     Vectorised per chunk of probes: the k-th best rounded similarity of each
     probe bounds a candidate set (ties included), and one lexsort over the
     candidates orders them by probe, similarity and id.
@@ -168,11 +171,15 @@ def local_top_k(
     qn = _unit_rows(probes)
     gn = gallery if gallery_is_unit else _unit_rows(gallery)
     kk = min(k, n)
+    if ignored_labels is not None:
+        ignored, held = (x.cast(pa.float64()).to_numpy(zero_copy_only=False) for x in (ignored_labels, gallery_labels))
     step = max(1, chunk_cells // n)
     parts = []
     for s in range(0, m, step):
         sims = qn[s : s + step] @ gn.T
         keys = np.round(sims, 9)
+        if ignored_labels is not None:
+            keys[ignored[s : s + step, None] == held] = -np.inf
         if kk < n:
             kth = -np.partition(-keys, kk - 1, axis=1)[:, kk - 1]
         else:
@@ -181,7 +188,7 @@ def local_top_k(
         order = np.lexsort((gallery_ids[c], -keys[r, c], r))
         r, c = r[order], c[order]
         rank = np.arange(len(r)) - np.searchsorted(r, np.arange(sims.shape[0]))[r]
-        keep = rank < kk
+        keep = (rank < kk) & (keys[r, c] > -np.inf)
         r, c, rank = r[keep], c[keep], rank[keep]
         parts.append(
             pa.table(
@@ -232,6 +239,7 @@ def top_k_neighbours(
     broadcast_bytes: int = 128 << 20,
     block_rows: int | None = None,
     block_bytes: int = 128 << 20,
+    ignored_label: str | None = None,
 ) -> DataFrame:
     """Exact top-``k`` cosine neighbours: probe_id, rank, gallery_id, gallery_label, similarity.
 
@@ -239,11 +247,14 @@ def top_k_neighbours(
     ``auto`` (broadcast when the checked gallery size allows, else blocked),
     ``broadcast`` or ``blocked``.  ``k`` larger than the gallery returns every
     gallery row.  Blocks hold ``block_rows`` vectors, by default as many as
-    fit ``block_bytes`` in double precision for the vectors' length.
+    fit ``block_bytes`` in double precision for the vectors' length.  With
+    ``ignored_label``, a column of the probes, gallery rows of that label do
+    not count for the probe.
     """
     spark = probes.sparkSession
     ship_package(spark)
-    p = probes.select(F.col(probe_id).alias("pid"), F.col(probe_vec).alias("pvec"))
+    ignored = [] if ignored_label is None else [F.col(ignored_label).cast("int").alias("plabel")]
+    p = probes.select(F.col(probe_id).alias("pid"), F.col(probe_vec).alias("pvec"), *ignored)
     g = gallery.select(
         F.col(gallery_id).alias("gid"), F.col(gallery_label).cast("int").alias("glabel"), F.col(gallery_vec).alias("gvec")
     )
@@ -296,7 +307,8 @@ def _broadcast_top_k(p: DataFrame, g: DataFrame, k: int, broadcast_bytes: int) -
                 continue
             pids = batch.column("pid").to_numpy(zero_copy_only=False)
             pm = _matrix(batch.column("pvec"), m)
-            res = local_top_k(pids, pm, gids, labels, unit, k, gallery_is_unit=True)
+            ignored = batch.column("plabel") if "plabel" in batch.schema.names else None
+            res = local_top_k(pids, pm, gids, labels, unit, k, gallery_is_unit=True, ignored_labels=ignored)
             yield from res.to_batches()
 
     return spread(p).mapInArrow(run, NEIGHBOUR_SCHEMA)
@@ -325,6 +337,7 @@ def _blocked_top_k(p: DataFrame, g: DataFrame, k: int, block_rows: int) -> DataF
             _labels(right_t.column("glabel")),
             _matrix(right_t.column("gvec"), n),
             k,
+            ignored_labels=_labels(left_t.column("plabel")) if "plabel" in left_t.column_names else None,
         )
 
     partial = (
@@ -341,6 +354,63 @@ def _blocked_top_k(p: DataFrame, g: DataFrame, k: int, block_rows: int) -> DataF
     )
 
 
+# --- links between vectors ------------------------------------------------------
+
+
+def _compared_blocks(rows: DataFrame, vec: str, block_rows: int) -> DataFrame:
+    """Rows copied to every pair of blocks they take part in: ``i, j, own, id, vec``."""
+    blocks = F.lit(max(1, math.ceil(rows.count() / block_rows)))
+    own = rows.select("id", F.col(vec).alias("vec"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"))
+    met = own.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return met.select(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "vec")
+
+
+def _near(table: pa.Table, max_distance: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids in order, their blocks, and which pairs of them are within the distance."""
+    table = table.sort_by("id")
+    unit = _unit_rows(_matrix(table.column("vec"), table.num_rows))
+    return table.column("id").to_numpy(), table.column("own").to_numpy(), np.round(1 - unit @ unit.T, 9) <= max_distance
+
+
+def similar_pairs(rows: DataFrame, max_distance: float = 0.4, vec: str = "embedding", block_rows: int = 2048) -> DataFrame:
+    """``a, b`` (a < b) of all rows whose vectors are within a cosine distance; ``rows`` has ``id`` and ``vec``.
+
+    Blocks of rows meet in tasks of bounded size, and only close pairs leave them.
+    """
+    ship_package(rows.sparkSession)
+
+    def pairs(table: pa.Table) -> pa.Table:
+        ids, own, near = _near(table, max_distance)
+        if own.min() != own.max():  # pairs within one block are found where it meets itself
+            near &= own[:, None] != own
+        a, b = np.nonzero(np.triu(near, 1))
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    return _compared_blocks(rows, vec, block_rows).groupBy("i", "j").applyInArrow(pairs, "a bigint, b bigint")
+
+
+def similar_links(rows: DataFrame, max_distance: float = 0.4, vec: str = "embedding", block_rows: int = 2048) -> DataFrame:
+    """Like :func:`similar_pairs`, but only as many links as connect the same rows.
+
+    Each task ties every row to the smallest id it reaches there, so a person
+    with very many vectors gives one link a row, not all pairs.
+    """
+    ship_package(rows.sparkSession)
+
+    def links(table: pa.Table) -> pa.Table:
+        ids, _, near = _near(table, max_distance)
+        root = np.full(len(ids), -1)
+        for i in range(len(ids)):
+            reached = np.array([i] if root[i] < 0 else [], dtype=np.int64)
+            while len(reached):
+                root[reached] = i
+                reached = np.flatnonzero(near[reached].any(axis=0) & (root < 0))
+        tied = np.flatnonzero(root != np.arange(len(ids)))
+        return pa.table({"a": ids[tied], "b": ids[root[tied]]})
+
+    return _compared_blocks(rows, vec, block_rows).groupBy("i", "j").applyInArrow(links, "a bigint, b bigint")
+
+
 # --- decisions on top of the neighbours ---------------------------------------
 
 
