@@ -512,3 +512,27 @@ def test_split_numbering_of_a_large_class_matches_a_window(spark):
     assert (got.rn.to_numpy() == want.rn.to_numpy()).all()
     n_test = want.n.map(lambda n: min(int((Decimal("0.3") * n + Decimal("0.5")) // 1), n - 1))
     assert (got.is_test.to_numpy() == (want.rn <= n_test).to_numpy()).all()
+
+
+def test_embedding_store_refuses_vectors_of_another_length(spark, data_root, tmp_path):
+    from vultus.plans import enrolment
+
+    with pytest.raises(ValueError, match="values"):
+        enrolment.embedding_store(spark, os.path.join(data_root, "odd"), model_id="new", out_dir=str(tmp_path / "short"), dim=128)
+
+
+def test_embedding_store_reads_current_vectors_back(spark, data_root, tmp_path):
+    from vultus.plans import enrolment
+
+    out = str(tmp_path / "store")
+    plan = enrolment.embedding_store(spark, os.path.join(data_root, "odd"), out_dir=out)
+    current = spark.read.parquet(f"{out}/current")
+    assert current.select("path").distinct().count() == current.count() == plan.select("path").distinct().count()
+
+
+def test_pixels_are_not_shuffled_to_drop_replays(spark, data_root):
+    from vultus.plans import enrolment, scene_run
+
+    for job in (scene_run.convert_color, enrolment.detect_regions):
+        plan = job(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" in plan and plan.index("MapInArrow") > plan.rindex("Exchange")

@@ -231,10 +231,13 @@ def embed_files(
 
 
 def detect_scenes(frames: DataFrame, model_factory=block_model_factory) -> DataFrame:
-    """Run the detector over every well-formed scene: zero or more boxes per scene."""
-    from vultus.operators.scenes import _pixels, distinct_scenes, well_formed
+    """Run the detector over every well-formed scene: zero or more boxes per scene.
 
-    scenes = distinct_scenes(frames.where(well_formed()), "image")
+    The boxes of replayed frames are dropped afterwards, so that no pixels are shuffled.
+    """
+    from vultus.operators.scenes import _pixels, well_formed
+
+    scenes = frames.where(well_formed()).select("scene_id", "image")
 
     def fn(row):
         model = row["__ctx__"]
@@ -252,4 +255,4 @@ def detect_scenes(frames: DataFrame, model_factory=block_model_factory) -> DataF
                 "landmarks": None if lms is None else [{"x": float(x), "y": float(y)} for x, y in lms],
             }
 
-    return flat_map_rows(scenes, fn, DETECT_SCHEMA, setup=model_factory)
+    return flat_map_rows(scenes, fn, DETECT_SCHEMA, setup=model_factory).dropDuplicates(["scene_id", "det_no"])

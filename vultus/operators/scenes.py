@@ -104,8 +104,11 @@ def scan_scenes(frames: DataFrame, keep_pixels: bool = False) -> DataFrame:
 
 
 def convert_color(frames: DataFrame) -> DataFrame:
-    """Grey version of every well-formed scene: BGR to grey, grey unchanged, with pixel sums."""
-    scenes = distinct_scenes(frames.where(well_formed()), "image")
+    """Grey version of every well-formed scene: BGR to grey, grey unchanged, with pixel sums.
+
+    Replayed frames are converted too and dropped from the sums, so that no pixels are shuffled.
+    """
+    scenes = frames.where(well_formed()).select("scene_id", "image")
 
     def fn(row):
         px = _pixels(row["image"])
@@ -113,9 +116,8 @@ def convert_color(frames: DataFrame) -> DataFrame:
         s, ws = _sums(grey)
         yield {"scene_id": row["scene_id"], "height": grey.shape[0], "width": grey.shape[1], "channels": 1, "pixel_sum": s, "pixel_wsum": ws}
 
-    return flat_map_rows(
-        scenes, fn, "scene_id bigint, height int, width int, channels int, pixel_sum bigint, pixel_wsum bigint"
-    )
+    schema = "scene_id bigint, height int, width int, channels int, pixel_sum bigint, pixel_wsum bigint"
+    return distinct_scenes(flat_map_rows(scenes, fn, schema), "height", "width", "channels", "pixel_sum", "pixel_wsum")
 
 
 # --- detections ----------------------------------------------------------------

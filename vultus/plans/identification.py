@@ -96,12 +96,12 @@ def open_set_identify(spark: SparkSession, folder: str, min_similarity: float =
 def predict_subject(
     spark: SparkSession, folder: str, k: int = 1, confidence_gallery: DataFrame | None = None
 ) -> DataFrame:
-    """k-NN label plus best similarity to the confidence gallery (0.0 when empty)."""
-    gallery = _enrolled(spark, folder)
-    conf_gallery = gallery if confidence_gallery is None else confidence_gallery
+    """k-NN label plus best similarity to the confidence gallery (0.0 when empty), by default the same gallery."""
     probes = _probes(spark, folder).where("valid")
-    votes = M.vote(M.top_k_neighbours(probes, gallery, k), (k,))
-    conf = M.nearest(probes, conf_gallery).select("probe_id", "confidence")
+    found = M.top_k_neighbours(probes, _enrolled(spark, folder), k)
+    votes = M.vote(found, (k,))
+    best = found.where("rank = 1") if confidence_gallery is None else M.top_k_neighbours(probes, confidence_gallery, 1)
+    conf = best.select("probe_id", F.col("similarity").alias("confidence"))
     return (
         probes.select(F.col("vec_id").alias("probe_id"))
         .join(votes, "probe_id", "left")

@@ -162,8 +162,11 @@ def mapping_export(spark: SparkSession, folder: str, run_time: dt.datetime | Non
     """One JSON mapping per scene, written as one file per scene into its run folder."""
     t = Tables(spark, folder)
     frames = t.scene_frames
-    maps = S.scene_mappings(S.identify_scene_faces(frames, t.detections, t.face_vectors))
+    found = S.scene_mappings(S.identify_scene_faces(frames, t.detections, t.face_vectors))
     target = out_dir or job_dir(spark, "mapping_export", folder)
+    # stored once, so that neither the export nor the caller searches again
+    found.write.mode("overwrite").parquet(f"{target}/table")
+    maps = spark.read.schema(found.schema).parquet(f"{target}/table")
     ids = run_ids(frames, run_time or default_run_time(frames))
     _by_run(maps.join(ids, "scene_id").select("run_id", "mapping"), "run_id").write.mode("overwrite").partitionBy("run_id").text(
         f"{target}/mappings"
