@@ -214,19 +214,9 @@ def level_counts(files: DataFrame) -> DataFrame:
     return decodable(files, k, "path string, height int, width int, counts array<bigint>")
 
 
-def intensity_histogram(files: DataFrame, stage: str = "before", image_kernel=None) -> DataFrame:
+def intensity_histogram(files: DataFrame, stage: str = "before") -> DataFrame:
     """One row per file and level 0..255, zero counts included."""
-    src = files
-    if image_kernel is not None:
-
-        def k(path, px):
-            out = image_kernel(px)
-            yield {"path": path, "height": out.shape[0], "width": out.shape[1], "counts": np.bincount(out.ravel(), minlength=256).tolist()}
-
-        counts = decodable(src, k, "path string, height int, width int, counts array<bigint>")
-    else:
-        counts = level_counts(src)
-    return counts.select("path", F.lit(stage).alias("stage"), F.posexplode("counts").alias("level", "count")).select(
+    return level_counts(files).select("path", F.lit(stage).alias("stage"), F.posexplode("counts").alias("level", "count")).select(
         "path", "stage", F.col("level").cast("int"), F.col("count").cast("bigint")
     )
 

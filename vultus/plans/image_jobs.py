@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vultus.functions import kernels as K
 from vultus.operators import imaging as IM
+from vultus.session import ensure_checkpoint_dir
 from vultus.sources.tables import Tables
 
 
@@ -38,6 +39,9 @@ def pixel_histogram(spark: SparkSession, folder: str, n_bins: int = 100) -> Data
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") > 0)
     )
+    # at most 256 rows, kept so that the range and the bins decode the images once
+    ensure_checkpoint_dir(spark)
+    levels = levels.checkpoint()
     ext = levels.agg(F.min("level").alias("lo"), F.max("level").alias("hi")).first()
     bins = spark.range(n_bins).select(F.col("id").cast("int").alias("bin"))
     if ext["lo"] is None:

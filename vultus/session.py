@@ -53,14 +53,17 @@ def output_root(spark: SparkSession) -> str:
 
     ``spark.vultus.outputDir`` wins; otherwise a ``vultus-output`` folder in the
     shared checkpoint folder, and failing that in the session's warehouse
-    folder (shared storage on a cluster).  Never a machine-local temporary
-    folder.
+    folder.  On a cluster a warehouse folder without a file system in its name
+    would be each machine's own disk, so that is an error.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    ckpt = checkpoint_dir(spark)
-    base = ckpt or spark.conf.get("spark.sql.warehouse.dir")
+    base = checkpoint_dir(spark)
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir")
+        if base.startswith(("/", "file:")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"outputs would go to the local folder {base}; set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to shared storage")
     return base.rstrip("/") + "/vultus-output"
 
 
