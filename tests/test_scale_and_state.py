@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vultus.operators import scenes, vectors
 from vultus.operators.arrow_map import flat_map_rows
 from vultus.streaming import scene_stream
+from vultus.streaming.batch_runs import BatchRuns
 
 
 def test_row_maps_run_the_work_above_them_once(spark):
@@ -63,3 +64,23 @@ def test_streams_accept_a_first_batch_without_boxes_and_a_replaced_table(spark,
     put(frames)
     assert scene_stream.scene_ingest_stream(spark, str(folder)).count() == frames.select("scene_id").distinct().count() > before
     assert scene_stream.stream_identify(spark, str(folder)).count() > 0
+
+
+def test_a_batch_writes_only_its_own_rows_and_runs_are_folded(spark, tmp_path):
+    runs = BatchRuns(spark, str(tmp_path), "k long, n long", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), fold=3)
+    assert runs.read().count() == 0
+    for batch in range(11):
+        rows = spark.range(1000 if batch == 0 else 2).select(F.col("id").alias("k"), F.lit(1).cast("long").alias("n"))
+        runs.add(rows, batch)
+        if batch == 4:
+            runs.add(rows, batch)  # replayed after a failure
+    assert spark.read.parquet(f"{tmp_path}/1/10").count() == 2
+    assert runs.runs() == [(0, 9), (9, 1), (10, 1)]
+    assert {r["n"]: r["count"] for r in runs.read().groupBy("n").count().collect()} == {11: 2, 1: 998}
+
+
+def test_scenes_lose_replayed_copies_without_a_shuffle_of_pixels(spark, data_root, tmp_path):
+    frames = spark.read.parquet(f"{data_root}/odd/scene_frames.parquet")
+    once = scenes.first_copies(frames, str(tmp_path / "replays"))
+    assert "Exchange hashpartitioning" not in once._jdf.queryExecution().executedPlan().toString()
+    assert once.count() == frames.select("scene_id").distinct().count() < frames.count()

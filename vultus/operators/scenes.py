@@ -33,6 +33,22 @@ def distinct_scenes(frames: DataFrame, *cols: str) -> DataFrame:
     return frames.select(*keep).dropDuplicates(["scene_id"])
 
 
+def first_copies(frames: DataFrame, store: str) -> DataFrame:
+    """``frames``, as read from files, without the replayed copies of any scene and without shuffling pixels.
+
+    Scenes that arrived more than once are few.  They are written to ``store``
+    with the place of their first copy, so that Spark knows their size and can
+    send them to the frames instead of the frames to them.
+    """
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    placed = frames.withColumn("_place", place)
+    copies = placed.groupBy(F.col("scene_id").alias("_scene")).agg(F.min("_place").alias("_first"), F.count("*").alias("n"))
+    copies.where("n > 1").drop("n").write.mode("overwrite").parquet(store)
+    repeated = frames.sparkSession.read.parquet(store)
+    found = placed.join(repeated, F.col("scene_id").eqNullSafe(F.col("_scene")), "left")
+    return found.where("_first is null or _place = _first").select(*frames.columns)
+
+
 def has_image(image: str = "image"):
     """The frame has an image (an unreadable frame has a null one).
 
@@ -75,8 +91,8 @@ def _sums(px: np.ndarray) -> tuple[int, int]:
 
 
 def scan_scenes(frames: DataFrame, keep_pixels: bool = False) -> DataFrame:
-    """Scenes table: size and byte sum per distinct scene; malformed or missing images are error rows."""
-    scenes = distinct_scenes(frames, "camera_id", "captured_at", "image")
+    """Size and byte sum of every frame; malformed or missing images are error rows."""
+    scenes = frames.select("scene_id", "camera_id", "captured_at", "image")
     pix = ", image struct<height:int,width:int,channels:int,data:binary>" if keep_pixels else ""
     schema = (
         "scene_id bigint, camera_id string, captured_at timestamp, height int, width int, channels int, "
@@ -227,6 +243,13 @@ def fallback_geometry(frames: DataFrame, dets: DataFrame, threshold: float = FAC
 # --- crops -------------------------------------------------------------------------
 
 
+def _cut(pixels: np.ndarray, box: dict) -> np.ndarray:
+    """The part of an image inside a box of whole numbers; a missing corner is that of the image."""
+    x1, y1 = (max(0, box[c] or 0) for c in ("x1", "y1"))
+    x2, y2 = (size if box[c] is None else max(0, box[c]) for c, size in (("x2", pixels.shape[1]), ("y2", pixels.shape[0])))
+    return pixels[y1:y2, x1:x2]
+
+
 def crop_regions(
     frames: DataFrame,
     dets: DataFrame,
@@ -238,17 +261,16 @@ def crop_regions(
 
     Boxes are gathered per scene in chunks of ``boxes_per_task`` face numbers
     (a handful of small structs each) and each chunk is joined to its frame;
-    one Arrow map then emits the chunk's crops.  An ordinary scene is one
-    chunk, so its frame is joined once; a scene with very many boxes is
-    spread over several tasks instead of one.
+    one Arrow map then clamps the boxes and emits the chunk's crops.  An
+    ordinary scene is one chunk, so its frame is joined once; a scene with very
+    many boxes is spread over several tasks instead of one.
     """
-    scenes = distinct_scenes(frames.where(well_formed()), "image")
-    sizes = scenes.select("scene_id", F.col("image.height").alias("height"), F.col("image.width").alias("width"))
-    boxes = clamp_boxes(number_faces(dets, detector), sizes, "inner").where(F.col("box_status") == "ok")
+    corners = [C.truncate_int(C.within_int(c)).alias(c) for c in ("x1", "y1", "x2", "y2")]
+    boxes = number_faces(dets, detector).select("scene_id", "det_id", "face_no", *corners)
     per_chunk = boxes.groupBy(
         "scene_id", F.floor((F.col("face_no") - 1) / F.lit(boxes_per_task)).alias("chunk")
-    ).agg(F.collect_list(F.struct("det_id", "face_no", "cx1", "cy1", "cx2", "cy2")).alias("boxes"))
-    joined = scenes.join(per_chunk, "scene_id")
+    ).agg(F.collect_list(F.struct("det_id", "face_no", "x1", "y1", "x2", "y2")).alias("boxes"))
+    joined = distinct_scenes(frames.where(well_formed()), "image").join(per_chunk, "scene_id")
     pix = ", pixels binary" if keep_pixels else ""
     schema = (
         "det_id bigint, scene_id bigint, face_no int, height int, width int, channels int, "
@@ -259,7 +281,9 @@ def crop_regions(
         img = row["image"]
         px = _pixels(img)
         for b in row["boxes"]:
-            crop = px[b["cy1"] : b["cy2"], b["cx1"] : b["cx2"]]
+            crop = _cut(px, b)
+            if not crop.size:
+                continue
             s, ws = _sums(crop)
             out = {
                 "det_id": b["det_id"],

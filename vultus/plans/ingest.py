@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vultus.functions import columns as C
+from vultus.functions import pgm
 from vultus.operators import imaging as IM
+from vultus.operators.arrow_map import flat_map_rows
 from vultus.operators.ranking import global_position
 from vultus.plans.reports import write_csv
 from vultus.session import job_dir
@@ -178,10 +180,16 @@ def class_exemplars(spark: SparkSession, folder: str, ncols: int = 5) -> DataFra
 
 
 def loaded_images(files: DataFrame) -> DataFrame:
-    """Decodable labelled image files with their subject number and content hash."""
-    scanned = IM.scan_images(files, keep_pixels=False).where(F.col("error").isNull())
-    hashes = IM.image_files(files).select("path", F.md5("content").alias("content_hash"))
-    return scanned.select("path", (F.col("label") + 1).alias("subject_no")).join(hashes, "path")
+    """``path, subject_no, content_hash`` of every decodable labelled image file, from one reading of the contents."""
+    labelled = IM.image_files(files).select(
+        "path", C.image_subject_no("path").cast("bigint").alias("subject_no"), F.md5("content").alias("content_hash"), "content"
+    )
+
+    def decodable(row):
+        if pgm.decode(row["content"])[0] is not None:
+            yield row
+
+    return flat_map_rows(labelled, decodable, "path string, subject_no bigint, content_hash string")
 
 
 def detection_coverage(spark: SparkSession, folder: str, model_id: str = "embedder_v2") -> DataFrame:

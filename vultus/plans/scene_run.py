@@ -30,10 +30,9 @@ def _by_run(df: DataFrame, *cols: str) -> DataFrame:
 
 def scene_scan(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Scenes table, one row per scene; writes it with the pixels as binary."""
-    t = Tables(spark, folder)
-    full = S.scan_scenes(t.scene_frames, keep_pixels=True)
     target = out_dir or job_dir(spark, "scene_scan", folder)
-    full.write.mode("overwrite").parquet(f"{target}/scenes")
+    frames = S.first_copies(Tables(spark, folder).scene_frames, f"{target}/replays")
+    S.scan_scenes(frames, keep_pixels=True).write.mode("overwrite").parquet(f"{target}/scenes")
     return spark.read.parquet(f"{target}/scenes").drop("image")
 
 

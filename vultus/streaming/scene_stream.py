@@ -3,17 +3,15 @@
 Both jobs read the frames with ``readStream`` and process each micro-batch in
 ``foreachBatch``; the stream checkpoint records which input was consumed, so a
 stopped job resumes where it left off.  Every write of a batch replaces that
-batch's own output (dynamic partition overwrite keyed by ``batch_id``), so a
-batch replayed after a failure never double counts.
-
-* :func:`scene_ingest_stream` keeps a ``scenes`` table with one row per
-  scene_id, stored as versions of hash buckets of scene_id plus a small
-  manifest per batch: each batch adds its per-scene aggregate to the latest
-  version of the buckets it touches and writes them as a new version, so
-  the merge is idempotent and its cost follows the batch, not the history.
+batch's own output, so a batch replayed after a failure never double counts.
+
+* :func:`scene_ingest_stream` keeps one row per scene_id.  A batch stores the
+  aggregate of its own scenes and readers merge the batches
+  (:class:`vultus.streaming.batch_runs.BatchRuns`), so the cost of a batch
+  follows the batch and not the history.
 * :func:`stream_identify` names the faces of each batch's scenes against a
-  gallery fixed at start, writes them by batch, and updates the latest
-  roster per camera after every batch.
+  gallery fixed at start, writes them by batch, and stores each batch's latest
+  roster per camera in the same way.
 """
 
 from __future__ import annotations
@@ -25,9 +23,10 @@ from vultus.operators import matching as M
 from vultus.operators import scenes as S
 from vultus.session import job_dir
 from vultus.sources.tables import Tables, table_path
+from vultus.streaming.batch_runs import BatchRuns
 
-SCENE_BUCKETS = 64
-
+SCENE_SCHEMA = "scene_id bigint, camera_id string, captured_at timestamp, ingested_at timestamp, n_copies bigint"
+ROSTER_SCHEMA = "camera_id string, scene_id bigint, captured_at timestamp, names array<struct<position: int, name: string>>"
 IDENTITY_SCHEMA = (
     "scene_id bigint, face_no int, face_label string, det_id bigint, x1 int, y1 int, x2 int, y2 int, "
     "identity string, confidence double, status string"
@@ -61,15 +60,6 @@ def _watched(spark: SparkSession, source: str) -> tuple[str, str | None]:
     return path.getParent().toString(), path.getName()
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
 def _run(query_builder, checkpoint: str) -> None:
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -80,139 +70,35 @@ def _run(query_builder, checkpoint: str) -> None:
 # --- exactly-once scene ingest ---------------------------------------------------------
 
 
-def merge_scene_batch(batch: DataFrame, batch_id: int, target: str, buckets: int = SCENE_BUCKETS) -> None:
-    """Merge one batch into the scenes table, bucket by bucket.
-
-    The table is kept as versions per hash bucket of scene_id, with a small
-    manifest per batch naming the latest version of every bucket.  A batch
-    reads the previous batch's manifest and only the latest versions of the
-    buckets it touches, adds its per-scene aggregate, writes those buckets as
-    version ``batch_id`` and writes its own manifest.  Replaying a batch
-    rewrites the same versions and manifest from the same inputs, so nothing
-    is counted twice, and the work per batch does not grow with the stream's
-    history.
-    """
-    spark = batch.sparkSession
-    table = f"{target}/scenes"
-    latest = _manifest(spark, target, batch_id - 1)
-    if latest is None:
-        latest = _listed_versions(spark, table, before=batch_id)
-    delta = (
-        batch.groupBy("scene_id")
-        .agg(
-            F.first("camera_id", ignorenulls=True).alias("camera_id"),
-            F.first("captured_at", ignorenulls=True).alias("captured_at"),
-            F.min("ingested_at").alias("ingested_at"),
-            F.count(F.lit(1)).alias("n_copies"),
-        )
-        .withColumn("bucket", F.pmod(F.xxhash64("scene_id"), F.lit(buckets)).cast("int"))
-    ).persist()
-    try:
-        touched = sorted(r["bucket"] for r in delta.select("bucket").distinct().collect())
-        if touched:
-            combined = delta
-            previous = _read_versions(spark, table, {b: v for b, v in latest.items() if b in touched})
-            if previous is not None:
-                combined = previous.unionByName(delta)
-            merged = combined.groupBy("bucket", "scene_id").agg(
-                F.first("camera_id", ignorenulls=True).alias("camera_id"),
-                F.first("captured_at", ignorenulls=True).alias("captured_at"),
-                F.min("ingested_at").alias("ingested_at"),
-                F.sum("n_copies").alias("n_copies"),
-            )
-            _overwrite_partitions(merged.withColumn("version", F.lit(batch_id).cast("bigint")), table, "bucket", "version")
-    finally:
-        delta.unpersist()
-    latest.update({b: batch_id for b in touched})
-    rows = [(int(b), int(v)) for b, v in sorted(latest.items())]
-    spark.createDataFrame(rows, "bucket int, version bigint").coalesce(1).write.mode("overwrite").parquet(
-        f"{target}/manifest/batch_id={batch_id}"
+def merge_scenes(rows: DataFrame) -> DataFrame:
+    """One row per scene of rows that each stand for ``n_copies`` arrivals."""
+    return rows.groupBy("scene_id").agg(
+        F.first("camera_id", ignorenulls=True).alias("camera_id"),
+        F.first("captured_at", ignorenulls=True).alias("captured_at"),
+        F.min("ingested_at").alias("ingested_at"),
+        F.sum("n_copies").alias("n_copies"),
     )
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _folders(spark: SparkSession, pattern: str) -> list[str]:
-    """Folders that match a pattern; none if nothing has been written yet."""
-    p, fs = _fs_path(spark, pattern)
-    return [st.getPath().toString() for st in fs.globStatus(p) or []]
+def stored_scenes(spark: SparkSession, target: str) -> BatchRuns:
+    """The scenes table of a stream that writes to ``target``."""
+    return BatchRuns(spark, f"{target}/scenes", SCENE_SCHEMA, merge_scenes)
 
 
 def _source_state(spark: SparkSession, source: str) -> str:
     """Length and time of a source that is one file, so that a replaced file starts a stream of its own."""
-    p, fs = _fs_path(spark, source)
-    state = fs.getFileStatus(p)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    state = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
     return f"{state.getLen()}-{state.getModificationTime()}" if state.isFile() else ""
 
 
-def _manifest(spark: SparkSession, target: str, batch_id: int) -> dict[int, int] | None:
-    """bucket -> latest version as recorded after batch ``batch_id``, or None if there is no such manifest."""
-    if batch_id < 0:
-        return {}
-    path = f"{target}/manifest/batch_id={batch_id}"
-    p, fs = _fs_path(spark, path)
-    if not fs.exists(p):
-        return None
-    return {int(r["bucket"]): int(r["version"]) for r in spark.read.parquet(path).collect()}
-
-
-def _latest_manifest(spark: SparkSession, target: str) -> dict[int, int] | None:
-    """The manifest of the most recent batch, found by listing the manifest folder."""
-    p, fs = _fs_path(spark, f"{target}/manifest")
-    if not fs.exists(p):
-        return None
-    ids = [
-        int(st.getPath().getName().split("=", 1)[1])
-        for st in fs.listStatus(p)
-        if st.isDirectory() and st.getPath().getName().startswith("batch_id=")
-    ]
-    return _manifest(spark, target, max(ids)) if ids else None
-
-
-def _listed_versions(spark: SparkSession, table: str, before: int | None = None) -> dict[int, int]:
-    """bucket -> latest version older than ``before``, from the table's file listing (used without a manifest)."""
-    latest: dict[int, int] = {}
-    for name in _folders(spark, f"{table}/bucket=*/version=*"):
-        b, v = (int(part.split("=", 1)[1]) for part in name.split("/")[-2:])
-        if before is None or v < before:
-            latest[b] = max(latest.get(b, v), v)
-    return latest
-
-
-def _read_versions(spark: SparkSession, table: str, versions: dict[int, int]) -> DataFrame | None:
-    """Rows of the given version of each given bucket, reading only those partitions."""
-    if not versions:
-        return None
-    paths = [f"{table}/bucket={b}/version={v}" for b, v in sorted(versions.items())]
-    return spark.read.option("basePath", table).parquet(*paths).drop("version")
-
-
 def read_scenes(spark: SparkSession, target: str) -> DataFrame:
     """The merged scenes table with each frame's arrival lag in whole seconds."""
-    latest = _latest_manifest(spark, target)
-    if latest is None:
-        latest = _listed_versions(spark, f"{target}/scenes")
-    scenes = _read_versions(spark, f"{target}/scenes", latest)
-    if scenes is None:
-        return spark.createDataFrame(
-            [], "scene_id bigint, camera_id string, captured_at timestamp, ingested_at timestamp, n_copies bigint, lag_seconds bigint"
-        )
     lag = F.when(
         F.col("captured_at").isNotNull(),
         F.expr("(unix_micros(ingested_at) - unix_micros(captured_at)) div 1000000"),
     )
-    return scenes.select(
-        "scene_id",
-        "camera_id",
-        "captured_at",
-        "ingested_at",
-        F.col("n_copies").cast("bigint"),
-        lag.cast("bigint").alias("lag_seconds"),
-    )
+    return stored_scenes(spark, target).read().withColumn("lag_seconds", lag.cast("bigint"))
 
 
 def scene_ingest_stream(
@@ -228,7 +114,9 @@ def scene_ingest_stream(
     frames = frames_stream(spark, source, max_files_per_trigger).select(
         "scene_id", "camera_id", "captured_at", "ingested_at"
     )
-    _run(frames.writeStream.foreachBatch(lambda df, bid: merge_scene_batch(df, bid, target)), f"{target}/_checkpoint")
+    arrivals = frames.withColumn("n_copies", F.lit(1).cast("bigint"))
+    scenes = stored_scenes(spark, target)
+    _run(arrivals.writeStream.foreachBatch(scenes.add), f"{target}/consumed")
     return read_scenes(spark, target)
 
 
@@ -243,70 +131,46 @@ def identify_batch(
     gallery: DataFrame,
     target: str,
 ) -> None:
-    """Identify one batch's scenes, replace the batch's output, then update the rosters.
+    """Identify one batch's scenes, replace the batch's output, then store its latest rosters.
 
-    Rosters are versioned by batch: version ``batch_id`` is the newer of the
-    previous version and this batch's latest scene per camera, so replaying a
-    batch rewrites the same version.
+    Only the boxes of the batch's scenes are numbered and matched.
     """
     spark = batch.sparkSession
     frames = batch.select("scene_id", "camera_id", "captured_at", "image").persist()
     try:
-        ident = S.identify_scene_faces(frames, detections, face_vectors, gallery)
-        _overwrite_partitions(ident.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{target}/identities", "batch_id")
-        stored = _identities(spark, target).where(F.col("batch_id") == batch_id).drop("batch_id")
-        fresh = (
-            S.latest_rosters(stored, frames)
+        boxes = detections.join(frames.select("scene_id"), "scene_id", "left_semi")
+        stored = f"{target}/identities/batch_id={batch_id}"
+        S.identify_scene_faces(frames, boxes, face_vectors, gallery).write.mode("overwrite").parquet(stored)
+        rosters = (
+            S.latest_rosters(spark.read.schema(IDENTITY_SCHEMA).parquet(stored), frames)
             .join(S.distinct_scenes(frames, "captured_at"), "scene_id")
             .groupBy("camera_id", "scene_id", "captured_at")
             .agg(F.array_sort(F.collect_list(F.struct("position", "name"))).alias("names"))
         )
-        candidates = fresh
-        previous = _roster_versions(spark, target, before=batch_id)
-        if previous is not None:
-            candidates = previous.unionByName(fresh)
-        latest = candidates.groupBy("camera_id").agg(
-            F.max_by(F.struct("scene_id", "captured_at", "names"), F.struct("captured_at", "scene_id")).alias("s")
-        ).select("camera_id", "s.scene_id", "s.captured_at", "s.names")
-        _overwrite_partitions(latest.withColumn("version", F.lit(batch_id).cast("bigint")), f"{target}/rosters", "version")
+        stored_rosters(spark, target).add(rosters, batch_id)
     finally:
         frames.unpersist()
 
 
-def _roster_versions(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
-    """Latest stored roster version (optionally older than ``before``), or None.
-
-    The version is found from the file listing, so only that version is read.
-    """
-    table = f"{target}/rosters"
-    if before is not None and before > 0:
-        # the previous batch wrote the newest older version; read it without listing
-        p, fs = _fs_path(spark, f"{table}/version={before - 1}")
-        if fs.exists(p):
-            return spark.read.option("basePath", table).parquet(f"{table}/version={before - 1}").drop("version")
-    versions = {int(name.rsplit("=", 1)[1]) for name in _folders(spark, f"{table}/version=*")}
-    versions = {v for v in versions if before is None or v < before}
-    if not versions:
-        return None
-    return spark.read.option("basePath", table).parquet(f"{table}/version={max(versions)}").drop("version")
+def latest_per_camera(rosters: DataFrame) -> DataFrame:
+    """Each camera's roster of the scene captured last."""
+    latest = F.max_by(F.struct("scene_id", "captured_at", "names"), F.struct("captured_at", "scene_id"))
+    return rosters.groupBy("camera_id").agg(latest.alias("s")).select("camera_id", "s.*")
 
 
-def _identities(spark: SparkSession, target: str) -> DataFrame:
-    """Identities of all batches; batches without boxes have written no file, so the columns are given."""
-    return spark.read.schema(f"{IDENTITY_SCHEMA}, batch_id bigint").parquet(f"{target}/identities")
+def stored_rosters(spark: SparkSession, target: str) -> BatchRuns:
+    """The rosters of a stream that writes to ``target``."""
+    return BatchRuns(spark, f"{target}/rosters", ROSTER_SCHEMA, latest_per_camera)
 
 
 def read_identities(spark: SparkSession, target: str) -> DataFrame:
     """All identified faces; a scene processed in several batches appears once."""
-    ids = _identities(spark, target).drop("batch_id")
-    return ids.dropDuplicates(["scene_id", "face_no"])
+    return spark.read.schema(IDENTITY_SCHEMA).parquet(f"{target}/identities").drop("batch_id").dropDuplicates(["scene_id", "face_no"])
 
 
 def read_rosters(spark: SparkSession, target: str) -> DataFrame:
     """The latest roster per camera, one row per name in face order."""
-    r = _roster_versions(spark, target)
-    if r is None:
-        return spark.createDataFrame([], "camera_id string, scene_id bigint, position int, name string")
+    r = stored_rosters(spark, target).read()
     return r.select("camera_id", "scene_id", F.explode("names").alias("n")).select(
         "camera_id", "scene_id", F.col("n.position").alias("position"), F.col("n.name").alias("name")
     )
@@ -334,6 +198,6 @@ def stream_identify(
         frames.writeStream.foreachBatch(
             lambda df, bid: identify_batch(df, bid, detections, face_vectors, gallery, target)
         ),
-        f"{target}/_checkpoint",
+        f"{target}/consumed",
     )
     return read_identities(spark, target)
