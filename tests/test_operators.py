@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,12 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 import pixel_reference as R
+from face_model import BrokenDetector, LevelModel
 from vultus.functions import kernels as K
 from vultus.functions import pgm
 from vultus.operators import imaging as IM
 from vultus.operators import matching as M
 from vultus.operators import vectors as V
-from vultus.plans import identification, image_jobs, scene_synthesis
+from vultus.operators.inference import detect_scenes
+from vultus.plans import enrolment, identification, image_jobs, scene_synthesis
 from vultus.streaming import scene_stream
 
 
@@ -274,40 +277,39 @@ def test_stream_identify_equals_batch(spark, data_root, tmp_path):
 # --- inference around a supplied model -------------------------------------------------------
 
 
-def test_embed_images_equals_calling_the_model(spark, data_root):
-    from vultus.operators import inference as INF
-    from vultus.plans import enrolment
-
-    folder = os.path.join(data_root, "odd")
-    got = enrolment.embed_images(spark, folder).toPandas().set_index("path")
-    model = INF.block_model_factory()
+def test_every_image_is_embedded_once_in_batches(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.01")
+    got = enrolment.embed_images(spark, folder, partial(LevelModel, str(tmp_path))).toPandas().set_index("path")
     expected = {}
     for row in pq.read_table(os.path.join(folder, "face_files.parquet")).to_pylist():
-        if R.image_path(row["path"]) is None:
-            continue
-        px, err = R.decode(row["content"])
-        if err is None:
-            expected[row["path"]] = INF.embed_face(model, px, 0.3)
+        if R.image_path(row["path"]) is not None and R.decode(row["content"])[1] is None:
+            expected[row["path"]] = R.decode(row["content"])[0]
     assert set(got.index) == set(expected)
-    for path, (source, score, _box, _lms, vec) in expected.items():
-        assert got.loc[path, "source"] == source
-        assert np.allclose(got.loc[path, "embedding"], vec)
+    for path, image in expected.items():
+        y, x = np.nonzero(image < 250)
+        face = image[y.min() : y.max() + 1, x.min() : x.max() + 1] if len(y) else image
+        levels = np.bincount(face.ravel(), minlength=256)
+        assert got.loc[path, "source"] == ("detected" if len(y) else "fallback")
+        assert np.allclose(got.loc[path, "embedding"], np.tile(levels, 2) / np.sqrt(2.0 * (levels.astype(float) ** 2).sum()))
         assert got.loc[path, "label"] == R.image_path(path)[0] - 1
+    notes = [log.read_text().split() for log in tmp_path.iterdir()]
+    assert all(worker.count("load") == 1 for worker in notes)
+    calls = [int(n) for worker in notes for n in worker if n != "load"]
+    assert sum(calls) == len(expected) > 5 * len(calls)
+
 
+def test_errors_of_a_detector_are_raised(spark, data_root):
+    with pytest.raises(Exception, match="the detector is broken"):
+        enrolment.embed_images(spark, os.path.join(data_root, "odd"), BrokenDetector).count()
 
-def test_detect_regions_finds_pasted_faces(spark):
-    from vultus.operators import inference as INF
 
-    # a made-up white frame with two dark squares standing in for faces
+def test_detected_boxes_of_replayed_frames_count_once(spark):
+    # a made-up white frame with a dark square standing in for a face
     img = np.full((40, 60, 3), 255, dtype=np.uint8)
     img[5:15, 4:14] = 30
-    img[20:35, 30:50] = 60
-    frames = spark.createDataFrame(
-        [(1, {"height": 40, "width": 60, "channels": 3, "data": img.tobytes()})],
-        "scene_id bigint, image struct<height:int,width:int,channels:int,data:binary>",
-    )
-    got = INF.detect_scenes(frames).orderBy("det_no").collect()
-    assert [(r.x1, r.y1, r.x2, r.y2) for r in got] == [(4, 5, 14, 15), (30, 20, 50, 35)]
+    frame = (1, {"height": 40, "width": 60, "channels": 3, "data": img.tobytes()})
+    frames = spark.createDataFrame([frame, frame], "scene_id bigint, image struct<height:int,width:int,channels:int,data:binary>")
+    assert [(r.det_no, r.x1, r.y1, r.x2, r.y2) for r in detect_scenes(frames, LevelModel).collect()] == [(1, 4, 5, 14, 15)]
 
 
 def test_annotation_draws_green_boxes(spark):
@@ -337,8 +339,6 @@ def test_annotation_draws_green_boxes(spark):
 def test_feature_comparison_embedding_accuracy(spark, data_root):
     import hashlib
 
-    from vultus.plans import enrolment
-
     folder = os.path.join(data_root, "sf0.01")
     got = enrolment.feature_comparison(spark, folder).toPandas().set_index("method")
     assert set(got.index) == {"raw_pixels", "pca", "hog", "embedding"}
@@ -374,11 +374,9 @@ def test_feature_comparison_embedding_accuracy(spark, data_root):
 
 
 def test_embedding_store_rerun_embeds_nothing(spark, data_root, tmp_path):
-    from vultus.plans import enrolment
-
     folder = os.path.join(data_root, "odd")
     out = str(tmp_path / "store")
-    plan = enrolment.embedding_store(spark, folder, out_dir=out).toPandas()
+    plan = enrolment.embedding_store(spark, folder, LevelModel, out_dir=out).toPandas()
     assert set(plan.status) <= {"reuse", "embed"}
     t_files = spark.read.parquet(os.path.join(folder, "face_files.parquet"))
     cols = ["vec_id", "path", "content_hash", "model_id"]
@@ -388,13 +386,11 @@ def test_embedding_store_rerun_embeds_nothing(spark, data_root, tmp_path):
     again = enrolment.refresh_plan(t_files, store.unionByName(appended.select(*cols))).toPandas()
     assert set(again.status) == {"reuse"}
     assert appended.select("vec_id").distinct().count() == appended.count()
-    enrolment.embedding_store(spark, folder, out_dir=out)
+    enrolment.embedding_store(spark, folder, LevelModel, out_dir=out)
     assert spark.read.parquet(f"{out}/appended").count() == appended.count()
 
 
 def test_missing_gallery_is_an_error(spark, tmp_path):
-    from vultus.plans import enrolment
-
     with pytest.raises(FileNotFoundError):
         enrolment.load_gallery(spark, str(tmp_path / "nothing-here"))
 
@@ -434,30 +430,6 @@ def test_run_ids_ignore_the_session_time_zone(spark, data_root, tmp_path):
     assert stamp == "20260426_050559"
 
 
-def test_component_labels_match_flood_fill():
-    from vultus.operators.inference import _components
-
-    rng = np.random.default_rng(11)
-    for shape, density in (((30, 40), 0.45), ((17, 9), 0.6), ((1, 12), 0.5), ((25, 25), 0.1)):
-        mask = rng.random(shape) < density
-        got = _components(mask)
-        expected = np.zeros(shape, dtype=np.int64)
-        n = 0
-        for y, x in zip(*np.nonzero(mask)):
-            if expected[y, x]:
-                continue
-            n += 1
-            stack = [(y, x)]
-            while stack:
-                a, b = stack.pop()
-                if not (0 <= a < shape[0] and 0 <= b < shape[1]) or not mask[a, b] or expected[a, b]:
-                    continue
-                expected[a, b] = n
-                stack += [(a + dy, b + dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
-        assert np.array_equal(got, expected)
-    assert not _components(np.zeros((4, 4), dtype=bool)).any()
-
-
 def test_grouped_position_splits_hot_groups(spark):
     from pyspark.sql import Window
 
@@ -515,24 +487,29 @@ def test_split_numbering_of_a_large_class_matches_a_window(spark):
 
 
 def test_embedding_store_refuses_vectors_of_another_length(spark, data_root, tmp_path):
-    from vultus.plans import enrolment
-
     with pytest.raises(ValueError, match="values"):
-        enrolment.embedding_store(spark, os.path.join(data_root, "odd"), model_id="new", out_dir=str(tmp_path / "short"), dim=128)
+        enrolment.embedding_store(spark, os.path.join(data_root, "odd"), LevelModel, model_id="new", out_dir=str(tmp_path / "short"), dim=128)
 
 
 def test_embedding_store_reads_current_vectors_back(spark, data_root, tmp_path):
-    from vultus.plans import enrolment
-
     out = str(tmp_path / "store")
-    plan = enrolment.embedding_store(spark, os.path.join(data_root, "odd"), out_dir=out)
+    plan = enrolment.embedding_store(spark, os.path.join(data_root, "odd"), LevelModel, out_dir=out)
     current = spark.read.parquet(f"{out}/current")
     assert current.select("path").distinct().count() == current.count() == plan.select("path").distinct().count()
 
 
 def test_pixels_are_not_shuffled_to_drop_replays(spark, data_root):
-    from vultus.plans import enrolment, scene_run
+    from vultus.plans import scene_run
 
-    for job in (scene_run.convert_color, enrolment.detect_regions):
+    for job in (scene_run.convert_color, partial(enrolment.detect_regions, model_factory=LevelModel)):
         plan = job(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" in plan and plan.index("MapInArrow") > plan.rindex("Exchange")
+
+
+def test_embedding_store_runs_the_model_once_per_image(spark, data_root, tmp_path):
+    log = tmp_path / "log"
+    log.mkdir()
+    plan = enrolment.embedding_store(spark, os.path.join(data_root, "odd"), partial(LevelModel, str(log)), out_dir=str(tmp_path / "store"))
+    seen = sum(int(n) for worker in log.iterdir() for n in worker.read_text().split() if n != "load")
+    new = spark.read.parquet(str(tmp_path / "store" / "appended"))
+    assert 0 < seen <= new.count() == plan.where("status = 'embed'").count()

@@ -8,6 +8,7 @@ executors, batch by batch, with no shuffle and no driver round trip.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,30 +34,23 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(wanted)) if wanted else df
 
 
-def flat_map_rows(df: DataFrame, fn: RowFn, schema: StructType | str, setup: Callable[[], object] | None = None) -> DataFrame:
-    """Apply ``fn(row) -> iterable of output rows`` to every row, on the executors.
+def flat_map_rows(df: DataFrame, fn: RowFn, schema: StructType | str) -> DataFrame:
+    """Apply ``fn(row) -> iterable of output rows`` to every row, on the executors."""
+    return flat_map_batches(df, lambda rows: chain.from_iterable(map(fn, rows)), schema)
 
-    ``setup`` (optional) runs once per task; its result is passed to ``fn`` as
-    ``row['__ctx__']`` so that models load once per task, not once per row.
-    """
+
+def flat_map_batches(df: DataFrame, fn: Callable[[list[dict]], Iterable[dict]], schema: StructType | str) -> DataFrame:
+    """Apply ``fn(rows) -> iterable of output rows`` to the rows of every Arrow batch, on the executors."""
     ship_package(df.sparkSession)
     out_schema = _as_struct(df, schema)
     arrow_schema = to_arrow_schema(out_schema)
     names = out_schema.fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ctx = setup() if setup is not None else None
         for batch in batches:
-            rows = batch.to_pylist()
-            out = []
-            for row in rows:
-                if ctx is not None:
-                    row["__ctx__"] = ctx
-                for o in fn(row):
-                    out.append(o)
+            out = list(fn(batch.to_pylist()))
             if out:
-                cols = {n: [o.get(n) for o in out] for n in names}
-                yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
+                yield pa.RecordBatch.from_pydict({n: [o.get(n) for o in out] for n in names}, schema=arrow_schema)
 
     return spread(df).mapInArrow(run, out_schema)
 

@@ -1,258 +1,165 @@
-"""Batch inference with user-supplied face models.
+"""Batch inference with a supplied face model.
 
-A *model factory* is a picklable zero-argument callable returning a model
-object; it runs once per task on the executors, so a model loads once per
-task rather than once per image.  A face model offers
+A *model factory* is a picklable callable without arguments.  Every Python
+worker calls it once and keeps the model for all its tasks.  A model works on
+lists of images, which are NumPy ``uint8`` arrays of any size, (h, w) grey or
+(h, w, 3) BGR:
 
-* ``detect(image) -> list of (score, (x1, y1, x2, y2), landmarks or None)``
-* ``embed(image) -> 1-D float vector``
+* ``detect(images)`` gives for each image a list of ``(score, (x1, y1, x2, y2), landmarks or None)``
+* ``embed(images)`` gives for each image a vector, or None if it has none
 
-``image`` is a NumPy ``uint8`` array, (h, w) grey or (h, w, 3) BGR.  The
-stand-in models below only exercise the dataflow; they know nothing about
-faces.  :class:`OnnxEmbedder` wraps a user's ONNX embedding network.
+Errors of a model are raised: they would otherwise pass for images without faces.
+:class:`OnnxEmbedder` wraps an ONNX embedding network.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vultus.functions import kernels as K
 from vultus.functions import pgm
-from vultus.operators.arrow_map import flat_map_rows
+from vultus.operators.arrow_map import flat_map_batches
+from vultus.operators.scenes import pixels_of, well_formed
+
+BATCH_IMAGES = 64
+VECTOR_LENGTH = 512
 
+POINTS = "array<struct<x:double,y:double>>"
 EMBED_SCHEMA = (
     "path string, content_hash string, source string, det_score double, "
-    "bbox array<double>, landmarks array<struct<x:double,y:double>>, embedding array<float>"
+    f"bbox array<double>, landmarks {POINTS}, embedding array<float>"
 )
+DETECT_SCHEMA = f"scene_id bigint, det_no int, x1 double, y1 double, x2 double, y2 double, score double, landmarks {POINTS}"
 
-DETECT_SCHEMA = (
-    "scene_id bigint, det_no int, x1 double, y1 double, x2 double, y2 double, score double, "
-    "landmarks array<struct<x:double,y:double>>"
-)
-
-
-# --- stand-in models -------------------------------------------------------------
-
-
-def _landmarks_in(box) -> list[tuple[float, float]]:
-    """Five points at fixed fractions of a box: eyes, nose, mouth corners."""
-    x1, y1, x2, y2 = box
-    w, h = x2 - x1, y2 - y1
-    fr = [(0.3, 0.35), (0.7, 0.35), (0.5, 0.55), (0.35, 0.75), (0.65, 0.75)]
-    return [(x1 + fx * w, y1 + fy * h) for fx, fy in fr]
-
-
-class BlockModel:
-    """Stand-in face model.
 
-    ``detect`` returns the bounding boxes of 8-connected non-white regions
-    (pixel < 250), scored by their share of non-white pixels; ``embed`` is
-    :func:`vultus.functions.kernels.block_embedding`.
-    """
-
-    def __init__(self, white: int = 250, min_pixels: int = 4):
-        self.white = white
-        self.min_pixels = min_pixels
+class OnnxEmbedder:
+    """Factory of a model that embeds with an ONNX network (NCHW float input, BGR) and finds faces with another model's ``detect``."""
 
-    def detect(self, image: np.ndarray):
-        grey = image if image.ndim == 2 else image.mean(axis=2)
-        mask = grey < self.white
-        labels = _components(mask)
-        out = []
-        for lab in range(1, int(labels.max()) + 1 if labels.size else 1):
-            ys, xs = np.nonzero(labels == lab)
-            if ys.size < self.min_pixels:
-                continue
-            box = (float(xs.min()), float(ys.min()), float(xs.max() + 1), float(ys.max() + 1))
-            area = (box[2] - box[0]) * (box[3] - box[1])
-            out.append((float(ys.size / area), box, _landmarks_in(box)))
-        return out
+    def __init__(self, model_path: str, detector_factory: Callable[[], object], size: int = 112):
+        self.model_path = model_path
+        self.detector_factory = detector_factory
+        self.size = size
 
-    def embed(self, image: np.ndarray) -> np.ndarray:
-        return K.block_embedding(image)
+    def __call__(self):
+        import onnxruntime as ort
 
+        session = ort.InferenceSession(self.model_path, providers=["CPUExecutionProvider"])
+        entry, size = session.get_inputs()[0], self.size
+        at_once = entry.shape[0] if isinstance(entry.shape[0], int) else BATCH_IMAGES
 
-def block_model_factory() -> BlockModel:
-    return BlockModel()
+        class Model:
+            detect = staticmethod(self.detector_factory().detect)
 
+            @staticmethod
+            def embed(images):
+                colour = [K.resize_bilinear(i if i.ndim == 3 else K.grey_to_bgr(i), size, size) for i in images]
+                scaled = (np.stack(colour).astype(np.float32).transpose(0, 3, 1, 2) - 127.5) / 128.0
+                parts = [session.run(None, {entry.name: scaled[i : i + at_once]})[0] for i in range(0, len(scaled), at_once)]
+                return list(np.concatenate(parts).reshape(len(images), -1))
 
-def _components(mask: np.ndarray) -> np.ndarray:
-    """8-connected component labels of a boolean mask, numbered 1.. by first pixel in row-major order.
+        return Model()
 
-    Each pixel starts with its own position as label and repeatedly takes the
-    smallest label among its 8 neighbours, with pointer jumping, until
-    nothing changes; a component ends with the position of its first pixel.
-    """
-    h, w = mask.shape
-    if not mask.any():
-        return np.zeros((h, w), dtype=np.int64)
-    big = h * w
-    lab = np.where(mask, np.arange(h * w).reshape(h, w), big)
-    while True:
-        p = np.pad(lab, 1, constant_values=big)
-        m = lab
-        for dy in (-1, 0, 1):
-            for dx in (-1, 0, 1):
-                m = np.minimum(m, p[1 + dy : 1 + dy + h, 1 + dx : 1 + dx + w])
-        m = np.where(mask, m, big)
-        flat = m.ravel()
-        while True:
-            jumped = np.where(flat < big, np.append(flat, big)[np.minimum(flat, big)], big)
-            if np.array_equal(jumped, flat):
-                break
-            flat = jumped
-        m = flat.reshape(h, w)
-        if np.array_equal(m, lab):
-            break
-        lab = m
-    roots = np.unique(lab[mask])
-    out = np.zeros((h, w), dtype=np.int64)
-    out[mask] = np.searchsorted(roots, lab[mask]) + 1
-    return out
 
+_LOADED: dict[bytes, object] = {}
 
-class OnnxEmbedder:
-    """Factory for an ONNX embedding network (input NCHW float, BGR, 112x112 by default).
 
-    Detection is delegated to ``detector_factory`` (the stand-in when absent).
-    """
+def _worker_model(factory: bytes):
+    """The model of a pickled factory; a worker loads it once and holds one model at a time."""
+    if factory not in _LOADED:
+        _LOADED.clear()
+        _LOADED[factory] = pickle.loads(factory)()
+    return _LOADED[factory]
 
-    def __init__(self, model_path: str, size: int = 112, detector_factory=block_model_factory):
-        self.model_path = model_path
-        self.size = size
-        self.detector_factory = detector_factory
 
-    def __call__(self):
-        import onnxruntime as ort
+def _map_images(df: DataFrame, factory: Callable[[], object], work: Callable[[object, list[dict]], Iterable[dict]], schema: str) -> DataFrame:
+    """Apply ``work(model, rows)`` to lists of at most ``BATCH_IMAGES`` rows."""
+    pickled = cloudpickle.dumps(factory)
 
-        session = ort.InferenceSession(self.model_path, providers=["CPUExecutionProvider"])
-        detector = self.detector_factory()
-        size = self.size
-        name = session.get_inputs()[0].name
+    def run(rows: list[dict]) -> Iterator[dict]:
+        for at in range(0, len(rows), BATCH_IMAGES):
+            yield from work(_worker_model(pickled), rows[at : at + BATCH_IMAGES])
 
-        class _Model:
-            def detect(self, image):
-                return detector.detect(image)
+    return flat_map_batches(df, run, schema)
 
-            def embed(self, image):
-                img = image if image.ndim == 3 else K.grey_to_bgr(image)
-                x = K.resize_bilinear(img, size, size).astype(np.float32)
-                x = (x - 127.5) / 128.0
-                out = session.run(None, {name: x.transpose(2, 0, 1)[None]})[0]
-                return np.asarray(out, dtype=np.float32).ravel()
 
-        return _Model()
+def _points(landmarks) -> list[dict] | None:
+    return None if landmarks is None else [{"x": float(x), "y": float(y)} for x, y in landmarks]
 
 
-# --- jobs --------------------------------------------------------------------------
+def _crop(image: np.ndarray, box) -> np.ndarray:
+    x1, y1, x2, y2 = (max(0, int(v)) for v in box)
+    return image[y1:y2, x1:x2]
 
 
-def embed_face(model, image: np.ndarray, threshold: float = 0.3):
-    """Embed the best detected face, else the whole image, else zeros.
+def embed_faces(model, images: list[np.ndarray], threshold: float = 0.3, vector_length: int = VECTOR_LENGTH) -> Iterator[dict]:
+    """Vector of each image's best face, or of the whole image without one, scaled to unit length.
 
-    Returns (source, det_score, bbox, landmarks, embedding) with source
-    ``detected``, ``fallback`` or ``failed``.  An error of the detector is
-    raised: it would otherwise pass for images without faces.
+    ``source`` says which: ``detected``, ``fallback``, or ``failed`` with a zero
+    vector where the model gives none.
     """
-    faces = [f for f in model.detect(image) if f[0] >= threshold]
-    if faces:
-        best = max(enumerate(faces), key=lambda t: (t[1][0], -t[0]))[1]
-        score, box, lms = best
-        x1, y1, x2, y2 = (int(v) for v in box)
-        crop = image[max(0, y1) : max(0, y2), max(0, x1) : max(0, x2)]
-        if crop.size:
-            v = np.asarray(model.embed(crop), dtype=np.float64)
-            n = float(np.linalg.norm(v))
-            v = v / n if n > 0 else v
-            return "detected", float(score), [float(c) for c in box], lms, v.astype(np.float32)
-    try:
-        v = np.asarray(model.embed(image), dtype=np.float64)
-        n = float(np.linalg.norm(v))
-        v = v / n if n > 0 else v
-        return "fallback", None, None, None, v.astype(np.float32)
-    except Exception:
-        return "failed", None, None, None, None
-
-
-def _output_size(model) -> int:
-    """Length of the model's vectors, from embedding a blank image once."""
-    if not hasattr(model, "_vultus_dim"):
-        try:
-            model._vultus_dim = int(np.asarray(model.embed(np.zeros((16, 16), dtype=np.uint8))).size)
-        except Exception:
-            model._vultus_dim = 0
-    return model._vultus_dim
+    if not images:
+        return
+    faces, parts = [], []
+    for image, found in zip(images, model.detect(images), strict=True):
+        good = [f for f in found if f[0] >= threshold and _crop(image, f[1]).size]
+        best = max(good, key=lambda f: f[0], default=None)
+        faces.append(best)
+        parts.append(image if best is None else _crop(image, best[1]))
+    for face, vector in zip(faces, model.embed(parts), strict=True):
+        if vector is None:
+            yield {"source": "failed", "embedding": [0.0] * vector_length}
+            continue
+        vector = np.asarray(vector, dtype=np.float64).ravel()
+        out = {"source": "fallback", "embedding": (vector / (np.linalg.norm(vector) or 1.0)).astype(np.float32)}
+        if face is not None:
+            score, box, landmarks = face
+            out |= {"source": "detected", "det_score": float(score), "bbox": [float(c) for c in box], "landmarks": _points(landmarks)}
+        yield out
 
 
 def embed_files(
-    files: DataFrame, model_factory=block_model_factory, threshold: float = 0.3, keep_undecodable: bool = False
+    files: DataFrame,
+    model_factory: Callable[[], object],
+    threshold: float = 0.3,
+    keep_undecodable: bool = False,
+    vector_length: int = VECTOR_LENGTH,
 ) -> DataFrame:
     """Embed every decodable image of a file table (path, content) with the model.
 
-    Output per image: path, content_hash (MD5 of the content), source,
-    det_score, bbox, landmarks and embedding (zeros when embedding failed).
-    With ``keep_undecodable`` a file that does not decode also gets a row,
-    with source ``failed`` and a zero vector, so a store records that it was
-    tried.
+    Output per image: path, content_hash (MD5 of the content) and the columns of
+    :func:`embed_faces`.  With ``keep_undecodable`` a file that does not decode
+    also gets a row, with source ``failed`` and a zero vector, so a store
+    records that it was tried.
     """
-    src = files.select("path", "content", F.md5("content").alias("content_hash"))
-
-    def fn(row):
-        model = row["__ctx__"]
-        px, err = pgm.decode(row["content"])
-        if px is None:
-            if keep_undecodable:
-                yield {
-                    "path": row["path"],
-                    "content_hash": row["content_hash"],
-                    "source": "failed",
-                    "det_score": None,
-                    "bbox": None,
-                    "landmarks": None,
-                    "embedding": [0.0] * _output_size(model),
-                }
-            return
-        source, score, box, lms, vec = embed_face(model, px, threshold)
-        if vec is None:
-            vec = np.zeros(_output_size(model), dtype=np.float32)
-        yield {
-            "path": row["path"],
-            "content_hash": row["content_hash"],
-            "source": source,
-            "det_score": score,
-            "bbox": box,
-            "landmarks": None if lms is None else [{"x": float(x), "y": float(y)} for x, y in lms],
-            "embedding": vec.tolist(),
-        }
-
-    return flat_map_rows(src, fn, EMBED_SCHEMA, setup=model_factory)
-
-
-def detect_scenes(frames: DataFrame, model_factory=block_model_factory) -> DataFrame:
-    """Run the detector over every well-formed scene: zero or more boxes per scene.
+
+    def work(model, rows: list[dict]) -> Iterator[dict]:
+        decoded = [pgm.decode(row["content"])[0] for row in rows]
+        found = embed_faces(model, [px for px in decoded if px is not None], threshold, vector_length)
+        for row, px in zip(rows, decoded, strict=True):
+            if px is not None or keep_undecodable:
+                vector = next(found) if px is not None else {"source": "failed", "embedding": [0.0] * vector_length}
+                yield {"path": row["path"], "content_hash": row["content_hash"], **vector}
+
+    return _map_images(files.select("path", "content", F.md5("content").alias("content_hash")), model_factory, work, EMBED_SCHEMA)
+
+
+def detect_scenes(frames: DataFrame, model_factory: Callable[[], object]) -> DataFrame:
+    """Run the detector over every well-formed scene: zero or more boxes per scene, numbered from left to right.
 
     The boxes of replayed frames are dropped afterwards, so that no pixels are shuffled.
     """
-    from vultus.operators.scenes import _pixels, well_formed
 
-    scenes = frames.where(well_formed()).select("scene_id", "image")
+    def work(model, rows: list[dict]) -> Iterator[dict]:
+        for row, found in zip(rows, model.detect([pixels_of(row["image"]) for row in rows]), strict=True):
+            for i, (score, box, landmarks) in enumerate(sorted(found, key=lambda f: (f[1][0], f[1][1])), start=1):
+                corners = dict(zip(("x1", "y1", "x2", "y2"), map(float, box), strict=True))
+                yield {"scene_id": row["scene_id"], "det_no": i, **corners, "score": float(score), "landmarks": _points(landmarks)}
 
-    def fn(row):
-        model = row["__ctx__"]
-        img = _pixels(row["image"])
-        faces = sorted(model.detect(img), key=lambda f: (f[1][0], f[1][1]))
-        for i, (score, box, lms) in enumerate(faces, start=1):
-            yield {
-                "scene_id": row["scene_id"],
-                "det_no": i,
-                "x1": box[0],
-                "y1": box[1],
-                "x2": box[2],
-                "y2": box[3],
-                "score": score,
-                "landmarks": None if lms is None else [{"x": float(x), "y": float(y)} for x, y in lms],
-            }
-
-    return flat_map_rows(scenes, fn, DETECT_SCHEMA, setup=model_factory).dropDuplicates(["scene_id", "det_no"])
+    scenes = frames.where(well_formed()).select("scene_id", "image")
+    return _map_images(scenes, model_factory, work, DETECT_SCHEMA).dropDuplicates(["scene_id", "det_no"])

@@ -79,7 +79,8 @@ def well_formed(image: str = "image"):
     )
 
 
-def _pixels(row_image: dict) -> np.ndarray:
+def pixels_of(row_image: dict) -> np.ndarray:
+    """An image struct as an array: (h, w) grey or (h, w, channels)."""
     h, w, c = row_image["height"], row_image["width"], row_image["channels"]
     arr = np.frombuffer(row_image["data"], dtype=np.uint8)
     return arr.reshape(h, w, c) if c > 1 else arr.reshape(h, w)
@@ -127,7 +128,7 @@ def convert_color(frames: DataFrame) -> DataFrame:
     scenes = frames.where(well_formed()).select("scene_id", "image")
 
     def fn(row):
-        px = _pixels(row["image"])
+        px = pixels_of(row["image"])
         grey = K.bgr_to_grey(px) if px.ndim == 3 and px.shape[2] == 3 else (px if px.ndim == 2 else px[..., 0])
         s, ws = _sums(grey)
         yield {"scene_id": row["scene_id"], "height": grey.shape[0], "width": grey.shape[1], "channels": 1, "pixel_sum": s, "pixel_wsum": ws}
@@ -279,7 +280,7 @@ def crop_regions(
 
     def fn(row):
         img = row["image"]
-        px = _pixels(img)
+        px = pixels_of(img)
         for b in row["boxes"]:
             crop = _cut(px, b)
             if not crop.size:

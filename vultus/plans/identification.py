@@ -13,6 +13,7 @@ from vultus.functions import columns as C
 from vultus.operators import matching as M
 from vultus.operators import metrics as MT
 from vultus.operators import vectors as V
+from vultus.session import ensure_checkpoint_dir
 from vultus.sources.tables import Tables
 
 MODELS = ("knn_k1", "knn_k3", "knn_k5", "cosine_matcher")
@@ -33,8 +34,9 @@ def stratified_split(spark: SparkSession, folder: str, test_size: float = 0.3, s
 
 
 def held_out(spark: SparkSession, folder: str, test_size: float = 0.3, seed: int = 42):
-    """(test rows, train rows) of the enrolled vectors."""
-    rows = M.split_rows(_enrolled(spark, folder), test_size, seed)
+    """(test rows, train rows) of the enrolled vectors, split once and kept for the searches and checks that read them."""
+    ensure_checkpoint_dir(spark)
+    rows = M.split_rows(_enrolled(spark, folder), test_size, seed).checkpoint()
     return rows.where("is_test"), rows.where("not is_test")
 
 

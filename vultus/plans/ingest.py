@@ -1,8 +1,8 @@
 """Ingest jobs over the labelled image collection (``face_files``) and the roster.
 
 The file table is what a recursive ``binaryFile`` listing gives: path,
-modification time, length and content.  :func:`read_image_folder` builds it
-from a real folder; every job below works on the table.
+modification time, length and content.  :func:`vultus.sources.folders.read_face_folder`
+builds it from a real folder; every job below works on the table.
 """
 
 from __future__ import annotations
@@ -17,18 +17,12 @@ from vultus.operators.arrow_map import flat_map_rows
 from vultus.operators.ranking import global_position
 from vultus.plans.reports import write_csv
 from vultus.session import job_dir
-from vultus.sources.folders import read_face_folder
 from vultus.sources.tables import Tables
 
 # Error kinds of an undecodable image file.
 ERRORS = ("empty", "truncated", "unreadable")
 
 
-def read_image_folder(spark: SparkSession, root: str) -> DataFrame:
-    """File table of every file under ``root``, recursively (Spark's binary file source)."""
-    return read_face_folder(spark, root)
-
-
 def image_folder_scan(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Images table, one row per labelled image file, decoded and labelled.
 

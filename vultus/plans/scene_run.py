@@ -139,22 +139,24 @@ def identify_scenes(
 ) -> DataFrame:
     """Name every box of every scene; write identities by run, mappings and rosters.
 
-    Outputs (under ``out_dir``): ``identities`` partitioned by run_id,
+    Outputs (under ``out_dir``): ``table`` with all identities, which is also
+    returned, ``identities`` partitioned by run_id,
     ``mappings`` with one JSON file per scene in its run folder, and
     ``roster`` - the latest roster per camera, replacing the previous one.
     """
     t = Tables(spark, folder)
     frames = t.scene_frames
-    ident = S.identify_scene_faces(frames, t.detections, t.face_vectors)
+    found = S.identify_scene_faces(frames, t.detections, t.face_vectors)
     target = out_dir or job_dir(spark, "identify_scenes", folder)
+    found.write.mode("overwrite").parquet(f"{target}/table")
+    stored = spark.read.schema(found.schema).parquet(f"{target}/table")
     run_time = run_time or default_run_time(frames)
     ids = run_ids(frames, run_time)
-    _by_run(ident.join(ids, "scene_id"), "run_id").write.mode("overwrite").partitionBy("run_id").parquet(f"{target}/identities")
-    stored = spark.read.parquet(f"{target}/identities")
+    _by_run(stored.join(ids, "scene_id"), "run_id").write.mode("overwrite").partitionBy("run_id").parquet(f"{target}/identities")
     maps = S.scene_mappings(stored).join(ids, "scene_id")
     _by_run(maps.select("run_id", "mapping"), "run_id").write.mode("overwrite").partitionBy("run_id").text(f"{target}/mappings")
     S.latest_rosters(stored, frames).write.mode("overwrite").parquet(f"{target}/roster")
-    return stored.drop("run_id")
+    return stored
 
 
 def mapping_export(spark: SparkSession, folder: str, run_time: dt.datetime | None = None, out_dir: str | None = None) -> DataFrame:

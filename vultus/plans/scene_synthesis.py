@@ -17,7 +17,7 @@ from vultus.functions import pgm
 from vultus.operators import imaging as IM
 from vultus.operators import scenes as S
 from vultus.operators.ranking import global_position
-from vultus.session import job_dir, ship_package
+from vultus.session import ensure_checkpoint_dir, job_dir, ship_package
 from vultus.sources.tables import Tables
 
 GREEN = (0, 255, 0)
@@ -69,8 +69,10 @@ def plan(images: DataFrame, n_scenes: int = 50, canvas: int = 800, seed: int = 4
 
 
 def decodable_images(files: DataFrame) -> DataFrame:
+    """Path, label and size of every decodable image; kept, so that sorting them does not decode the images again."""
+    ensure_checkpoint_dir(files.sparkSession)
     scanned = IM.scan_images(files).where(F.col("error").isNull())
-    return scanned.select("path", "label", "width", "height")
+    return scanned.select("path", "label", "width", "height").checkpoint()
 
 
 def plan_scenes(spark: SparkSession, folder: str, n_scenes: int = 50, canvas: int = 800, seed: int = 42) -> DataFrame:
@@ -166,7 +168,7 @@ def annotate(frames: DataFrame, dets: DataFrame, identities: DataFrame) -> DataF
     from vultus.operators.arrow_map import flat_map_rows
 
     def fn(row):
-        px = S._pixels(row["image"])
+        px = S.pixels_of(row["image"])
         img = np.array(px if px.ndim == 3 else np.repeat(px[..., None], 3, axis=2), dtype=np.uint8, copy=True)
         captions = []
         for b in row["boxes"] or []:
