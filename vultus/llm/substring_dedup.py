@@ -11,6 +11,10 @@ Equal strings have equal labels, and neighbouring places mostly share one.  Only
 places whose label occurs in several documents can matter, and they meet in the
 bucket of their label.  Within a block of documents, equal stretches are sent
 once, for the smallest id, so that a passage in very many documents stays small.
+
+A frequent 16-byte string in differing surroundings gives one label to ever more
+different stretches.  So the places of each label are counted first, and those of
+a full label meet one by one, in the bucket of the hash of their 50 bytes.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ MATCH = 50
 LABEL = 16
 BLOCK_BYTES = 8 << 20
 PIECE = (2 << 20) - 4096
+FULL_LABEL = 1 << 20
 
 
 class Text:
@@ -88,6 +93,13 @@ def stretches(texts: list[bytes]) -> Iterator[tuple[Text, np.ndarray, np.ndarray
         at = stop
 
 
+def single_places(chosen: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of the run and place within it, for every place of the chosen runs and the first place of the others."""
+    times = np.where(chosen, count, 1)
+    run = np.repeat(np.arange(len(count)), times)
+    return run, np.arange(len(run)) - (np.cumsum(times) - times)[run]
+
+
 def first_of(keys: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For every element the place of the one with the same key that is least in ``order``."""
     by = np.lexsort((order, keys))
@@ -118,7 +130,13 @@ def repeated_places(data: bytes, start: np.ndarray, count: np.ndarray, ids: np.n
 
 @dataclass
 class Block:
-    """A block's texts in a fixed order, and all its stretches; ``first`` is the equal stretch with the smallest id."""
+    """A block's texts in a fixed order, and all its stretches; ``first`` is the equal stretch with the smallest id.
+
+    Labels are cut to the number of the bucket, above 32 bits that tell those of
+    a bucket apart; if two of them fall together, their places merely meet.
+    Places with a full label are stretches of their own, and have the bucket of
+    the hash of their bytes.
+    """
 
     rows: pa.Table
     texts: list[bytes]
@@ -127,19 +145,28 @@ class Block:
     place: np.ndarray
     count: np.ndarray
     label: np.ndarray
+    bucket: np.ndarray
     first: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table) -> Block:
+    def of(cls, rows: pa.Table, buckets: int, full: np.ndarray = np.zeros(0, np.uint64)) -> Block:
         rows = rows.sort_by("row").combine_chunks()
         texts = rows["text"].cast(pa.large_string()).cast(pa.large_binary()).to_pylist()
         found, content = [[np.zeros(0, np.int64)] * 4], [np.zeros(0, np.uint64)]
+        span = np.uint64(buckets << 32)
         for text, owner, start, count, label, place in stretches(texts):
+            label = label % span
+            if len(full):
+                chosen = np.isin(label, full)
+                run, within = single_places(chosen, count)
+                owner, start, label, place = owner[run], start[run] + within, label[run], place[run] + within
+                count = np.where(chosen, 1, count)[run]
             found.append([owner, place, count, label.view(np.int64)])
             content.append(text.hashes(start, start + count + MATCH - 1))
         owner, place, count, label = (np.concatenate(x) for x in zip(*found, strict=True))
-        ids = rows["id"].to_numpy()
-        return cls(rows, texts, ids, owner, place, count, label.view(np.uint64), first_of(np.concatenate(content), ids[owner]))
+        ids, label, content = rows["id"].to_numpy(), label.view(np.uint64), np.concatenate(content)
+        bucket = np.where(np.isin(label, full), content % span, label) >> np.uint64(32)
+        return cls(rows, texts, ids, owner, place, count, label, bucket, first_of(content, ids[owner]))
 
 
 def _packed(group: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str, list]:
@@ -154,57 +181,68 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _labels(table: pa.Table, name: str) -> np.ndarray:
+    """Labels whose lower halves are packed in a column, by bucket."""
+    size = [len(x) // 4 for x in table[name].to_pylist()]
+    return np.repeat(table["bucket"].to_numpy().astype(np.uint64) << np.uint64(32), size) | _joined(table[name], np.uint32)
+
+
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", full_label: int = FULL_LABEL) -> DataFrame:
     """``key, n_bytes, n_removed, n_spans, kept`` of every document; ``kept`` is the UTF-8 text without repeated bytes.
 
     A null text counts as empty.  A null id counts as larger than any other, so
     such rows lose what documents with an id hold.  Rows that share an id don't
-    affect each other.  An empty table gives no rows.
+    affect each other.  An empty table gives no rows.  A label with more than
+    ``full_label`` places is full; the result does not depend on it.
     """
     spark = docs.sparkSession
     ship_package(spark)
     size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
     blocks = max(-(-size // BLOCK_BYTES), min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // (BLOCK_BYTES // 32))), 1)
-    buckets = np.uint64(4 * blocks)
+    buckets = 4 * blocks
     last = F.lit((1 << 63) - 1)
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(key).cast("long"), last).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("row", F.xxhash64("id", "text"))
     rows = rows.withColumn("block", F.pmod("row", F.lit(blocks)))
 
     def own_labels(group: pa.Table) -> pa.Table:
-        """Different labels of a block, by bucket."""
-        block = Block.of(group)
-        found = np.unique(block.label)
-        packed = _packed(found % buckets, {"labels": found})
-        return pa.table({"bucket": packed["group"], "block": np.full(len(packed["group"]), group["block"][0].as_py()), "labels": pa.array(packed["labels"], pa.binary())})
+        """Different labels of a block, by bucket, with the number of places in their different stretches as a power of two."""
+        block = Block.of(group, buckets)
+        found, which = np.unique(block.label, return_inverse=True)
+        places = np.bincount(which, block.count * (block.first == np.arange(len(which))), len(found))
+        packed = _packed(found >> np.uint64(32), {"labels": found.astype(np.uint32), "doublings": np.rint(np.log2(np.maximum(places, 1))).astype(np.uint8)})
+        columns = {name: pa.array(packed[name], pa.binary()) for name in ("labels", "doublings")}
+        return pa.table({"bucket": packed["group"], "block": np.full(len(packed["group"]), group["block"][0].as_py()), **columns})
 
     def common_labels(group: pa.Table) -> pa.Table:
-        """Of a bucket's labels those of several blocks, for each of these blocks."""
-        lists = [np.frombuffer(x, np.uint64) for x in group["labels"].to_pylist()]
-        values, times = np.unique(np.concatenate(lists), return_counts=True)
-        common = values[times > 1]
-        return pa.table({"block": group["block"], "labels": pa.array([np.intersect1d(x, common, assume_unique=True).tobytes() for x in lists], pa.binary())})
+        """Of a bucket's labels those of several blocks, and which of them are full, for each of these blocks."""
+        lists = [np.frombuffer(x, np.uint32) for x in group["labels"].to_pylist()]
+        values, which, times = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
+        places = np.bincount(which, np.exp2(_joined(group["doublings"], np.uint8)), len(values))
+        chosen = {"labels": values[times > 1], "full": values[(times > 1) & (places > full_label)]}
+        columns = {name: pa.array([np.intersect1d(x, y, assume_unique=True).tobytes() for x in lists], pa.binary()) for name, y in chosen.items()}
+        return pa.table({"bucket": group["bucket"], "block": group["block"], **columns})
 
     def send(group: pa.Table, common: pa.Table) -> pa.Table:
-        """The block's different stretches that other documents may hold, by bucket of their label."""
-        schema = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), *[(n, pa.binary()) for n in ("number", "id", "count", "data")]])
+        """The block's different stretches that other documents may hold, by bucket; its first row names the full labels."""
+        schema = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), *[(n, pa.binary()) for n in ("number", "id", "count", "data", "full")]])
         if not len(group):
             return schema.empty_table()
-        block = Block.of(group)
+        full = _labels(common, "full")
+        block = Block.of(group, buckets, full)
         ids = block.ids[block.owner]
         label, which = np.unique(block.label, return_inverse=True)
         least, most = np.full(len(label), np.iinfo(np.int64).max), np.full(len(label), np.iinfo(np.int64).min)
         np.minimum.at(least, which, ids)
         np.maximum.at(most, which, ids)
-        shared = (least < most) | np.isin(label, _joined(common["labels"], np.uint64))
+        shared = (least < most) | np.isin(label, _labels(common, "labels"))
         number = np.flatnonzero(shared[which] & (block.first == np.arange(len(ids))))
-        bucket = block.label[number] % buckets
-        packed = _packed(bucket, {"number": number.astype(np.int32), "id": ids[number], "count": block.count[number].astype(np.int32)})
+        packed = _packed(block.bucket[number], {"number": number.astype(np.int32), "id": ids[number], "count": block.count[number].astype(np.int32)})
         data = []
         for part in packed["number"]:
             at = np.frombuffer(part, np.int32)
             data.append(b"".join(block.texts[o][p : p + n + MATCH - 1] for o, p, n in zip(block.owner[at].tolist(), block.place[at].tolist(), block.count[at].tolist(), strict=True)))
-        packed |= {"bucket": packed.pop("group"), "block": np.full(len(data), group["block"][0].as_py()), "data": data}
+        packed |= {"bucket": packed.pop("group"), "block": np.full(len(data), group["block"][0].as_py()), "data": data, "full": [full.tobytes(), *[b""] * len(data)][: len(data)]}
         return pa.table(packed, schema=schema)
 
     def judge(group: pa.Table) -> pa.Table:
@@ -215,7 +253,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         own = np.array([len(x) // 4 for x in group["number"].to_pylist()])
         ends = np.cumsum(np.append(0, count))[np.cumsum(own)]
         flags = [np.packbits(x).tobytes() for x in np.split(found, ends[:-1])]
-        return pa.table({"block": group["block"], "number": group["number"], "flags": pa.array(flags, pa.binary())})
+        return pa.table({"block": group["block"], "number": group["number"], "flags": pa.array(flags, pa.binary()), "full": group["full"]})
 
     kind = rows.schema["key"].dataType.simpleString()
 
@@ -224,7 +262,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         schema = pa.schema([(key, group.schema.field("key").type), *[(n, pa.int64()) for n in ("n_bytes", "n_removed", "n_spans")], ("kept", pa.binary())])
         if not len(group):
             return schema.empty_table()
-        block = Block.of(group)
+        block = Block.of(group, buckets, _joined(judged["full"], np.uint64))
         start = np.cumsum(block.count) - block.count
         repeated = np.zeros(int(block.count.sum()), bool)
         for number, flags in zip(judged["number"].to_pylist(), judged["flags"].to_pylist(), strict=True):
@@ -251,8 +289,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return pa.table({key: block.rows["key"], **out}, schema=schema)
 
     by_block = lambda: rows.groupBy("block")
-    labelled = by_block().applyInArrow(own_labels, "bucket long, block long, labels binary")
-    common = labelled.groupBy("bucket").applyInArrow(common_labels, "block long, labels binary")
-    sent = by_block().cogroup(common.groupBy("block")).applyInArrow(send, "bucket long, block long, number binary, id binary, count binary, data binary")
-    judged = sent.groupBy("bucket").applyInArrow(judge, "block long, number binary, flags binary")
+    labelled = by_block().applyInArrow(own_labels, "bucket long, block long, labels binary, doublings binary")
+    common = labelled.groupBy("bucket").applyInArrow(common_labels, "bucket long, block long, labels binary, full binary")
+    sent = by_block().cogroup(common.groupBy("block")).applyInArrow(send, "bucket long, block long, number binary, id binary, count binary, data binary, full binary")
+    judged = sent.groupBy("bucket").applyInArrow(judge, "block long, number binary, flags binary, full binary")
     return by_block().cogroup(judged.groupBy("block")).applyInArrow(cut, f"`{key}` {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
