@@ -2,9 +2,10 @@
 
 Assignments to password-like names, access keys and long hexadecimal runs are
 found by pattern.  Any other long run of letters and digits goes through a
-battery of tests against the hypothesis that it is random in its encoding
-(hexadecimal, base 32 or base 64): chi-squared uniformity over the alphabet, the
-number of runs above and below its middle, and the correlation of neighbours.
+battery of tests against the hypothesis that it is random in its encoding, the
+smallest alphabet that holds it (base 16, 32, 36 or 64): chi-squared uniformity
+over the alphabet, the number of runs above and below its middle, the correlation
+of neighbours and, for letters of one case, the share of those frequent in words.
 Ordinary long strings fail these tests.  How small a p-value must be to count as
 failing is set for each encoding and length band by false-discovery control over
 the whole corpus, since short strings give weak evidence.  What does not fail is
@@ -32,10 +33,13 @@ LENGTH_BANDS = (32, 48, 80)
 CHUNK = 256
 REDACTED = "[REDACTED]"
 
-BASE16 = "0123456789abcdef"
+BASE16 = "0123456789ABCDEF"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+BASE36 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
+FREQUENT = "ETAOINSR"
+
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once."""
@@ -54,12 +58,12 @@ def _total(values: Column, of: Callable[[Column], Column]) -> Column:
 
 def randomness(value: Column) -> Column:
     """``struct<size, p>``: alphabet size of the inferred encoding and the battery's p-value for "is random"."""
-    hexadecimal, base32 = value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), value.rlike("^[A-Z2-7]+$")
-    size = F.when(hexadecimal, 16).when(base32, 32).otherwise(64)
-    alphabet = F.when(hexadecimal, BASE16).when(base32, BASE32).otherwise(BASE64)
-    plain = F.when(hexadecimal, F.lower(value)).otherwise(F.translate(value, "-_", "+/"))
+    single = value.rlike("^([a-z0-9]+|[A-Z0-9]+)$")
+    plain = F.when(single, F.upper(value)).otherwise(F.translate(value, "-_", "+/"))
+    alphabet = F.when(~single, BASE64).when(plain.rlike("^[0-9A-F]+$"), BASE16).when(plain.rlike("^[A-Z2-7]+$"), BASE32).otherwise(BASE36)
 
-    def tests(codes: Column) -> Column:
+    def tests(codes: Column, letters: Column) -> Column:
+        size = F.length(letters)
         n, k = F.size(codes).cast("double"), size.cast("double")
         same = _total(F.array_distinct(codes), lambda c: F.pow(F.size(F.filter(codes, lambda x: x == c)).cast("double"), F.lit(2.0)))
         uniform = (k / n * same - n - (k - 1)) / F.sqrt(2 * (k - 1))
@@ -71,10 +75,14 @@ def randomness(value: Column) -> Column:
         mean = (k - 1) / 2
         product = _total(index, lambda i: (F.get(codes, i) - mean) * (F.get(codes, i - 1) - mean))
         serial = product / ((k * k - 1) / 12) / F.sqrt(n - 1)
-        least = F.least(_tail(uniform), 2 * _tail(F.abs((runs - expected) / spread)), 2 * _tail(F.abs(serial)))
-        return F.struct(size.alias("size"), F.least(3 * least, F.lit(1.0)).alias("p"))
-
-    return _let(F.transform(F.split(plain, ""), lambda c: F.position(c, alphabet) - 1), tests)
+        share = (size - F.length(F.translate(letters, FREQUENT, ""))) / k
+        wordlike = (n - F.length(F.translate(plain, FREQUENT, "")) - n * share) / F.sqrt(n * share * (1 - share))
+        one_case = size < len(BASE64)
+        least = F.least(_tail(uniform), F.when(one_case, _tail(wordlike)), 2 * _tail(F.abs((runs - expected) / spread)), 2 * _tail(F.abs(serial)))
+        return F.struct(size.alias("size"), F.least(F.when(one_case, 4).otherwise(3) * least, F.lit(1.0)).alias("p"))
+
+    codes = lambda letters: F.transform(F.split(plain, ""), lambda c: F.position(c, letters) - 1)
+    return _let(alphabet, lambda letters: _let(codes(letters), lambda found: tests(found, letters)))
 
 
 def _with_spans(df: DataFrame) -> DataFrame:
