@@ -213,19 +213,24 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id.
 
-    Only ids of documents that go are joined with the texts.  Of rows that share
-    an id one stays, whichever text is smallest; rows without an id all stay.
+    Groups are made of fingerprints, so different texts under one id are judged
+    apart.  Rows without an id come last; of rows with the same id, the hash of
+    the row decides, and of equal rows one stays.
     """
-    groups = Scratch(docs.sparkSession, "simhash-groups").save(near_duplicates(docs, words, max_bits).select("doc_id", "component_id"))
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    gone, repeated = (Scratch(docs.sparkSession, "simhash-ids").save(ids) for ids in (gone, repeated))
-    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    scratch = Scratch(docs.sparkSession, "simhash-rows")
+    h = F.xxhash64(*docs.columns)
+    keyed = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", h.alias("h")).alias("row"), "text")
+    marked = scratch.save(fingerprints(keyed, words, key="row"))
+    points = scratch.save(marked.groupBy("fingerprint").agg(F.min("row").alias("row")).withColumn("node", F.col("fingerprint")))
+    roots = connected_components(near_links(points, max_bits), scratch)
+    best = points.join(roots, "node", "left").groupBy(F.coalesce("root", "node")).agg(F.min("row").alias("row")).select("row.h")
+    times = marked.groupBy("row.h").count()
+    gone = scratch.save(times.join(best.withColumn("stays", F.lit(True)), "h", "left").where("stays is null or count > 1"))
+    kept = docs.withColumn("_h", h).join(gone.select(F.col("h").alias("_h")), "_h", "left_anti").select(*docs.columns)
+    repeated = gone.where("stays").select(F.col("h").alias("_h"))
     if repeated.isEmpty():
         return kept
-    others = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")]
-    one = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct("text", *others)).alias("row"))
-    once = one.select(*[F.col("doc_id") if c == "doc_id" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    once = docs.withColumn("_h", h).join(repeated, "_h", "left_semi").groupBy("_h").agg(F.first(F.struct(*docs.columns)).alias("row"))
+    return kept.unionByName(once.select("row.*"))
