@@ -1,8 +1,9 @@
 """Mixing of sources by temperature.
 
 Source shares are raised to an exponent between 0 (all sources alike) and 1 (as
-they are).  The exponent is the largest that reaches the wanted entropy of the
-mixture, unless the smallest source would then be repeated too often.  The
+they are), but no source is repeated more often than a limit.  The exponent is the
+largest that reaches the wanted entropy of the mixture so limited, or the one that
+comes closest.  The
 weights are realised without dropping anything: the largest source is passed
 once, smaller ones several times, the last pass only as far as its token budget
 goes.  Every pass is a permutation of its own, and all sources are laid evenly
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from math import log
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vultus.llm.native_text import uniform, words_of
@@ -30,37 +31,33 @@ BUCKETS = 256
 def find_exponent(shares: DataFrame, entropy: float = ENTROPY, max_repeats: float = MAX_REPEATS, steps: int = 16, passes: int = 5) -> float:
     """Exponent for the shares of ``shares.share``; each pass over them narrows it ``steps`` times.
 
+    No source is used more than ``max_repeats`` times as often as the largest.
     ``entropy`` is the wanted part of the greatest possible entropy, that of equal weights.
     """
     low, high = 0.0, 1.0
     share = F.col("share")
+    count, largest = shares.agg(F.count("*"), F.max(share)).first()
+    if not count:
+        return 1.0
     for _ in range(passes):
         tried = [low + (high - low) * i / steps for i in range(steps + 1)]
-        sums = [F.sum(x) for t in tried for x in (F.pow(share, F.lit(t)), F.pow(share, F.lit(t)) * F.log(share))]
-        found = shares.agg(F.count("*"), F.min(share), F.max(share), *sums).first()
-        if not found[0]:
-            return 1.0
-
-        def too_flat(i: int) -> bool:
-            return (found[2] / found[1]) ** (1 - tried[i]) > max_repeats
-
-        def flat_enough(i: int) -> bool:
-            total, logs = found[3 + 2 * i], found[4 + 2 * i]
-            return log(total) - tried[i] * logs / total >= entropy * log(found[0]) - 1e-12
-
-        best = max((i for i in range(steps + 1) if flat_enough(i) and not too_flat(i)), default=None)
-        if best is None:  # the limit on repeats decides
-            best = min(i for i in range(steps + 1) if not too_flat(i))
-            low, high = tried[max(best - 1, 0)], tried[best]
-            result = high
-        else:
-            low, high = tried[best], tried[min(best + 1, steps)]
-            result = low
+        weights = [share * uses_of(share, largest, t, max_repeats) for t in tried]
+        sums = shares.agg(*[F.sum(x) for w in weights for x in (w, w * F.log(w))]).first()
+        reached = [log(total) - logs / total for total, logs in zip(sums[::2], sums[1::2], strict=True)]
+        enough = [i for i in range(steps + 1) if reached[i] >= entropy * log(count) - 1e-12]
+        best = enough[-1] if enough else max(range(steps + 1), key=reached.__getitem__)
+        result = tried[best]
+        low, high = tried[best if enough else max(best - 1, 0)], tried[min(best + 1, steps)]
         if low == high:
             break
     return result
 
 
+def uses_of(amount: Column, largest: float, exponent: float, max_repeats: float) -> Column:
+    """How often a source of this size is used, if the largest is used once."""
+    return F.least(F.pow(F.lit(largest) / amount, F.lit(1 - exponent)), F.lit(float(max_repeats)))
+
+
 def mix(
     docs: DataFrame,
     columns: list[str] | None = None,
@@ -92,7 +89,7 @@ def mix(
     totals = sums.groupBy("source").agg(F.sum("tokens").alias("total"))
     largest, everything = totals.agg(F.max("total"), F.sum("total")).first()
     exponent = find_exponent(totals.select((F.col("total") / F.lit(everything or 1)).alias("share")), entropy, max_repeats)
-    uses = F.pow(F.lit(largest or 1) / F.col("total"), F.lit(1 - exponent))
+    uses = uses_of(F.col("total"), largest or 1, exponent, max_repeats)
     totals = totals.select("source", "total", uses.alias("uses"))
     drawn = (totals.agg(F.sum(F.col("uses") * F.col("total"))).first()[0]) or 1.0
     blocks = max(1, round(drawn / block_tokens))
