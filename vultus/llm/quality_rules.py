@@ -3,8 +3,8 @@
 Every document is measured and checked against simple rules.  Failures are then
 counted by host, and each host's failure rate is shrunk towards the rate of all
 hosts with a beta prior fitted to them, so that a host with few documents is not
-condemned by one or two.  On a host whose shrunk rate is high, a document that
-breaks any rule goes; elsewhere only the hard rules decide.  A document without
+condemned by one or two.  On a host whose shrunk rate is above nearly all of the
+prior, or above a half, a document that breaks any rule goes; elsewhere only the hard rules decide.  A document without
 a failure is always kept.
 
 Everything is built-in column functions; rows are shuffled only as per-host sums.
@@ -12,6 +12,7 @@ Everything is built-in column functions; rows are shuffled only as per-host sums
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from vultus.llm.scratch import Scratch
 
 WINDOW = 5
 BAD_HOST_RATE = 0.5
+USUAL_HOSTS = 0.99
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
@@ -63,12 +65,21 @@ def _rules() -> tuple[Column, Column, Column]:
     return base, hard, hard | soft
 
 
+def beta_quantile(mean: float, strength: float, part: float) -> float:
+    """Value that ``part`` of a beta distribution lies below, to four digits."""
+    x = (np.arange(10000) + 0.5) / 10000
+    density = (mean * strength - 1) * np.log(x) + ((1 - mean) * strength - 1) * np.log1p(-x)
+    below = np.cumsum(np.exp(density - density.max()))
+    return float(x[np.searchsorted(below, part * below[-1])])
+
+
 def judge(docs: DataFrame, columns: list[str] | None = None, text: str = "text", host: str = "source", bad_host_rate: float = BAD_HOST_RATE) -> DataFrame:
     """``row, host``, the measures, ``base_failed``, ``host_rate`` and ``kept`` of every document.
 
     ``row`` holds the given columns (all by default), so no name can clash.
     Null and empty texts fail for want of words; documents with a null host
-    share one; repeated rows are judged alike; an empty table gives no rows.
+    share one; repeated rows are judged alike; an empty table gives no rows.  A host is bad above
+    ``bad_host_rate`` or above what the prior expects of ``USUAL_HOSTS``.
     """
     scratch = Scratch(docs.sparkSession, "quality-rules")
     base, hard, any_rule = _rules()
@@ -82,5 +93,6 @@ def judge(docs: DataFrame, columns: list[str] | None = None, text: str = "text",
     mean, spread = min(max(found["mean"] or 0.0, 1e-3), 1 - 1e-3), found["spread"] or 0.0
     strength = min(max(mean * (1 - mean) / max(spread, 1e-6) - 1, 2.0), 1000.0)
     rates = hosts.select("host", ((F.col("k") + mean * strength) / (F.col("n") + strength)).alias("host_rate"))
-    kept = ~F.col("hard_failed") & ~(F.col("failed") & (F.col("host_rate") > bad_host_rate))
+    limit = min(bad_host_rate, beta_quantile(mean, strength, USUAL_HOSTS))
+    kept = ~F.col("hard_failed") & ~(F.col("failed") & (F.col("host_rate") > limit))
     return judged.join(rates, "host").withColumn("kept", kept).drop("hard_failed", "failed")
