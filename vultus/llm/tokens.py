@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from unicodedata import is_normalized
 
 import pyarrow as pa
@@ -21,8 +21,15 @@ from pyspark.sql import functions as F
 from vultus.llm.text_batches import cut_at_space, text_slices
 from vultus.session import ship_package
 
-KEPT_WORDS = 300_000
+KEPT_BYTES = 96 << 20
+ENTRY_BYTES = 170
 PROBE = "Don't stop, it's 42 times <b>so</b> good!"
+STOPS = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
+LATIN_END = "\u0250"
+
+# Byte-level vocabularies write a byte as the character of its number, or from 256 on if that one is not printable.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)).difference(_PRINTED)))}
 
 
 def tokenizer_file(name: str) -> str:
@@ -30,21 +37,31 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _is_normal(word: bytes) -> bool:
-    """Whether normalising leaves a word as it is: composed, lower case, and no mark of a special token."""
-    if word.isascii():
-        return b"<" not in word
-    text = word.decode()
-    return b"<" not in word and is_normalized("NFC", text) and text == text.lower()
+class Words(dict[bytes, bytes]):
+    """Packed ids of words, learnt when first asked for; words of ``older`` are taken over instead."""
+
+    def __init__(self, learn: Callable[[bytes], bytes], older: dict[bytes, bytes]):
+        super().__init__()
+        self.learn, self.older, self.size = learn, older, 0
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word)
+        self[word] = ids = self.learn(word) if ids is None else ids
+        self.size += ENTRY_BYTES + len(word) + len(ids)
+        return ids
 
 
 class Encoder:
-    """Little-endian unsigned 32-bit token ids of texts, without any added begin or end tokens."""
+    """Little-endian unsigned 32-bit token ids of texts, without any added begin or end tokens.
+
+    Words are kept in two generations of about ``kept_bytes`` each.  When the newer
+    one is full it becomes the older, and words that were not used since are forgotten.
+    """
 
-    def __init__(self, path: str, kept_words: int = KEPT_WORDS):
-        self.kept_words = kept_words
-        self.words: dict[bytes, bytes] = {}
-        self.by_word = self.folds_case = self.parts_stops = False
+    def __init__(self, path: str, kept_bytes: int = KEPT_BYTES):
+        self.kept_bytes = kept_bytes
+        self.words = Words(self._learn, {})
+        self.by_word = self.folds_case = self.parts_stops = self.by_letters = False
         if path.endswith(".model"):
             import sentencepiece
 
@@ -60,44 +77,45 @@ class Encoder:
         bare.normalizer = None
         self._encode = lambda texts: [e.ids for e in model.encode_batch_fast(texts, add_special_tokens=False)]
         self._encode_normal = lambda texts: [e.ids for e in bare.encode_batch_fast(texts, add_special_tokens=False)]
+        self._pieces = bare.model.tokenize
+        self._encode_letters = lambda word: [t.id for t in self._pieces(word.decode("latin-1").translate(BYTE_LETTERS))]
         whole, *alone = self._encode(["\n " + PROBE + " \t", *PROBE.split()])
         self.by_word = whole == sum(alone, [])
         self.folds_case = self.by_word and self._encode_normal([PROBE.lower()]) == [whole]
-        self.parts_stops = self.by_word and self._encode(["so good, 42."]) == self._encode(["so good , 42 ."])
-
-    def _learn(self, new: set[bytes]) -> None:
-        """Encode new words.  One that ends in a full stop or comma after a letter or digit takes that token from its own."""
-        ended = []
-        if self.parts_stops:
-            ended = [w for w in new if w[-1] in b".," and w[-2:-1].isalnum()]
-            new = new.difference(ended).union([w[:-1] for w in ended], [b".", b","]).difference(self.words)
-        plain = [w for w in new if _is_normal(w)] if self.folds_case else []
-        other = list(new.difference(plain))
-        for words, encode in ((plain, getattr(self, "_encode_normal", None)), (other, self._encode)):
-            if words:
-                for word, ids in zip(words, encode([w.decode() for w in words]), strict=True):
-                    self.words[word] = array("I", ids).tobytes()
-        for word in ended:
-            self.words[word] = self.words[word[:-1]] + self.words[word[-1:]]
+        self.parts_stops = self.by_word and self._encode(["so good,** 42."]) == self._encode(["so good ,** 42 ."])
+        self.by_letters = self.folds_case and self._encode(["probing gr\u00f6\u00dfe"]) == [sum(map(self._encode_letters, ("probing".encode(), "gr\u00f6\u00dfe".encode())), [])]
+
+    def _learn(self, word: bytes) -> bytes:
+        """Ids of a new word, by the shortest way that gives those of the whole tokenizer."""
+        if self.by_letters and word.isalpha() and word.islower():
+            return array("I", [t.id for t in self._pieces(word.decode())]).tobytes()
+        text = word.decode()
+        stem = text.rstrip(STOPS) if self.parts_stops else ""
+        if stem and stem != text and stem[-1] < LATIN_END and stem[-1].isalnum():  # a run of stops has tokens of its own
+            return self.words[stem.encode()] + self.words[text[len(stem) :].encode()]
+        normal = self.folds_case and text == text.lower() and "<" not in text
+        if normal and self.by_letters and text.isalpha() and max(text) < LATIN_END:
+            ids = self._encode_letters(word)
+        elif normal and is_normalized("NFC", text):
+            (ids,) = self._encode_normal([text])
+        else:
+            (ids,) = self._encode([text])
+        return array("I", ids).tobytes()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Packed ids of each text."""
         if not self.by_word:
             return [array("I", ids).tobytes() for ids in self._encode([t.decode() for t in texts])]
         if len(texts) == 1:
-            return [b"".join(self._encode_words([part])[0] for part in cut_at_space(texts[0]))]
-        return self._encode_words(texts)
+            return [b"".join(map(self._encode_words, cut_at_space(texts[0])))]
+        return list(map(self._encode_words, texts))
 
-    def _encode_words(self, texts: list[bytes]) -> list[bytes]:
+    def _encode_words(self, text: bytes) -> bytes:
+        if self.words.size > self.kept_bytes:
+            self.words = Words(self._learn, dict(self.words))
         # Special tokens are matched before case is folded, so texts that may hold one keep theirs.
-        split = [(t.lower() if self.folds_case and b"<|" not in t else t).split() for t in texts]
-        while len(self.words) > self.kept_words:
-            self.words.popitem()
-        new = set().union(*split).difference(self.words)
-        if new:
-            self._learn(new)
-        get = self.words.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        words = (text.lower() if self.folds_case and b"<|" not in text else text).split()
+        return b"".join(map(self.words.__getitem__, words))
 
 
 _ENCODERS: dict[str, Encoder] = {}
