@@ -137,6 +137,19 @@ def _failing_p(histogram: list, level: float) -> dict[str, float]:
     return limits
 
 
+def _chunk_ends(spans: str) -> Column:
+    """Where each chunk of spans that don't overlap ends; none if there are no spans."""
+    chunks = F.sequence(F.lit(1), F.ceil(F.size(spans) / CHUNK).cast("int"))
+    return F.when(F.size(spans) > 0, F.transform(chunks, lambda c: F.get(spans, F.least(c * CHUNK, F.size(spans)) - 1)["end"]))
+
+
+def _meets(s: Column, k: int) -> Column:
+    """Whether a span overlaps one of ``spans_k``; the first that ends behind its start decides, so one chunk is searched."""
+    chunk = F.size(F.filter(f"ends_{k}", lambda end: end <= s["start"]))
+    near = F.slice(f"spans_{k}", chunk * CHUNK + 1, F.lit(CHUNK))
+    return F.when(F.size(f"ends_{k}") > 0, F.exists(near, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))).otherwise(False)
+
+
 def find_secrets(docs: DataFrame, columns: list[str] | None = None, text: str = "text", level: float = FALSE_DISCOVERIES) -> DataFrame:
     """``row`` (the given columns, all by default) and ``spans`` of every document.
 
@@ -148,7 +161,8 @@ def find_secrets(docs: DataFrame, columns: list[str] | None = None, text: str =
     found = _with_spans(content).drop("t")
     bare = lambda spans: F.transform(F.coalesce(spans, F.array()), lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
     found = found.withColumn("known", F.concat(*[bare(F.col(f"spans_{k}")) for k in range(3)]))
-    mixed = lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & ~F.exists("known", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    found = found.withColumns({f"ends_{k}": _chunk_ends(f"spans_{k}") for k in range(3)})
+    mixed = lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]") & ~(_meets(s, 0) | _meets(s, 1) | _meets(s, 2))
     tested = F.transform(
         F.filter("spans_3", mixed),
         lambda s: _let(
@@ -176,16 +190,30 @@ def described(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _greatest_end(spans: Column, count: Column) -> Column:
+    return F.aggregate(F.slice(spans, F.lit(1), count), F.lit(0), lambda a, s: F.greatest(a, s["end"]))
+
+
 def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with every span, or run of overlapping spans, replaced by a mark."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(done: Column, s: Column) -> Column:
-        new = F.array(F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit(REDACTED))
-        return F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when((s["start"] >= done["at"]), F.concat(done["parts"], new)).otherwise(done["parts"]).alias("parts"),
-        )
-
-    end = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, end)).otherwise(text)
+    """``text`` with every span, or run of overlapping spans, replaced by a mark; ``spans`` are in order.
+
+    The text is cut in an encoding of fixed width and joined once, and how far the
+    spans before one reach is taken in chunks, so the time grows with the text and
+    not with the square of its secrets.
+    """
+    mark, width = F.unhex(F.lit("0000FEFF")), 4  # decoding drops one byte-order mark
+    chunks = F.sequence(F.lit(0), F.floor(F.size(spans) / CHUNK).cast("int"))
+
+    def cut(data: Column, reached: Column) -> Column:
+        piece = lambda start, end: F.decode(F.concat(mark, F.substring(data, start * width + 1, (end - start) * width)), "UTF-32")
+
+        def before(s: Column, i: Column) -> Column:
+            chunk = F.floor(i / CHUNK).cast("int")
+            near = F.aggregate(F.slice(spans, chunk * CHUNK + 1, i - chunk * CHUNK), F.lit(0), lambda a, x: F.greatest(a, x["end"]))
+            return _let(F.greatest(F.get(reached, chunk), near), lambda done: F.when(s["start"] >= done, piece(done, s["start"])))
+
+        last = piece(_greatest_end(spans, F.size(spans)), F.floor(F.octet_length(data) / width).cast("int"))
+        return F.array_join(F.concat(F.filter(F.transform(spans, before), lambda x: x.isNotNull()), F.array(last)), REDACTED)
+
+    reached = F.transform(chunks, lambda c: _greatest_end(spans, c * CHUNK))
+    return F.when(F.size(spans) > 0, _let(F.encode(text, "UTF-32"), lambda data: _let(reached, lambda ends: cut(data, ends)))).otherwise(text)
