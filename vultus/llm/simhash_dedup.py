@@ -228,9 +228,10 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     best = points.join(roots, "node", "left").groupBy(F.coalesce("root", "node")).agg(F.min("row").alias("row")).select("row.h")
     times = marked.groupBy("row.h").count()
     gone = scratch.save(times.join(best.withColumn("stays", F.lit(True)), "h", "left").where("stays is null or count > 1"))
-    kept = docs.withColumn("_h", h).join(gone.select(F.col("h").alias("_h")), "_h", "left_anti").select(*docs.columns)
-    repeated = gone.where("stays").select(F.col("h").alias("_h"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), h.alias("h"))
+    kept = rows.join(gone.select("h"), "h", "left_anti").select("row.*")
+    repeated = gone.where("stays").select("h")
     if repeated.isEmpty():
         return kept
-    once = docs.withColumn("_h", h).join(repeated, "_h", "left_semi").groupBy("_h").agg(F.first(F.struct(*docs.columns)).alias("row"))
+    once = rows.join(repeated, "h", "left_semi").groupBy("h").agg(F.first("row").alias("row"))
     return kept.unionByName(once.select("row.*"))
