@@ -166,7 +166,14 @@ class Block:
         owner, place, count, label = (np.concatenate(x) for x in zip(*found, strict=True))
         ids, label, content = rows["id"].to_numpy(), label.view(np.uint64), np.concatenate(content)
         bucket = np.where(np.isin(label, full), content % span, label) >> np.uint64(32)
-        return cls(rows, texts, ids, owner, place, count, label, bucket, first_of(content, ids[owner]))
+        first = first_of(content, ids[owner])
+        copies = np.flatnonzero(first != np.arange(len(first)))
+        ends = place + count + MATCH - 1
+        string = lambda at: zip(owner[at].tolist(), place[at].tolist(), ends[at].tolist(), strict=True)
+        same = [texts[a][b:c] == texts[x][y:z] for (a, b, c), (x, y, z) in zip(string(copies), string(first[copies]), strict=True)]
+        other = copies[~np.array(same, bool)]  # different stretches with one hash stand for themselves
+        first[other] = other
+        return cls(rows, texts, ids, owner, place, count, label, bucket, first)
 
 
 def _packed(group: np.ndarray, columns: dict[str, np.ndarray]) -> dict[str, list]:
