@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vultus.llm import mixing, packing, quality_model, simhash_dedup, substring_dedup, tokens, top_k_search, toxicity
+from vultus.llm import lexical_search, mixing, packing, quality_model, simhash_dedup, substring_dedup, tokens, top_k_search, toxicity
 from vultus.llm import quality_rules as rules
 from vultus.llm import secret_scan as secrets
 from vultus.sources.tables import read_table
@@ -95,3 +95,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses to passages of 50 bytes or more that an earlier one holds, and a digest of the rest."""
     cut = substring_dedup.remove_repeats(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that best match the words of each benchmark item."""
+    return lexical_search.ranked_search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
