@@ -27,12 +27,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts by a mark and bring the texts' lengths up to date."""
-    found = secret_scan.find_secrets(docs).select("row.*", F.col("spans").alias("_spans"))
-    clean = found.withColumn("text", secret_scan.redacted(F.col("text"), F.col("_spans")))
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        clean = clean.withColumn("n_chars", F.when(F.size("_spans") > 0, F.length("text").cast(kind)).otherwise(F.col("n_chars")))
-    return clean.select(*docs.columns)
+    found = secret_scan.find_secrets(docs)
+    clean = found.select("row", (F.size("spans") > 0).alias("changed"), secret_scan.redacted(F.col("row.text"), F.col("spans")).alias("text"))
+    columns = {c: F.col("row")[c] for c in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("changed"), length).otherwise(columns["n_chars"])
+    return clean.select(*[column.alias(name) for name, column in columns.items()])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
