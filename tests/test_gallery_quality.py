@@ -36,12 +36,12 @@ def similarities(vectors: np.ndarray) -> np.ndarray:
 def test_pairs_and_links_equal_comparing_all(rows, vectors, block_rows):
     near = np.round(1 - similarities(vectors), 9) <= 0.01
     expected = sorted((i, j) for i, j in zip(*np.nonzero(near)) if i < j)
-    assert sorted(map(tuple, M.similar_pairs(rows, 0.01, block_rows=block_rows).collect())) == expected
+    assert sorted(map(tuple, M.similar_pairs(rows, 0.01, cell_rows=block_rows).collect())) == expected
 
     group = np.arange(len(vectors))
     for _ in vectors:
         group = np.array([min(group[j] for j in [i, *np.flatnonzero(near[i])]) for i in range(len(vectors))])
-    roots = {r["node"]: r["root"] for r in component_roots(M.similar_links(rows, 0.01, block_rows=block_rows)).collect()}
+    roots = {r["node"]: r["root"] for r in component_roots(M.similar_links(rows, 0.01, cell_rows=block_rows)).collect()}
     assert [roots.get(i, i) for i in range(len(vectors))] == group.tolist()
     assert component_roots(M.similar_links(rows.where("false"), 0.01)).count() == 0
 
@@ -52,7 +52,7 @@ def test_component_of_a_long_chain(spark):
     assert len(roots) == 200 and {r["root"] for r in roots} == {0}
 
 
-@pytest.mark.parametrize("strategy", ["broadcast", "blocked"])
+@pytest.mark.parametrize("strategy", ["broadcast", "cells"])
 def test_ignored_label_leaves_other_labels(rows, vectors, strategy):
     found = M.top_k_neighbours(rows, rows, 1, "id", gallery_id="id", strategy=strategy, block_rows=9, ignored_label="label").collect()
     keys, label = np.round(similarities(vectors), 9), np.arange(len(vectors)) % 3

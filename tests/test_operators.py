@@ -48,7 +48,7 @@ def _brute_top_k(probes, pm, gallery, gm, k):
     return out
 
 
-@pytest.mark.parametrize("strategy", ["broadcast", "blocked"])
+@pytest.mark.parametrize("strategy", ["broadcast", "cells"])
 def test_top_k_matches_brute_force(spark, strategy):
     rng = np.random.default_rng(7)
     probes, pm = _vectors(spark, rng, 40, 16, 1000)
@@ -70,7 +70,7 @@ def test_strategies_agree_on_tables(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     test, train = identification.held_out(spark, folder)
     a = M.top_k_neighbours(test, train, 5, strategy="broadcast").toPandas()
-    b = M.top_k_neighbours(test, train, 5, strategy="blocked", block_rows=50).toPandas()
+    b = M.top_k_neighbours(test, train, 5, strategy="cells", block_rows=50).toPandas()
     key = ["probe_id", "rank"]
     a, b = a.sort_values(key).reset_index(drop=True), b.sort_values(key).reset_index(drop=True)
     assert a[["probe_id", "rank", "gallery_id"]].equals(b[["probe_id", "rank", "gallery_id"]])

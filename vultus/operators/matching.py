@@ -7,10 +7,10 @@ all pairs as rows.  Two physical strategies return identical rows:
   dimension checked against ``broadcast_bytes``) it is shipped once to every
   executor and each probe batch is multiplied against it inside an Arrow map.
   No shuffle of the probes.
-* **blocked** - otherwise both sides are hashed into blocks; every
-  (probe block, gallery block) pair meets in one cogroup task that keeps only
-  the best ``k`` per probe, and a final window per probe merges the
-  ``k x blocks`` candidates.  Memory per task is bounded by the block sizes.
+* **cells** - otherwise the gallery is dealt to cells around pivots.  Each probe
+  first searches the cell nearest to it, whose ``k``-th best similarity is a
+  bound, and then only the cells that could hold something better.  A window
+  per probe merges what was found.  Memory per task is bounded by the cell size.
 
 Ranking is by similarity rounded to 9 places (descending), then gallery id,
 in both strategies, so that summation-order noise never reorders results.
@@ -18,7 +18,7 @@ in both strategies, so that summation-order noise never reorders results.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator
 from decimal import Decimal
 
 import numpy as np
@@ -28,7 +28,10 @@ from pyspark.sql import functions as F
 
 from vultus.functions import columns as C
 from vultus.operators.arrow_map import spread
-from vultus.session import ship_package
+from vultus.operators.pivot_cells import CELL_ROWS, PivotCells, routed, visit_groups
+from vultus.operators.pivot_cells import unit_rows as _unit_rows
+from vultus.operators.pivot_cells import vector_matrix as _matrix
+from vultus.session import ensure_checkpoint_dir, ship_package
 
 NEIGHBOUR_SCHEMA = "probe_id bigint, rank int, gallery_id bigint, gallery_label int, similarity double, sim_key double"
 
@@ -132,20 +135,6 @@ def split_rows(enrolled: DataFrame, test_size: float = 0.3, seed: int = 42) -> D
 # --- local top-k kernel --------------------------------------------------------
 
 
-def _matrix(col: pa.ChunkedArray | pa.Array, n: int) -> np.ndarray:
-    arr = col.combine_chunks() if isinstance(col, pa.ChunkedArray) else col
-    if n == 0:
-        return np.zeros((0, 0))
-    values = arr.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return values.reshape(n, -1)
-
-
-def _unit_rows(m: np.ndarray) -> np.ndarray:
-    norms = np.sqrt(np.einsum("ij,ij->i", m, m))
-    safe = np.where(norms > 0, norms, 1.0)
-    return np.where(norms[:, None] > 0, m / safe[:, None], 0.0)
-
-
 def local_top_k(
     probe_ids: np.ndarray,
     probes: np.ndarray,
@@ -244,9 +233,9 @@ def top_k_neighbours(
     """Exact top-``k`` cosine neighbours: probe_id, rank, gallery_id, gallery_label, similarity.
 
     Probes and gallery must hold valid, equal-length vectors.  ``strategy`` is
-    ``auto`` (broadcast when the checked gallery size allows, else blocked),
-    ``broadcast`` or ``blocked``.  ``k`` larger than the gallery returns every
-    gallery row.  Blocks hold ``block_rows`` vectors, by default as many as
+    ``auto`` (broadcast when the checked gallery size allows, else cells),
+    ``broadcast`` or ``cells``.  ``k`` larger than the gallery returns every
+    gallery row.  Cells hold ``block_rows`` vectors, by default as many as
     fit ``block_bytes`` in double precision for the vectors' length.  With
     ``ignored_label``, a column of the probes, gallery rows of that label do
     not count for the probe.
@@ -258,10 +247,10 @@ def top_k_neighbours(
     g = gallery.select(
         F.col(gallery_id).alias("gid"), F.col(gallery_label).cast("int").alias("glabel"), F.col(gallery_vec).alias("gvec")
     )
-    if strategy not in ("auto", "broadcast", "blocked"):
+    if strategy not in ("auto", "broadcast", "cells"):
         raise ValueError(f"unknown strategy {strategy!r}")
     res = None
-    if strategy != "blocked":
+    if strategy != "cells":
         # the gallery's size is proven from a count before any of it is collected;
         # it stays persisted for that count and the collect, which the broadcast
         # plan no longer needs once the gallery is shipped
@@ -270,7 +259,7 @@ def top_k_neighbours(
             stats = g.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("gvec")).alias("d")).first()
             fits = int(stats["n"]) * max(int(stats["d"] or 0), 1) * 8 <= broadcast_bytes
             if strategy == "broadcast" and not fits:
-                raise ValueError(f"gallery exceeds the broadcast limit of {broadcast_bytes} bytes; use 'blocked'")
+                raise ValueError(f"gallery exceeds the broadcast limit of {broadcast_bytes} bytes; use 'cells'")
             if fits:
                 res = _broadcast_top_k(p, g, k, broadcast_bytes)
         finally:
@@ -279,7 +268,7 @@ def top_k_neighbours(
         if block_rows is None:
             dim = g.agg(F.max(F.size("gvec"))).first()[0] or 1
             block_rows = max(1_000, block_bytes // (8 * int(dim)))
-        res = _blocked_top_k(p, g, k, block_rows)
+        res = _top_k_by_cells(p, g, k, block_rows)
     return res.select("probe_id", "rank", "gallery_id", "gallery_label", "similarity")
 
 
@@ -314,101 +303,137 @@ def _broadcast_top_k(p: DataFrame, g: DataFrame, k: int, broadcast_bytes: int) -
     return spread(p).mapInArrow(run, NEIGHBOUR_SCHEMA)
 
 
-def _blocked_top_k(p: DataFrame, g: DataFrame, k: int, block_rows: int) -> DataFrame:
-    n_p = p.count()
-    n_g = g.count()
-    pb = max(1, math.ceil(n_p / block_rows))
-    gb = max(1, math.ceil(n_g / block_rows))
-    left = p.withColumn("pblock", F.pmod(F.xxhash64("pid"), F.lit(pb)).cast("int")).withColumn(
-        "gblock", F.explode(F.sequence(F.lit(0), F.lit(gb - 1)))
-    )
-    right = g.withColumn("gblock", F.pmod(F.xxhash64("gid"), F.lit(gb)).cast("int")).withColumn(
-        "pblock", F.explode(F.sequence(F.lit(0), F.lit(pb - 1)))
-    )
+def _top_k_by_cells(p: DataFrame, g: DataFrame, k: int, cell_rows: int) -> DataFrame:
+    ensure_checkpoint_dir(p.sparkSession)
+    probes = p.withColumnRenamed("pid", "id").checkpoint()
+    gallery = g.withColumnRenamed("gid", "id").checkpoint()
+    cells = PivotCells.of(gallery, "gvec", cell_rows)
+    if cells is None:
+        return p.sparkSession.createDataFrame([], NEIGHBOUR_SCHEMA)
+    every = np.arange(len(cells.pivot))
+    members = routed(gallery, lambda batch: cells.home(_units(batch, "gvec"), batch.column("id").to_numpy())[:, None] == every)
+
+    def best(visitors: DataFrame) -> DataFrame:
+        left, right = visit_groups(members, visitors, cell_rows)
+        return right.groupBy("cell", "part").cogroup(left.groupBy("cell", "part")).applyInArrow(pair, NEIGHBOUR_SCHEMA)
 
-    def pair(left_t: pa.Table, right_t: pa.Table) -> pa.Table:
-        m, n = left_t.num_rows, right_t.num_rows
-        if m == 0 or n == 0:
-            return _NEIGHBOUR_ARROW.empty_table()
+    def pair(asked: pa.Table, held: pa.Table) -> pa.Table:
+        m, n = asked.num_rows, held.num_rows
         return local_top_k(
-            left_t.column("pid").to_numpy(),
-            _matrix(left_t.column("pvec"), m),
-            right_t.column("gid").to_numpy(),
-            _labels(right_t.column("glabel")),
-            _matrix(right_t.column("gvec"), n),
+            asked.column("id").to_numpy(),
+            _matrix(asked.column("pvec"), m),
+            held.column("id").to_numpy(),
+            _labels(held.column("glabel")),
+            _matrix(held.column("gvec"), n),
             k,
-            ignored_labels=_labels(left_t.column("plabel")) if "plabel" in left_t.column_names else None,
+            ignored_labels=_labels(asked.column("plabel")) if "plabel" in asked.column_names else None,
         )
 
-    partial = (
-        left.groupBy("pblock", "gblock")
-        .cogroup(right.groupBy("pblock", "gblock"))
-        .applyInArrow(pair, NEIGHBOUR_SCHEMA)
-    )
-    if gb == 1:
-        return partial
+    first = best(routed(probes, lambda batch: cells.nearest_cell(_units(batch, "pvec"))[:, None] == every)).checkpoint()
+    bounds = first.groupBy("probe_id").agg(F.min(F.when(F.col("rank") == k, F.col("sim_key"))).alias("bound"))
+    bounded = probes.join(bounds, F.col("id") == F.col("probe_id"), "left").drop("probe_id").withColumn("bound", F.coalesce("bound", F.lit(-2.0)))
+
+    def better(batch: pa.RecordBatch) -> np.ndarray:
+        unit = _units(batch, "pvec")
+        gaps = cells.gaps(unit)
+        reached = (np.cos(np.minimum(gaps, np.pi)) >= batch.column("bound").to_numpy()[:, None] - 1e-8) & (cells.low <= cells.high)
+        return reached & (cells.nearest_cell(unit)[:, None] != every)
+
     w = Window.partitionBy("probe_id").orderBy(F.col("sim_key").desc(), F.col("gallery_id"))
-    return (
-        partial.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-    )
+    found = first.unionByName(best(routed(bounded, better)))
+    return found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 # --- links between vectors ------------------------------------------------------
 
 
-def _compared_blocks(rows: DataFrame, vec: str, block_rows: int) -> DataFrame:
-    """Rows copied to every pair of blocks they take part in: ``i, j, own, id, vec``."""
-    blocks = F.lit(max(1, math.ceil(rows.count() / block_rows)))
-    own = rows.select("id", F.col(vec).alias("vec"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"))
-    met = own.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return met.select(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "vec")
+def _units(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    return _unit_rows(_matrix(batch.column(name), batch.num_rows))
+
+
+def _near(left: np.ndarray, right: np.ndarray, max_distance: float, tile_cells: int = 2_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of all pairs of unit vectors within the distance, a tile of rows at a time."""
+    step = max(1, tile_cells // max(len(right), 1))
+    for at in range(0, len(left), step):
+        row, column = np.nonzero(np.round(1 - left[at : at + step] @ right.T, 9) <= max_distance)
+        yield row + at, column
+
 
+def _meeting(rows: DataFrame, max_distance: float, vec: str, cell_rows: int, work: Callable[..., pa.Table]) -> DataFrame:
+    """``a, b`` from ``work(member ids, member vectors, visitor ids, visitor vectors, compare members)`` in every cell."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    held = rows.select("id", F.col(vec).alias("vec")).checkpoint()
+    cells = PivotCells.of(held, "vec", cell_rows)
+    if cells is None:
+        return rows.sparkSession.createDataFrame([], "a bigint, b bigint")
+    every = np.arange(len(cells.pivot))
+    radius = float(np.arccos(np.clip(1 - max_distance - 1e-9, -1, 1)))
+    home = lambda batch: cells.home(_units(batch, "vec"), batch.column("id").to_numpy())[:, None]
+    # Of two cells, the later one's rows visit the earlier one, so that every pair meets once.
+    reached = lambda batch: (cells.gaps(_units(batch, "vec")) <= radius) & (every < home(batch))
+    members, visitors = visit_groups(routed(held, lambda batch: home(batch) == every), routed(held, reached), cell_rows)
 
-def _near(table: pa.Table, max_distance: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids in order, their blocks, and which pairs of them are within the distance."""
-    table = table.sort_by("id")
-    unit = _unit_rows(_matrix(table.column("vec"), table.num_rows))
-    return table.column("id").to_numpy(), table.column("own").to_numpy(), np.round(1 - unit @ unit.T, 9) <= max_distance
+    def meet(own: pa.Table, others: pa.Table) -> pa.Table:
+        own, others = own.sort_by("id"), others.sort_by("id")
+        sides = [x for t in (own, others) for x in (t.column("id").to_numpy(), _unit_rows(_matrix(t.column("vec"), t.num_rows)))]
+        return work(*sides, own.num_rows > 0 and own.column("part")[0].as_py() == 0)
 
+    return members.groupBy("cell", "part").cogroup(visitors.groupBy("cell", "part")).applyInArrow(meet, "a bigint, b bigint")
 
-def similar_pairs(rows: DataFrame, max_distance: float = 0.4, vec: str = "embedding", block_rows: int = 2048) -> DataFrame:
+
+def similar_pairs(rows: DataFrame, max_distance: float = 0.4, vec: str = "embedding", cell_rows: int = CELL_ROWS) -> DataFrame:
     """``a, b`` (a < b) of all rows whose vectors are within a cosine distance; ``rows`` has ``id`` and ``vec``.
 
-    Blocks of rows meet in tasks of bounded size, and only close pairs leave them.
+    Rows meet in cells around pivots, each only where its angle to the pivot
+    allows a close vector, and only close pairs leave the tasks.
     """
-    ship_package(rows.sparkSession)
 
-    def pairs(table: pa.Table) -> pa.Table:
-        ids, own, near = _near(table, max_distance)
-        if own.min() != own.max():  # pairs within one block are found where it meets itself
-            near &= own[:, None] != own
-        a, b = np.nonzero(np.triu(near, 1))
-        return pa.table({"a": ids[a], "b": ids[b]})
+    def pairs(ids: np.ndarray, unit: np.ndarray, other_ids: np.ndarray, others: np.ndarray, own: bool) -> pa.Table:
+        found = [np.zeros((2, 0), np.int64)]
+        for row, column in _near(unit, unit, max_distance) if own else ():
+            found.append(np.stack([ids[row], ids[column]])[:, row < column])
+        for row, column in _near(others, unit, max_distance) if len(unit) and len(others) else ():
+            found.append(np.sort(np.stack([other_ids[row], ids[column]]), axis=0))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": a, "b": b})
+
+    return _meeting(rows, max_distance, vec, cell_rows, pairs)
 
-    return _compared_blocks(rows, vec, block_rows).groupBy("i", "j").applyInArrow(pairs, "a bigint, b bigint")
 
+def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give all pairs ``a, b`` common roots, the smallest places of their groups."""
+    while True:
+        left, right = root[a], root[b]
+        apart = left != right
+        if not apart.any():
+            return
+        a, b, left, right = a[apart], b[apart], left[apart], right[apart]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root[:] = root[root]
 
-def similar_links(rows: DataFrame, max_distance: float = 0.4, vec: str = "embedding", block_rows: int = 2048) -> DataFrame:
+
+def similar_links(rows: DataFrame, max_distance: float = 0.4, vec: str = "embedding", cell_rows: int = CELL_ROWS) -> DataFrame:
     """Like :func:`similar_pairs`, but only as many links as connect the same rows.
 
     Each task ties every row to the smallest id it reaches there, so a person
     with very many vectors gives one link a row, not all pairs.
     """
-    ship_package(rows.sparkSession)
-
-    def links(table: pa.Table) -> pa.Table:
-        ids, _, near = _near(table, max_distance)
-        root = np.full(len(ids), -1)
-        for i in range(len(ids)):
-            reached = np.array([i] if root[i] < 0 else [], dtype=np.int64)
-            while len(reached):
-                root[reached] = i
-                reached = np.flatnonzero(near[reached].any(axis=0) & (root < 0))
-        tied = np.flatnonzero(root != np.arange(len(ids)))
-        return pa.table({"a": ids[tied], "b": ids[root[tied]]})
-
-    return _compared_blocks(rows, vec, block_rows).groupBy("i", "j").applyInArrow(links, "a bigint, b bigint")
+
+    def links(ids: np.ndarray, unit: np.ndarray, other_ids: np.ndarray, others: np.ndarray, own: bool) -> pa.Table:
+        everyone = np.concatenate([ids, other_ids])
+        order = np.argsort(everyone, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        root = np.arange(len(order))
+        for row, column in _near(unit, unit, max_distance) if own else ():
+            _merge(root, place[row], place[column])
+        for row, column in _near(others, unit, max_distance) if len(unit) and len(others) else ():
+            _merge(root, place[len(ids) + row], place[column])
+        tied = np.flatnonzero(root != np.arange(len(root)))
+        return pa.table({"a": everyone[order[tied]], "b": everyone[order[root[tied]]]})
+
+    return _meeting(rows, max_distance, vec, cell_rows, links)
 
 
 # --- decisions on top of the neighbours ---------------------------------------
