@@ -366,7 +366,9 @@ def identify_scene_faces(
     )
 
 
-def match_scene_faces(frames: DataFrame, dets: DataFrame, face_vectors: DataFrame, detector: str = DEFAULT_DETECTOR) -> DataFrame:
+def match_scene_faces(
+    frames: DataFrame, dets: DataFrame, face_vectors: DataFrame, detector: str = DEFAULT_DETECTOR, gallery: DataFrame | None = None
+) -> DataFrame:
     """Every box of every scene with an image and its nearest gallery row, without numbering the faces.
 
     Returns ``scene_id, det_id, cropped`` (the clamped box is not empty),
@@ -377,7 +379,7 @@ def match_scene_faces(frames: DataFrame, dets: DataFrame, face_vectors: DataFram
     boxes = boxes.select("scene_id", "det_id", (F.col("box_status") == "ok").alias("cropped"))
     wanted = boxes.where("cropped").select("det_id")
     crops = crop_vector_per_detection(face_vectors.join(wanted, "det_id", "left_semi")).where("valid")
-    best = M.nearest(crops, M.enrolled_vectors(face_vectors), probe_id="det_id")
+    best = M.nearest(crops, M.enrolled_vectors(face_vectors) if gallery is None else gallery, probe_id="det_id")
     best = best.select(F.col("probe_id").alias("det_id"), F.col("pred_label").alias("label"), "confidence")
     found = boxes.join(crops.select("det_id", F.lit(True).alias("has_vector")), "det_id", "left").join(best, "det_id", "left")
     return found.select("scene_id", "det_id", "cropped", F.coalesce("has_vector", F.lit(False)).alias("has_vector"), "label", "confidence")
