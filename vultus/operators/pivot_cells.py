@@ -148,6 +148,11 @@ def routed(rows: DataFrame, cells: Callable[[pa.RecordBatch], np.ndarray]) -> Da
     return rows.mapInArrow(run, f"cell int, {kinds}")
 
 
+def own_columns(df: DataFrame) -> DataFrame:
+    """``df`` with columns that Spark can tell from those of other tables made from the same one, as a cogroup needs."""
+    return df.select(*[F.col(c).alias(c) for c in df.columns])
+
+
 def visit_groups(members: DataFrame, visitors: DataFrame, group_rows: int = CELL_ROWS) -> tuple[DataFrame, DataFrame]:
     """Both sides with column ``part``: a cell's visitors in groups of bounded size, and its members copied to each group.
 
@@ -156,4 +161,4 @@ def visit_groups(members: DataFrame, visitors: DataFrame, group_rows: int = CELL
     groups = visitors.groupBy("cell").agg(F.ceil(F.count("*") / group_rows).cast("int").alias("parts"))  # one row a cell
     dealt = visitors.join(F.broadcast(groups), "cell").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).drop("parts")
     copied = members.join(F.broadcast(groups), "cell", "left").withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
-    return copied.drop("parts"), dealt
+    return own_columns(copied.drop("parts")), own_columns(dealt)
