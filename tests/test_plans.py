@@ -86,3 +86,17 @@ def test_scans_prune_columns_and_push_filters(spark, folder):
     scan = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "landmarks" not in scan and "detected_at" not in scan
     assert "PushedFilters" in plan and "score" in plan.split("PushedFilters", 1)[1].split("\n", 1)[0]
+
+
+def test_streams_cache_no_pixels(spark, data_root):
+    plan = _plan(S.without_pixels(Tables(spark, os.path.join(data_root, "sf0.001")).scene_frames))
+    assert "height" in plan and "data:binary" not in plan
+
+
+def test_a_shipped_gallery_gives_the_same_neighbours(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    gallery = M.enrolled_vectors(t.face_vectors)
+    probes = M.crop_vectors(t.face_vectors).where("valid")
+    shipped = M.ship_gallery(gallery)
+    assert isinstance(shipped, M.ShippedGallery) and M.ship_gallery(gallery, 10) is gallery
+    assert set(M.top_k_neighbours(probes, shipped, 3).collect()) == set(M.top_k_neighbours(probes, gallery, 3).collect())

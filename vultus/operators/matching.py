@@ -19,10 +19,12 @@ in both strategies, so that summation-order noise never reorders results.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -217,7 +219,7 @@ def _labels(col) -> pa.Array:
 
 def top_k_neighbours(
     probes: DataFrame,
-    gallery: DataFrame,
+    gallery: DataFrame | ShippedGallery,
     k: int,
     probe_id: str = "vec_id",
     probe_vec: str = "embedding",
@@ -244,6 +246,8 @@ def top_k_neighbours(
     ship_package(spark)
     ignored = [] if ignored_label is None else [F.col(ignored_label).cast("int").alias("plabel")]
     p = probes.select(F.col(probe_id).alias("pid"), F.col(probe_vec).alias("pvec"), *ignored)
+    if isinstance(gallery, ShippedGallery):
+        return _search_shipped(p, gallery, k).select("probe_id", "rank", "gallery_id", "gallery_label", "similarity")
     g = gallery.select(
         F.col(gallery_id).alias("gid"), F.col(gallery_label).cast("int").alias("glabel"), F.col(gallery_vec).alias("gvec")
     )
@@ -261,7 +265,7 @@ def top_k_neighbours(
             if strategy == "broadcast" and not fits:
                 raise ValueError(f"gallery exceeds the broadcast limit of {broadcast_bytes} bytes; use 'cells'")
             if fits:
-                res = _broadcast_top_k(p, g, k, broadcast_bytes)
+                res = _search_shipped(p, _shipped(g, broadcast_bytes), k)
         finally:
             g.unpersist()
     if res is None:
@@ -272,8 +276,23 @@ def top_k_neighbours(
     return res.select("probe_id", "rank", "gallery_id", "gallery_label", "similarity")
 
 
-def _broadcast_top_k(p: DataFrame, g: DataFrame, k: int, broadcast_bytes: int) -> DataFrame:
-    spark = p.sparkSession
+@dataclass
+class ShippedGallery:
+    """A gallery that every executor holds, for many searches; takes a gallery's place in them."""
+
+    rows: Broadcast
+
+
+def ship_gallery(gallery: DataFrame, broadcast_bytes: int = 128 << 20) -> ShippedGallery | DataFrame:
+    """Send ``gallery(vec_id, label, embedding)``, a stored table, to the executors once; one above the limit is returned as it is."""
+    size = gallery.agg(F.sum(F.size("embedding").cast("bigint"))).first()[0] or 0
+    if size * 8 > broadcast_bytes:
+        return gallery
+    named = gallery.select(F.col("vec_id").alias("gid"), F.col("label").cast("int").alias("glabel"), F.col("embedding").alias("gvec"))
+    return _shipped(named, broadcast_bytes)
+
+
+def _shipped(g: DataFrame, broadcast_bytes: int) -> ShippedGallery:
     table = g.toArrow()
     n = table.num_rows
     gal = _matrix(table.column("gvec"), n)
@@ -284,10 +303,14 @@ def _broadcast_top_k(p: DataFrame, g: DataFrame, k: int, broadcast_bytes: int) -
         table.column("glabel").to_pylist(),
         gal,
     )
-    bc = spark.sparkContext.broadcast(payload)
+    return ShippedGallery(g.sparkSession.sparkContext.broadcast(payload))
+
+
+def _search_shipped(p: DataFrame, gallery: ShippedGallery, k: int) -> DataFrame:
+    rows = gallery.rows
 
     def run(batches):
-        gids, glabels, gmat = bc.value
+        gids, glabels, gmat = rows.value
         labels = pa.array(glabels, type=pa.int32())
         unit = _unit_rows(gmat)
         for batch in batches:
@@ -439,7 +462,7 @@ def similar_links(rows: DataFrame, max_distance: float = 0.4, vec: str = "embedd
 # --- decisions on top of the neighbours ---------------------------------------
 
 
-def nearest(probes: DataFrame, gallery: DataFrame, probe_id: str = "vec_id", **kw) -> DataFrame:
+def nearest(probes: DataFrame, gallery: DataFrame | ShippedGallery, probe_id: str = "vec_id", **kw) -> DataFrame:
     """Best gallery row per probe: probe_id, pred_label, gallery_id, confidence."""
     return top_k_neighbours(probes, gallery, 1, probe_id=probe_id, **kw).select(
         "probe_id", F.col("gallery_label").alias("pred_label"), "gallery_id", F.col("similarity").alias("confidence")

@@ -60,6 +60,12 @@ def has_image(image: str = "image"):
     return F.col(f"{image}.height").isNotNull()
 
 
+def without_pixels(frames: DataFrame) -> DataFrame:
+    """What naming faces needs of frames: ids, times and image sizes, but no pixels."""
+    size = F.struct("image.height", "image.width").alias("image")
+    return frames.select("scene_id", "camera_id", "captured_at", size)
+
+
 def scene_sizes(frames: DataFrame) -> DataFrame:
     """scene_id, height, width of every distinct scene with a non-null image (no pixels read)."""
     return distinct_scenes(
@@ -313,7 +319,7 @@ def crop_vector_per_detection(face_vectors: DataFrame, model_id: str = M.CURRENT
     return first.select("det_id", "v.vec_id", "v.embedding", C.valid_vector("v.embedding", M.DIM).alias("valid"))
 
 
-def name_faces(crops: DataFrame, gallery: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def name_faces(crops: DataFrame, gallery: DataFrame | M.ShippedGallery, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """det_id, confidence and identity of valid crop vectors against the gallery."""
     best = M.nearest(crops.where("valid"), gallery, probe_id="det_id")
     known = F.col("confidence") >= F.lit(min_similarity)
@@ -328,7 +334,7 @@ def identify_scene_faces(
     frames: DataFrame,
     dets: DataFrame,
     face_vectors: DataFrame,
-    gallery: DataFrame | None = None,
+    gallery: DataFrame | M.ShippedGallery | None = None,
     detector: str = DEFAULT_DETECTOR,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
@@ -367,7 +373,7 @@ def identify_scene_faces(
 
 
 def match_scene_faces(
-    frames: DataFrame, dets: DataFrame, face_vectors: DataFrame, detector: str = DEFAULT_DETECTOR, gallery: DataFrame | None = None
+    frames: DataFrame, dets: DataFrame, face_vectors: DataFrame, detector: str = DEFAULT_DETECTOR, gallery: DataFrame | M.ShippedGallery | None = None
 ) -> DataFrame:
     """Every box of every scene with an image and its nearest gallery row, without numbering the faces.
 

@@ -23,7 +23,7 @@ from vultus.streaming.scene_stream import _run, _source_state, frames_stream
 SIGHTING_SCHEMA = "scene_id bigint, camera_id string, captured_at timestamp, subjects array<bigint>"
 
 
-def sightings(frames: DataFrame, dets: DataFrame, face_vectors: DataFrame, gallery: DataFrame, min_similarity: float = S.MIN_SIMILARITY) -> DataFrame:
+def sightings(frames: DataFrame, dets: DataFrame, face_vectors: DataFrame, gallery: DataFrame | M.ShippedGallery, min_similarity: float = S.MIN_SIMILARITY) -> DataFrame:
     """One row per scene with faces: its camera, its time and the subjects it shows, none if all are strangers."""
     scenes = S.distinct_scenes(frames.where(F.col("captured_at").isNotNull() & S.has_image()), "camera_id", "captured_at")
     faces = S.match_scene_faces(frames, dets, face_vectors, gallery=gallery).where("cropped and has_vector")
@@ -67,11 +67,11 @@ def presence_sessions(spark: SparkSession, folder: str, source: str | None = Non
     target = out_dir or job_dir(spark, "presence_sessions", source, folder, _source_state(spark, source))
     detections, face_vectors = t.detections, t.face_vectors
     M.enrolled_vectors(face_vectors).write.mode("overwrite").parquet(f"{target}/gallery")
-    gallery = spark.read.parquet(f"{target}/gallery")
+    gallery = M.ship_gallery(spark.read.parquet(f"{target}/gallery"))
     seen = stored_sightings(spark, target)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        frames = batch.select("scene_id", "camera_id", "captured_at", F.struct("image.height", "image.width").alias("image"))
+        frames = S.without_pixels(batch)
         boxes = detections.join(frames.select("scene_id"), "scene_id", "left_semi")
         seen.add(sightings(frames, boxes, face_vectors, gallery), batch_id)
 

@@ -128,7 +128,7 @@ def identify_batch(
     batch_id: int,
     detections: DataFrame,
     face_vectors: DataFrame,
-    gallery: DataFrame,
+    gallery: DataFrame | M.ShippedGallery,
     target: str,
 ) -> None:
     """Identify one batch's scenes, replace the batch's output, then store its latest rosters.
@@ -136,7 +136,7 @@ def identify_batch(
     Only the boxes of the batch's scenes are numbered and matched.
     """
     spark = batch.sparkSession
-    frames = batch.select("scene_id", "camera_id", "captured_at", "image").persist()
+    frames = S.without_pixels(batch).persist()
     try:
         boxes = detections.join(frames.select("scene_id"), "scene_id", "left_semi")
         stored = f"{target}/identities/batch_id={batch_id}"
@@ -189,10 +189,10 @@ def stream_identify(
     target = out_dir or job_dir(spark, "stream_identify", source, folder, _source_state(spark, source))
     detections = t.detections
     face_vectors = t.face_vectors
-    # the gallery is fixed when the stream starts: written once, so that no
-    # micro-batch re-reads and de-duplicates the whole embedding store
+    # the gallery is fixed when the stream starts: written and sent to the
+    # executors once, so that no micro-batch reads the embedding store again
     M.enrolled_vectors(face_vectors).write.mode("overwrite").parquet(f"{target}/gallery")
-    gallery = spark.read.parquet(f"{target}/gallery")
+    gallery = M.ship_gallery(spark.read.parquet(f"{target}/gallery"))
     frames = frames_stream(spark, source, max_files_per_trigger)
     _run(
         frames.writeStream.foreachBatch(
