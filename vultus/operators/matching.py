@@ -386,21 +386,21 @@ def _meeting(rows: DataFrame, max_distance: float, vec: str, cell_rows: int, wor
     """``a, b`` from ``work(member ids, member vectors, visitor ids, visitor vectors, compare members)`` in every cell."""
     ensure_checkpoint_dir(rows.sparkSession)
     held = rows.select("id", F.col(vec).alias("vec")).checkpoint()
+
+    def meet(own: pa.Table, others: pa.Table) -> pa.Table:
+        own, others = own.sort_by("id"), others.sort_by("id")
+        sides = [x for t in (own, others) for x in (t.column("id").to_numpy(), _unit_rows(_matrix(t.column("vec"), t.num_rows)))]
+        return work(*sides, own.num_rows > 0 and own.column("part")[0].as_py() == 0)
+
+    if held.limit(cell_rows + 1).count() <= cell_rows:  # all fit one cell
+        return held.withColumn("part", F.lit(0)).groupBy("part").applyInArrow(lambda own: meet(own, own.slice(0, 0)), "a bigint, b bigint")
     cells = PivotCells.of(held, "vec", cell_rows)
-    if cells is None:
-        return rows.sparkSession.createDataFrame([], "a bigint, b bigint")
     every = np.arange(len(cells.pivot))
     radius = float(np.arccos(np.clip(1 - max_distance - 1e-9, -1, 1)))
     home = lambda batch: cells.home(_units(batch, "vec"), batch.column("id").to_numpy())[:, None]
     # Of two cells, the later one's rows visit the earlier one, so that every pair meets once.
     reached = lambda batch: (cells.gaps(_units(batch, "vec")) <= radius) & (every < home(batch))
     members, visitors = visit_groups(routed(held, lambda batch: home(batch) == every), routed(held, reached), cell_rows)
-
-    def meet(own: pa.Table, others: pa.Table) -> pa.Table:
-        own, others = own.sort_by("id"), others.sort_by("id")
-        sides = [x for t in (own, others) for x in (t.column("id").to_numpy(), _unit_rows(_matrix(t.column("vec"), t.num_rows)))]
-        return work(*sides, own.num_rows > 0 and own.column("part")[0].as_py() == 0)
-
     return members.groupBy("cell", "part").cogroup(visitors.groupBy("cell", "part")).applyInArrow(meet, "a bigint, b bigint")
 
 
