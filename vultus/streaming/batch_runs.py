@@ -31,6 +31,10 @@ class BatchRuns:
             self._write(self._rows([(at, part) for at in range(first, first + length, part)]), first, length)
             length *= self.fold
 
+    def batch(self, batch_id: int) -> DataFrame:
+        """The merged rows of one batch, read back from its files."""
+        return self._rows([(batch_id, 1)])
+
     def read(self) -> DataFrame:
         """The merged rows of all complete batches."""
         runs = self.runs()

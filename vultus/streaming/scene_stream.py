@@ -139,10 +139,10 @@ def identify_batch(
     frames = S.without_pixels(batch).persist()
     try:
         boxes = detections.join(frames.select("scene_id"), "scene_id", "left_semi")
-        stored = f"{target}/identities/batch_id={batch_id}"
-        S.identify_scene_faces(frames, boxes, face_vectors, gallery).write.mode("overwrite").parquet(stored)
+        identities = stored_identities(spark, target)
+        identities.add(S.identify_scene_faces(frames, boxes, face_vectors, gallery), batch_id)
         rosters = (
-            S.latest_rosters(spark.read.schema(IDENTITY_SCHEMA).parquet(stored), frames)
+            S.latest_rosters(identities.batch(batch_id), frames)
             .join(S.distinct_scenes(frames, "captured_at"), "scene_id")
             .groupBy("camera_id", "scene_id", "captured_at")
             .agg(F.array_sort(F.collect_list(F.struct("position", "name"))).alias("names"))
@@ -152,6 +152,11 @@ def identify_batch(
         frames.unpersist()
 
 
+def stored_identities(spark: SparkSession, target: str) -> BatchRuns:
+    """The identified faces of a stream that writes to ``target``."""
+    return BatchRuns(spark, f"{target}/identities", IDENTITY_SCHEMA, lambda rows: rows.dropDuplicates(["scene_id", "face_no"]))
+
+
 def latest_per_camera(rosters: DataFrame) -> DataFrame:
     """Each camera's roster of the scene captured last."""
     latest = F.max_by(F.struct("scene_id", "captured_at", "names"), F.struct("captured_at", "scene_id"))
@@ -165,7 +170,7 @@ def stored_rosters(spark: SparkSession, target: str) -> BatchRuns:
 
 def read_identities(spark: SparkSession, target: str) -> DataFrame:
     """All identified faces; a scene processed in several batches appears once."""
-    return spark.read.schema(IDENTITY_SCHEMA).parquet(f"{target}/identities").drop("batch_id").dropDuplicates(["scene_id", "face_no"])
+    return stored_identities(spark, target).read()
 
 
 def read_rosters(spark: SparkSession, target: str) -> DataFrame:
