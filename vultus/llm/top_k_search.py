@@ -1,11 +1,12 @@
 """Exact top-k search by inner product, without random access.
 
 For every query each component is a list of all candidates, sorted by what they
-would add to the score.  The lists are read from the top, all to the same depth.
-A candidate's score then has a lower bound (what was read, plus the least the
-unread lists can add) and an upper bound (what was read, plus what stands at the
-depth reached).  Candidates whose upper bound is below the k-th best lower bound
-are dropped, and reading stops when the scores of the rest are settled.
+would add to the score.  The lists are read from the top, in steps, and what was
+read is added up.  A candidate's score then has a lower bound (the sum, plus the
+least its unread lists can add) and an upper bound (the sum, plus what stands at
+the depth reached).  Candidates whose upper bound is below the k-th best lower
+bound are out.  A query stops when the bounds of all others meet; their sums are
+the scores, and no vector is looked up by its id.
 
 Queries and candidates are cut in blocks; every pair of blocks is one small task
 that works on all its queries at once, where bounds are matrix products.  The
@@ -27,22 +28,8 @@ from vultus.session import ship_package
 
 QUERY_BLOCK = 2048
 CANDIDATE_BLOCK = 8192
-DEPTHS = (0.25, 0.6)
-
-
-def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``a @ b.T`` of whole numbers, in the shortest floating-point type that holds every sum exactly."""
-    bound = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * max(a.shape[1], 1)
-    kind = np.float32 if bound < 2**24 else np.float64 if bound < 2**53 else np.longdouble
-    return a.astype(kind) @ b.T.astype(kind)
-
-
-def _without_own(scores: np.ndarray, columns: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Scores by (query, column) with each query's own vector set to minus infinity."""
-    place = np.minimum(np.searchsorted(columns, own), len(columns) - 1)
-    row = np.flatnonzero(columns[place] == own)
-    scores[row, place[row]] = -np.inf
-    return scores
+FIRST_DEPTH = 1 / 16
+DEEPER = 4
 
 
 def _kth(scores: np.ndarray, k: int) -> np.ndarray:
@@ -52,32 +39,44 @@ def _kth(scores: np.ndarray, k: int) -> np.ndarray:
     return np.partition(scores, -k, axis=1)[:, -k, None]
 
 
-def search_block(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query, candidate and score of each query's best ``k``, in order; ties go to the earlier candidate.
+def search_block(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Query, candidate and score of each query's best ``k``, in order, and how many places of its lists each query read.
 
-    ``own`` holds the place of the query's own vector among the candidates, or -1.
+    Ties go to the earlier candidate.  ``own`` holds the place of the query's own
+    vector among the candidates, or -1.
     """
-    # A positive component reads its list from the greatest value down, a negative one from the least up.
-    down, up = np.maximum(queries, 0), np.minimum(queries, 0)
-    lists, columns = np.sort(vectors, axis=0), np.arange(len(vectors))
-    for depth in DEPTHS:
-        if len(columns) <= k:
-            break
-        read = max(1, int(depth * len(vectors)))
-        high, low, rest = lists[-read], lists[read - 1], vectors[columns]
-        lower = _product(down, np.where(rest >= high, rest, lists[0])) + _product(up, np.where(rest <= low, rest, lists[-1]))
-        upper = _product(down, np.maximum(rest, high)) + _product(up, np.minimum(rest, low))
-        least = _kth(_without_own(lower, columns, own), k)
-        columns = columns[(upper >= least).any(axis=0)]
-    if not len(columns):
-        return columns, columns, columns
-    scores = _without_own(_product(queries, vectors[columns]), columns, own)
-    row, column = np.nonzero((scores >= _kth(scores, k)) & (scores > -np.inf))
-    score = scores[row, column]
+    # Whole numbers are summed in the shortest floating-point type that holds every sum exactly.
+    bound = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * max(vectors.shape[1], 1)
+    kind = np.float32 if bound < 2**24 else np.float64 if bound < 2**53 else np.longdouble
+    # A negative component reads the list of negated values, so that all lists are read from the greatest value down.
+    weights = np.hstack([np.maximum(queries, 0), np.maximum(-queries, 0)]).astype(kind)
+    values = np.hstack([vectors, -vectors]).astype(kind)
+    lists = np.sort(values, axis=0)[::-1]
+    asking, columns = np.arange(len(queries)), np.arange(len(vectors))
+    total = np.zeros((len(queries), len(vectors)), kind)
+    depth, reached = 0, np.full(values.shape[1], np.inf, kind)
+    read = np.zeros(len(queries), np.int64)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, kind))]
+    while len(asking) and depth < len(vectors):
+        depth = min(max(DEEPER * depth, ceil(FIRST_DEPTH * len(vectors))), len(vectors))
+        before, reached = reached, lists[depth - 1]
+        total += weights @ np.where((values >= reached) & (values < before), values, 0).T
+        unread = (values < reached).astype(kind).T
+        lower, upper = total + (weights * lists[-1]) @ unread, total + (weights * reached) @ unread
+        row, column = np.nonzero(columns == own[asking, None])
+        lower[row, column] = upper[row, column] = -np.inf
+        open_to = (upper >= _kth(lower, k)) & (upper > -np.inf)
+        settled = ~(open_to & (lower < upper)).any(axis=1)
+        row, column = np.nonzero(open_to & settled[:, None])
+        found.append((asking[row], columns[column], lower[row, column]))
+        read[asking] = depth
+        needed = open_to[~settled].any(axis=0)
+        asking, columns, weights, values, total = asking[~settled], columns[needed], weights[~settled], values[needed], total[~settled][:, needed]
+    row, column, score = (np.concatenate(x) for x in zip(*found, strict=True))
     order = np.lexsort((column, -score, row))
     row, column, score = row[order], column[order], score[order]
     kept = np.arange(len(row)) - np.searchsorted(row, row) < k
-    return row[kept], columns[column[kept]], score[kept].astype(np.int64)
+    return row[kept], column[kept], score[kept].astype(np.int64), read
 
 
 def _matrix(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,8 +115,8 @@ def top_k_search(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
             (query_ids, q), (ids, v) = _matrix(asked, length), _matrix(held, length)
             if len(ids):
                 place = np.minimum(np.searchsorted(ids, query_ids), len(ids) - 1)
-                row, column, score = search_block(q, v, np.where(ids[place] == query_ids, place, -1), k)
-                parts.append(pa.table({"query_id": query_ids[row], "vec_id": ids[column], "score": score.astype(np.int64)}))
+                row, column, score, _ = search_block(q, v, np.where(ids[place] == query_ids, place, -1), k)
+                parts.append(pa.table({"query_id": query_ids[row], "vec_id": ids[column], "score": score}))
         return pa.concat_tables(parts) if parts else pa.table({n: pa.array([], pa.int64()) for n in ("query_id", "vec_id", "score")})
 
     found = queries.groupBy("q", "c").cogroup(candidates.groupBy("q", "c")).applyInArrow(search, "query_id long, vec_id long, score long")
