@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vultus.llm import corpus_overlap as overlap
 from vultus.llm import lexical_search, mixing, packing, quality_model, simhash_dedup, substring_dedup, tokens, top_k_search, toxicity
 from vultus.llm import quality_rules as rules
 from vultus.llm import secret_scan as secrets
@@ -97,6 +98,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def corpus_overlap(spark: SparkSession, folder: str, min_bytes: int = 50) -> DataFrame:
+    """Share of each source's text that an earlier document of another source holds, in passages of ``min_bytes`` or more."""
+    return overlap.held_elsewhere(read_table(spark, folder, "documents"), min_bytes)
+
+
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that best match the words of each benchmark item."""
     return lexical_search.ranked_search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

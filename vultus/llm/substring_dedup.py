@@ -53,21 +53,22 @@ class Text:
         return mixed((self.sums[size:] - self.sums[:-size]) * _powers(INVERSE, len(self.sums))[: len(self.sums) - size])
 
 
-def labels(text: Text) -> np.ndarray:
-    """Label of every place with ``MATCH`` bytes after it: the least hash of the ``LABEL``-byte strings within."""
-    least, width, wanted = text.rolling(LABEL), 1, MATCH - LABEL + 1
+def labels(text: Text, match: int = MATCH) -> np.ndarray:
+    """Label of every place with ``match`` bytes after it: the least hash of the ``LABEL``-byte strings within."""
+    size = min(LABEL, match)
+    least, width, wanted = text.rolling(size), 1, match - size + 1
     while 2 * width <= wanted:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     return np.minimum(least[: len(least) - (wanted - width)], least[wanted - width :])
 
 
-def stretches(texts: list[bytes]) -> Iterator[tuple[Text, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def stretches(texts: list[bytes], match: int = MATCH) -> Iterator[tuple[Text, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Runs of places with one label, in pieces of bounded size.
 
     Yields the piece's bytes and, for each run: number of the text, first place
     in the piece, number of places, label, and first place in the text.
     """
-    parts = [(i, at, t[at : at + PIECE + MATCH - 1]) for i, t in enumerate(texts) for at in range(0, max(len(t) - MATCH + 1, 0), PIECE)]
+    parts = [(i, at, t[at : at + PIECE + match - 1]) for i, t in enumerate(texts) for at in range(0, max(len(t) - match + 1, 0), PIECE)]
     at = 0
     while at < len(parts):
         stop, size = at, 0
@@ -77,10 +78,10 @@ def stretches(texts: list[bytes]) -> Iterator[tuple[Text, np.ndarray, np.ndarray
         text = Text(b"".join(p for _, _, p in parts[at:stop]))
         lengths = np.array([len(p) for _, _, p in parts[at:stop]])
         first = np.cumsum(lengths) - lengths
-        label = labels(text)
+        label = labels(text, match)
         new = np.append(True, label[1:] != label[:-1])
         new[first] = True
-        ends = first + lengths - MATCH + 1  # no place later in a part has enough bytes after it
+        ends = first + lengths - match + 1  # no place later in a part has enough bytes after it
         new[ends[ends < len(new)]] = True
         start = np.flatnonzero(new)
         count = np.diff(np.append(start, len(label)))
@@ -109,6 +110,26 @@ def first_of(keys: np.ndarray, order: np.ndarray) -> np.ndarray:
     return out
 
 
+def same_bytes(text: Text, a: np.ndarray, b: np.ndarray, match: int = MATCH) -> np.ndarray:
+    """Whether the ``match`` bytes from each place of ``a`` equal those from the place of ``b``."""
+    width = min(8, match)
+    words = np.lib.stride_tricks.sliding_window_view(text.codes, width) if len(a) else None
+    same = np.ones(len(a), bool)
+    for at in (*range(0, match - width, width), match - width) if len(a) else ():
+        same &= (words[a + at] == words[b + at]).all(axis=1)
+    return same
+
+
+def covered(repeated: np.ndarray, match: int = MATCH) -> tuple[np.ndarray, np.ndarray]:
+    """First and last bounds of the runs of bytes that lie in a string of ``match`` bytes from a repeated place of a text."""
+    edges = np.diff(np.concatenate(([0], repeated.view(np.int8), [0])))
+    begin, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) + match - 1
+    if not len(begin):
+        return begin, end
+    apart = np.flatnonzero(begin[1:] > end[:-1])
+    return begin[np.append(0, apart + 1)], end[np.append(apart, len(end) - 1)]
+
+
 def repeated_places(data: bytes, start: np.ndarray, count: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Of ``count`` places from each ``start``, in order, whether their ``MATCH`` bytes also start at one with a smaller id."""
     text = Text(data)
@@ -116,10 +137,7 @@ def repeated_places(data: bytes, start: np.ndarray, count: np.ndarray, ids: np.n
     owner = np.repeat(ids, count)
     first = first_of(text.hashes(place, place + MATCH), owner)
     checked = np.flatnonzero(owner > owner[first])
-    words = np.lib.stride_tricks.sliding_window_view(text.codes, 8)
-    same = np.ones(len(checked), bool)
-    for at in (*range(0, MATCH - 8, 8), MATCH - 8):
-        same &= (words[place[checked] + at] == words[place[first[checked]] + at]).all(axis=1)
+    same = same_bytes(text, place[checked], place[first[checked]])
     out = np.zeros(len(place), bool)
     out[checked[same]] = True
     for i in checked[~same]:  # different strings with one hash: compare with each that shares it
@@ -132,6 +150,8 @@ def repeated_places(data: bytes, start: np.ndarray, count: np.ndarray, ids: np.n
 class Block:
     """A block's texts in a fixed order, and all its stretches; ``first`` is the equal stretch with the smallest id.
 
+    If the rows have a ``source``, only stretches of one source count as equal.
+
     Labels are cut to the number of the bucket, above 32 bits that tell those of
     a bucket apart; if two of them fall together, their places merely meet.
     Places with a full label are stretches of their own, and have the bucket of
@@ -149,12 +169,12 @@ class Block:
     first: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table, buckets: int, full: np.ndarray = np.zeros(0, np.uint64)) -> Block:
+    def of(cls, rows: pa.Table, buckets: int, full: np.ndarray = np.zeros(0, np.uint64), match: int = MATCH) -> Block:
         rows = rows.sort_by("row").combine_chunks()
         texts = rows["text"].cast(pa.large_string()).cast(pa.large_binary()).to_pylist()
         found, content = [[np.zeros(0, np.int64)] * 4], [np.zeros(0, np.uint64)]
         span = np.uint64(buckets << 32)
-        for text, owner, start, count, label, place in stretches(texts):
+        for text, owner, start, count, label, place in stretches(texts, match):
             label = label % span
             if len(full):
                 chosen = np.isin(label, full)
@@ -162,16 +182,22 @@ class Block:
                 owner, start, label, place = owner[run], start[run] + within, label[run], place[run] + within
                 count = np.where(chosen, 1, count)[run]
             found.append([owner, place, count, label.view(np.int64)])
-            content.append(text.hashes(start, start + count + MATCH - 1))
+            content.append(text.hashes(start, start + count + match - 1))
         owner, place, count, label = (np.concatenate(x) for x in zip(*found, strict=True))
         ids, label, content = rows["id"].to_numpy(), label.view(np.uint64), np.concatenate(content)
         bucket = np.where(np.isin(label, full), content % span, label) >> np.uint64(32)
+        if "source" in rows.column_names:
+            source = rows["source"].to_numpy()
+            content = mixed(content ^ mixed(source.astype(np.uint64))[owner])
+        else:
+            source = np.zeros(len(ids), np.int64)
         first = first_of(content, ids[owner])
         copies = np.flatnonzero(first != np.arange(len(first)))
-        ends = place + count + MATCH - 1
+        ends = place + count + match - 1
         string = lambda at: zip(owner[at].tolist(), place[at].tolist(), ends[at].tolist(), strict=True)
         same = [texts[a][b:c] == texts[x][y:z] for (a, b, c), (x, y, z) in zip(string(copies), string(first[copies]), strict=True)]
-        other = copies[~np.array(same, bool)]  # different stretches with one hash stand for themselves
+        same = np.array(same, bool) & (source[owner[copies]] == source[owner[first[copies]]])
+        other = copies[~same]  # different stretches with one hash stand for themselves
         first[other] = other
         return cls(rows, texts, ids, owner, place, count, label, bucket, first)
 
@@ -194,27 +220,28 @@ def _labels(table: pa.Table, name: str) -> np.ndarray:
     return np.repeat(table["bucket"].to_numpy().astype(np.uint64) << np.uint64(32), size) | _joined(table[name], np.uint32)
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", full_label: int = FULL_LABEL) -> DataFrame:
-    """``key, n_bytes, n_removed, n_spans, kept`` of every document; ``kept`` is the UTF-8 text without repeated bytes.
-
-    A null text counts as empty.  A null id counts as larger than any other, so
-    such rows lose what documents with an id hold.  Rows that share an id don't
-    affect each other.  An empty table gives no rows.  A label with more than
-    ``full_label`` places is full; the result does not depend on it.
-    """
+def text_blocks(docs: DataFrame, key: str, text: str, *more: str) -> tuple[DataFrame, int]:
+    """``key, id, text, row, block`` and ``more`` columns of every document, and the number of buckets for its blocks."""
     spark = docs.sparkSession
     ship_package(spark)
     size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
     blocks = max(-(-size // BLOCK_BYTES), min(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // (BLOCK_BYTES // 32))), 1)
-    buckets = 4 * blocks
     last = F.lit((1 << 63) - 1)
-    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(key).cast("long"), last).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = rows.withColumn("row", F.xxhash64("id", "text"))
-    rows = rows.withColumn("block", F.pmod("row", F.lit(blocks)))
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(key).cast("long"), last).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), *more)
+    rows = rows.withColumn("row", F.xxhash64("id", "text", *more))
+    return rows.withColumn("block", F.pmod("row", F.lit(blocks))), 4 * blocks
+
+
+def shared_stretches(rows: DataFrame, buckets: int, match: int = MATCH, full_label: int = FULL_LABEL) -> DataFrame:
+    """Different stretches of every block that other documents may hold, packed by bucket.
+
+    ``number`` tells a stretch within its block.  Rows with a ``source`` get it back.
+    """
+    names = ["number", "id", "count", "data", "full", *(["source"] if "source" in rows.columns else [])]
 
     def own_labels(group: pa.Table) -> pa.Table:
         """Different labels of a block, by bucket, with the number of places in their different stretches as a power of two."""
-        block = Block.of(group, buckets)
+        block = Block.of(group, buckets, match=match)
         found, which = np.unique(block.label, return_inverse=True)
         places = np.bincount(which, block.count * (block.first == np.arange(len(which))), len(found))
         packed = _packed(found >> np.uint64(32), {"labels": found.astype(np.uint32), "doublings": np.rint(np.log2(np.maximum(places, 1))).astype(np.uint8)})
@@ -232,11 +259,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ful
 
     def send(group: pa.Table, common: pa.Table) -> pa.Table:
         """The block's different stretches that other documents may hold, by bucket; its first row names the full labels."""
-        schema = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), *[(n, pa.binary()) for n in ("number", "id", "count", "data", "full")]])
+        schema = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), *[(n, pa.binary()) for n in names]])
         if not len(group):
             return schema.empty_table()
         full = _labels(common, "full")
-        block = Block.of(group, buckets, full)
+        block = Block.of(group, buckets, full, match)
         ids = block.ids[block.owner]
         label, which = np.unique(block.label, return_inverse=True)
         least, most = np.full(len(label), np.iinfo(np.int64).max), np.full(len(label), np.iinfo(np.int64).min)
@@ -244,14 +271,32 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ful
         np.maximum.at(most, which, ids)
         shared = (least < most) | np.isin(label, _labels(common, "labels"))
         number = np.flatnonzero(shared[which] & (block.first == np.arange(len(ids))))
-        packed = _packed(block.bucket[number], {"number": number.astype(np.int32), "id": ids[number], "count": block.count[number].astype(np.int32)})
+        columns = {"number": number.astype(np.int32), "id": ids[number], "count": block.count[number].astype(np.int32)}
+        if "source" in names:
+            columns["source"] = block.rows["source"].to_numpy()[block.owner[number]]
+        packed = _packed(block.bucket[number], columns)
         data = []
         for part in packed["number"]:
             at = np.frombuffer(part, np.int32)
-            data.append(b"".join(block.texts[o][p : p + n + MATCH - 1] for o, p, n in zip(block.owner[at].tolist(), block.place[at].tolist(), block.count[at].tolist(), strict=True)))
+            data.append(b"".join(block.texts[o][p : p + n + match - 1] for o, p, n in zip(block.owner[at].tolist(), block.place[at].tolist(), block.count[at].tolist(), strict=True)))
         packed |= {"bucket": packed.pop("group"), "block": np.full(len(data), group["block"][0].as_py()), "data": data, "full": [full.tobytes(), *[b""] * len(data)][: len(data)]}
         return pa.table(packed, schema=schema)
 
+    labelled = rows.groupBy("block").applyInArrow(own_labels, "bucket long, block long, labels binary, doublings binary")
+    common = labelled.groupBy("bucket").applyInArrow(common_labels, "bucket long, block long, labels binary, full binary")
+    return rows.groupBy("block").cogroup(common.groupBy("block")).applyInArrow(send, ", ".join(["bucket long, block long", *[f"{n} binary" for n in names]]))
+
+
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", full_label: int = FULL_LABEL) -> DataFrame:
+    """``key, n_bytes, n_removed, n_spans, kept`` of every document; ``kept`` is the UTF-8 text without repeated bytes.
+
+    A null text counts as empty.  A null id counts as larger than any other, so
+    such rows lose what documents with an id hold.  Rows that share an id don't
+    affect each other.  An empty table gives no rows.  A label with more than
+    ``full_label`` places is full; the result does not depend on it.
+    """
+    rows, buckets = text_blocks(docs, key, text)
+
     def judge(group: pa.Table) -> pa.Table:
         """For every stretch, which of its places start a string that a smaller id holds."""
         count = _joined(group["count"], np.int32).astype(np.int64)
@@ -285,19 +330,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", ful
         bounds = np.append(start, len(repeated))[offsets].tolist()
         out: dict[str, list] = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
         for text, a, b in zip(block.texts, bounds, bounds[1:], strict=False):
-            # A byte goes if one of the MATCH places up to it is repeated.
-            edges = np.diff(np.concatenate(([0], repeated[a:b].view(np.int8), [0])))
-            begin, end = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) + MATCH - 1
-            apart = np.flatnonzero(begin[1:] > end[:-1])
-            begin, end = (begin[np.append(0, apart + 1)], end[np.append(apart, len(end) - 1)]) if len(begin) else (begin, end)
+            begin, end = covered(repeated[a:b])
             kept = b"".join(text[x:y] for x, y in zip([0, *end.tolist()], [*begin.tolist(), len(text)], strict=True))
             for name, value in (("n_bytes", len(text)), ("n_removed", len(text) - len(kept)), ("n_spans", len(begin)), ("kept", kept)):
                 out[name].append(value)
         return pa.table({key: block.rows["key"], **out}, schema=schema)
 
-    by_block = lambda: rows.groupBy("block")
-    labelled = by_block().applyInArrow(own_labels, "bucket long, block long, labels binary, doublings binary")
-    common = labelled.groupBy("bucket").applyInArrow(common_labels, "bucket long, block long, labels binary, full binary")
-    sent = by_block().cogroup(common.groupBy("block")).applyInArrow(send, "bucket long, block long, number binary, id binary, count binary, data binary, full binary")
-    judged = sent.groupBy("bucket").applyInArrow(judge, "block long, number binary, flags binary, full binary")
-    return by_block().cogroup(judged.groupBy("block")).applyInArrow(cut, f"`{key}` {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    judged = shared_stretches(rows, buckets, full_label=full_label).groupBy("bucket").applyInArrow(judge, "block long, number binary, flags binary, full binary")
+    return rows.groupBy("block").cogroup(judged.groupBy("block")).applyInArrow(cut, f"`{key}` {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
