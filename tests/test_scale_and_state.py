@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vultus.operators import scenes, vectors
 from vultus.operators.arrow_map import flat_map_rows
+from vultus.plans import scene_synthesis
 from vultus.streaming import scene_stream
 from vultus.streaming.batch_runs import BatchRuns
 
@@ -84,3 +85,21 @@ def test_scenes_lose_replayed_copies_without_a_shuffle_of_pixels(spark, data_roo
     once = scenes.first_copies(frames, str(tmp_path / "replays"))
     assert "Exchange hashpartitioning" not in once._jdf.queryExecution().executedPlan().toString()
     assert once.count() == frames.select("scene_id").distinct().count() < frames.count()
+
+
+def test_crops_are_cut_where_the_frames_are(spark, data_root, tmp_path):
+    frames, dets = (spark.read.parquet(f"{data_root}/odd/{t}.parquet") for t in ("scene_frames", "detections"))
+    once = scenes.first_copies(frames, str(tmp_path / "replays"))
+    crops = scenes.crop_regions(once, dets, store=str(tmp_path / "boxes"))
+    assert "Exchange hashpartitioning" not in crops._jdf.queryExecution().executedPlan().toString()
+    shuffled = scenes.crop_regions(scenes.distinct_scenes(frames, "image"), dets)
+    assert sorted(crops.collect()) == sorted(shuffled.collect()) != []
+
+
+def test_only_different_dots_that_touch_the_frame_are_drawn(spark):
+    """A made-up blank frame of 20 by 10 with repeated, outer and far landmarks."""
+    frames = spark.createDataFrame([(1, (10, 20))], "scene_id long, image struct<height int, width int>")
+    points = [(3.7, 4.0), (3.2, 4.9), (-4.0, 0.0), (-5.0, 0.0), (23.0, 13.0), (24.0, 5.0), (5.0, 900.0)]
+    dets = spark.createDataFrame([(1, points), (1, points), (1, None), (2, points)], "scene_id long, landmarks array<struct<x double, y double>>")
+    (row,) = scene_synthesis.visible_dots(frames, dets).collect()
+    assert sorted(map(tuple, row.dots)) == [(-4, 0), (3, 4), (23, 13)]

@@ -49,6 +49,18 @@ def first_copies(frames: DataFrame, store: str) -> DataFrame:
     return found.where("_first is null or _place = _first").select(*frames.columns)
 
 
+def with_marks(frames: DataFrame, marks: DataFrame, store: str | None, how: str = "inner") -> DataFrame:
+    """``frames`` joined with ``marks``, the small rows that say what to cut out of a scene or draw on it.
+
+    With a ``store`` the marks are written there first.  Spark then knows their
+    size and, if they are small, sends them to the frames and shuffles no pixels.
+    """
+    if store is not None:
+        marks.write.mode("overwrite").parquet(store)
+        marks = frames.sparkSession.read.schema(marks.schema).parquet(store)
+    return frames.join(marks, "scene_id", how)
+
+
 def has_image(image: str = "image"):
     """The frame has an image (an unreadable frame has a null one).
 
@@ -263,9 +275,13 @@ def crop_regions(
     detector: str = DEFAULT_DETECTOR,
     keep_pixels: bool = False,
     boxes_per_task: int = 1024,
+    store: str | None = None,
 ) -> DataFrame:
     """Cut every non-empty clamped box of ``detector`` out of its well-formed frame.
 
+    ``frames`` holds each scene once (see :func:`first_copies`); boxes are kept
+    in ``store``, if given (see :func:`with_marks`).
+
     Boxes are gathered per scene in chunks of ``boxes_per_task`` face numbers
     (a handful of small structs each) and each chunk is joined to its frame;
     one Arrow map then clamps the boxes and emits the chunk's crops.  An
@@ -277,7 +293,7 @@ def crop_regions(
     per_chunk = boxes.groupBy(
         "scene_id", F.floor((F.col("face_no") - 1) / F.lit(boxes_per_task)).alias("chunk")
     ).agg(F.collect_list(F.struct("det_id", "face_no", "x1", "y1", "x2", "y2")).alias("boxes"))
-    joined = distinct_scenes(frames.where(well_formed()), "image").join(per_chunk, "scene_id")
+    joined = with_marks(frames.where(well_formed()).select("scene_id", "image"), per_chunk, store)
     pix = ", pixels binary" if keep_pixels else ""
     schema = (
         "det_id bigint, scene_id bigint, face_no int, height int, width int, channels int, "

@@ -80,8 +80,9 @@ def landmark_table(spark: SparkSession, folder: str) -> DataFrame:
 def crop_regions(spark: SparkSession, folder: str, detector: str = S.DEFAULT_DETECTOR, out_dir: str | None = None) -> DataFrame:
     """Crop statistics of every non-empty box; writes the crops table with pixels."""
     t = Tables(spark, folder)
-    crops = S.crop_regions(t.scene_frames, t.detections, detector, keep_pixels=True)
     target = out_dir or job_dir(spark, "crop_regions", folder)
+    frames = S.first_copies(t.scene_frames, f"{target}/replays")
+    crops = S.crop_regions(frames, t.detections, detector, keep_pixels=True, store=f"{target}/boxes")
     crops.write.mode("overwrite").parquet(f"{target}/crops")
     return spark.read.parquet(f"{target}/crops").drop("pixels")
 

@@ -22,6 +22,7 @@ from vultus.sources.tables import Tables
 
 GREEN = (0, 255, 0)
 RED = (0, 0, 255)
+DOT_RADIUS = 4
 
 
 def _hash_int(*cols) -> F.Column:
@@ -136,19 +137,28 @@ def _draw_box(img: np.ndarray, x1: int, y1: int, x2: int, y2: int, colour, thick
     img[y1:y2, max(x1, x2 - t) : x2] = colour
 
 
-def _draw_dot(img: np.ndarray, cx: int, cy: int, colour, radius: int = 4) -> None:
+def _draw_dot(img: np.ndarray, cx: int, cy: int, colour, radius: int = DOT_RADIUS) -> None:
     h, w = img.shape[:2]
     yy, xx = np.ogrid[:h, :w]
     img[(yy - cy) ** 2 + (xx - cx) ** 2 <= radius * radius] = colour
 
 
-def annotate(frames: DataFrame, dets: DataFrame, identities: DataFrame) -> DataFrame:
+def visible_dots(frames: DataFrame, dets: DataFrame) -> DataFrame:
+    """``scene_id, dots``: the different landmark dots that touch each frame, so never more than it has room for."""
+    points = dets.where(F.col("landmarks").isNotNull()).select("scene_id", F.explode("landmarks").alias("p"))
+    points = points.select("scene_id", F.col("p.x").cast("int").alias("x"), F.col("p.y").cast("int").alias("y"))
+    near = lambda at, size: F.col(at).between(-DOT_RADIUS, F.col(size) + DOT_RADIUS - 1)
+    seen = points.join(S.scene_sizes(frames), "scene_id").where(near("x", "width") & near("y", "height"))
+    return seen.groupBy("scene_id").agg(F.collect_set(F.struct("x", "y")).alias("dots"))
+
+
+def annotate(frames: DataFrame, dets: DataFrame, identities: DataFrame, store: str | None = None) -> DataFrame:
     """Annotated copy of every well-formed scene with its boxes, dots and captions.
 
     Captions are the identity of ok boxes, else ``Face_i``; landmark dots come
-    from every detection of the scene that has landmarks.
+    from every detection of the scene that has landmarks.  ``frames`` holds each
+    scene once; what to draw is kept in ``store``, if given.
     """
-    scenes = S.distinct_scenes(frames.where(S.well_formed()), "image")
     boxes = identities.groupBy("scene_id").agg(
         F.array_sort(
             F.collect_list(
@@ -156,13 +166,8 @@ def annotate(frames: DataFrame, dets: DataFrame, identities: DataFrame) -> DataF
             )
         ).alias("boxes")
     )
-    dots = (
-        dets.where(F.col("landmarks").isNotNull())
-        .select("scene_id", F.explode("landmarks").alias("p"))
-        .groupBy("scene_id")
-        .agg(F.collect_list(F.struct(F.col("p.x").cast("int").alias("x"), F.col("p.y").cast("int").alias("y"))).alias("dots"))
-    )
-    joined = scenes.join(boxes, "scene_id", "left").join(dots, "scene_id", "left")
+    marks = boxes.join(visible_dots(frames, dets), "scene_id", "full")
+    joined = S.with_marks(frames.where(S.well_formed()).select("scene_id", "image"), marks, store, "left")
     schema = "scene_id bigint, n_boxes int, captions array<string>, pixel_sum bigint, image struct<height:int,width:int,channels:int,data:binary>"
 
     from vultus.operators.arrow_map import flat_map_rows
@@ -176,8 +181,7 @@ def annotate(frames: DataFrame, dets: DataFrame, identities: DataFrame) -> DataF
                 _draw_box(img, b["x1"], b["y1"], b["x2"], b["y2"], GREEN)
             captions.append(b["caption"])
         for d in row["dots"] or []:
-            if d["x"] is not None:
-                _draw_dot(img, d["x"], d["y"], RED)
+            _draw_dot(img, d["x"], d["y"], RED)
         yield {
             "scene_id": row["scene_id"],
             "n_boxes": len(captions),
@@ -194,5 +198,6 @@ def annotate_images(spark: SparkSession, folder: str, out_dir: str | None = None
     t = Tables(spark, folder)
     ident = S.identify_scene_faces(t.scene_frames, t.detections, t.face_vectors)
     target = out_dir or job_dir(spark, "annotate_images", folder)
-    annotate(t.scene_frames, t.detections, ident).write.mode("overwrite").parquet(f"{target}/annotated")
+    frames = S.first_copies(t.scene_frames, f"{target}/replays")
+    annotate(frames, t.detections, ident, f"{target}/marks").write.mode("overwrite").parquet(f"{target}/annotated")
     return spark.read.parquet(f"{target}/annotated").drop("image")
