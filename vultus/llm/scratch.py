@@ -3,7 +3,7 @@
 A step that is read more than once, or that ends a long lineage, is written as
 Parquet and read back: the work runs once, survives lost executors, and later
 plans see its true size (so Spark itself decides what is small enough to
-broadcast).
+broadcast).  The tables are deleted when the application ends.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ class Scratch:
         path = f"{self.root}/{self._count}"
         self._count += 1
         df.write.parquet(path)
+        if not self._paths:
+            files, root = self._files(self.root)
+            files.deleteOnExit(root)
         out = self.spark.read.schema(df.schema).parquet(path)
         self._paths[id(out)] = path
         return out
@@ -38,6 +41,11 @@ class Scratch:
         """Delete a table that :meth:`save` returned and nothing reads any more."""
         path = self._paths.pop(id(df), None)
         if path is not None:
-            jvm = self.spark.sparkContext._jvm
-            target = jvm.org.apache.hadoop.fs.Path(path)
-            target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+            files, target = self._files(path)
+            files.delete(target, True)
+
+    def _files(self, path: str) -> tuple:
+        """The file system of a path, and the path as it takes it."""
+        context = self.spark.sparkContext
+        target = context._jvm.org.apache.hadoop.fs.Path(path)
+        return target.getFileSystem(context._jsc.hadoopConfiguration()), target
