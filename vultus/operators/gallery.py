@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from math import ceil
 
 import numpy as np
@@ -9,14 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vultus.operators.pivot_cells import own_columns, unit_rows, vector_matrix, visit_groups
+from vultus.operators.pivot_cells import unit_rows, vector_matrix, visit_groups
+from vultus.operators.vector_blocks import blocks_by, in_blocks, meet
 from vultus.session import ensure_checkpoint_dir, ship_package
 
 GROUP_ROWS = 4096
 LEVELS = np.arange(101) / 100
 
 
-def _units(table: pa.Table) -> np.ndarray:
+def _units(table: pa.Table | pa.RecordBatch) -> np.ndarray:
     return unit_rows(vector_matrix(table.column("embedding"), table.num_rows))
 
 
@@ -74,12 +76,12 @@ def likeness_levels(rows: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     """``label, own, level, n``: how many rows reach which similarity, in hundredths, to a label's rows other than themselves.
 
     ``own`` tells the label's own rows from strangers.  ``rows`` has ``vec_id, label,
-    embedding``.  Everyone must be compared, so rows and gallery meet in blocks.  A
-    label's rows lie in one block, where only counts leave the task; a label too
-    large for that is spread, and its rows' best similarities are merged afterwards.
+    embedding``.  Everyone must be compared, so each stored block of the gallery reads
+    all rows, block by block.  A label's rows lie in one block, where only counts
+    leave the task; a label too large for that is spread, and its rows' best
+    similarities are merged afterwards.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    ship_package(rows.sparkSession)
     every = rows.select("vec_id", "label", "embedding").checkpoint()
     blocks = max(1, ceil(every.count() / group_rows))
     wide = every.groupBy("label").count().where(F.col("count") > group_rows // 2).select("label", F.ceil(F.col("count") / group_rows).cast("int").alias("parts"))
@@ -87,30 +89,32 @@ def likeness_levels(rows: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     wide = wide.withColumn("first", F.lit(blocks) + F.coalesce(F.sum("parts").over(before), F.lit(0)).cast("int")).checkpoint()
     total = blocks + (wide.agg(F.sum("parts")).first()[0] or 0)
     own_block = F.coalesce(F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"), F.pmod(F.xxhash64("label"), F.lit(blocks)).cast("int"))
-    gallery = every.join(F.broadcast(wide), "label", "left").withColumn("gallery", own_block).withColumn("wide", F.col("parts").isNotNull())
-    gallery = gallery.select("vec_id", "label", "embedding", "wide", "gallery", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    asked = every.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).withColumn("gallery", F.explode(F.sequence(F.lit(0), F.lit(total - 1))))
+    gallery = every.join(F.broadcast(wide), "label", "left").select("vec_id", "label", "embedding", F.col("parts").isNotNull().alias("wide"), own_block.alias("gallery"))
     schema = pa.schema([("label", pa.int32()), ("own", pa.bool_()), ("level", pa.int32()), ("vec_id", pa.int64()), ("n", pa.int64())])
 
-    def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
-        if not asked.num_rows or not held.num_rows:
-            return schema.empty_table()
+    def compare(held: pa.Table, asking: Iterable[pa.Table]) -> pa.Table:
         held = held.sort_by("label")
-        ids, labels, own_labels = asked.column("vec_id").to_numpy(), held.column("label").to_numpy(), asked.column("label").to_numpy()
-        likeness = np.round(_units(asked) @ _units(held).T, 9)
-        likeness[ids[:, None] == held.column("vec_id").to_numpy()] = -np.inf
+        unit, held_ids, labels, spread = _units(held), held.column("vec_id").to_numpy(), held.column("label").to_numpy(), held.column("wide")[0].as_py()
         first = np.flatnonzero(np.append(True, labels[1:] != labels[:-1]))
-        best = np.maximum.reduceat(likeness, first, axis=1)
-        level = np.where(best > -np.inf, np.searchsorted(LEVELS, best, side="right") - 1, -2)
-        own = own_labels[:, None] == labels[first]
-        if held.column("wide")[0].as_py():
-            return pa.table([np.full(len(ids), labels[0]), own[:, 0], level[:, 0], ids, np.ones(len(ids), np.int64)], names=schema.names).cast(schema)
-        code, n = np.unique((np.arange(len(first)) * 2 + own) * 128 + level + 2, return_counts=True)
-        columns = [labels[first][code // 256], code // 128 % 2 == 1, code % 128 - 2, pa.nulls(len(code), pa.int64()), n]
-        return pa.table(columns, names=schema.names).cast(schema)
-
-    met = own_columns(asked).groupBy("block", "gallery").cogroup(own_columns(gallery).groupBy("block", "gallery"))
-    found = met.applyInArrow(compare, "label int, own boolean, level int, vec_id bigint, n bigint").checkpoint()
+        counts, found = np.zeros(len(first) * 256, np.int64), [schema.empty_table()]
+        for asked in (part for table in asking for part in table.to_batches(max_chunksize=512)):
+            ids, own_labels = asked.column("vec_id").to_numpy(), asked.column("label").to_numpy()
+            likeness = _units(asked) @ unit.T
+            themselves = np.flatnonzero(np.isin(ids, held_ids))
+            likeness[themselves] = np.where(ids[themselves, None] == held_ids, -np.inf, likeness[themselves])
+            best = np.round(np.maximum.reduceat(likeness, first, axis=1), 9)
+            level = np.where(best > -np.inf, np.searchsorted(LEVELS, best, side="right") - 1, -2)
+            own = own_labels[:, None] == labels[first]
+            if spread:
+                columns = [np.full(len(ids), labels[0]), own[:, 0], level[:, 0], ids, np.ones(len(ids), np.int64)]
+                found.append(pa.table(columns, names=schema.names).cast(schema))
+            else:
+                counts += np.bincount(((np.arange(len(first)) * 2 + own) * 128 + level + 2).ravel(), minlength=len(counts))
+        code = np.flatnonzero(counts)
+        columns = [labels[first][code // 256], code // 128 % 2 == 1, code % 128 - 2, pa.nulls(len(code), pa.int64()), counts[code]]
+        return pa.concat_tables([*found, pa.table(columns, names=schema.names).cast(schema)])
+
+    found = meet(blocks_by(gallery, "gallery", total), in_blocks(every, "embedding", group_rows), compare, "label int, own boolean, level int, vec_id bigint, n bigint")
     merged = found.where("vec_id is not null").groupBy("label", "own", "vec_id").agg(F.max("level").alias("level"), F.lit(1).cast("bigint").alias("n"))
     counted = found.where("vec_id is null").drop("vec_id").unionByName(merged.drop("vec_id"))
     return counted.where("level > -2").groupBy("label", "own", "level").agg(F.sum("n").alias("n"))
