@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from vultus.llm import substring_dedup
-from vultus.llm.corpus_overlap import earliest_elsewhere, held_elsewhere
+from vultus.llm.corpus_overlap import earliest_elsewhere, held_elsewhere, held_of_texts
+from vultus.llm.substring_dedup import Block
 
 SCHEMA = "doc_id long, text string, source string, row string, id long, name string"
 
@@ -61,3 +65,16 @@ def test_earliest_place_in_another_source():
     """Five one-string stretches: the first source looks past its own copies."""
     found = earliest_elsewhere(b"abcabcabcabcxyz", np.arange(0, 15, 3), np.ones(5, np.int64), np.array([4, 2, 7, 9, 1]), np.array([0, 0, 1, 0, 1]), 3)
     assert found.tolist() == [7, 7, 2, 7, np.iinfo(np.int64).max]
+
+
+def test_many_texts_are_measured_in_little_memory():
+    """Made-up letters in 200 texts: beyond the block itself, only one text's places are in memory."""
+    letters = np.random.default_rng(1).integers(97, 123, (200, 10_000), np.uint8)
+    rows = pa.table({"row": np.arange(200), "id": np.arange(200), "text": [x.tobytes().decode() for x in letters], "source": np.zeros(200, np.int64)})
+    block = Block.of(rows, 4)
+    earliest = np.zeros(int(block.count.sum()), np.int64)
+    tracemalloc.start()
+    held = held_of_texts(block, earliest, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert held == [0, *[10_000] * 199] and peak < 2 * 200 * 10_000

@@ -47,6 +47,21 @@ def earliest_elsewhere(data: bytes, start: np.ndarray, count: np.ndarray, ids: n
     return np.where(apart, owner[first], second[first])
 
 
+def held_of_texts(block: Block, earliest: np.ndarray, match: int) -> list[int]:
+    """Bytes held earlier of every text, from the smallest id elsewhere for each place of the block.
+
+    Texts are judged one by one, since numbers for all places at once take many times the block's size.
+    """
+    start, held = np.cumsum(block.count) - block.count, []
+    edges = np.searchsorted(block.owner, np.arange(len(block.texts) + 1)).tolist()
+    for own, a, b in zip(block.ids, edges, edges[1:], strict=False):
+        count = block.count[a:b]
+        place = np.repeat(start[block.first[a:b]] - np.cumsum(count) + count, count) + np.arange(count.sum())
+        begin, end = covered(earliest[place] < own, match)
+        held.append(int((end - begin).sum()))
+    return held
+
+
 def held_elsewhere(docs: DataFrame, min_bytes: int = 50, key: str = "doc_id", text: str = "text", source: str = "source", full_label: int = FULL_LABEL) -> DataFrame:
     """``source, n_bytes, held_bytes, share`` of every source.
 
@@ -82,15 +97,11 @@ def held_elsewhere(docs: DataFrame, min_bytes: int = 50, key: str = "doc_id", te
         block = Block.of(group, buckets, _joined(judged["full"], np.uint64), min_bytes)
         start = np.cumsum(block.count) - block.count
         earliest = np.full(int(block.count.sum()), NOWHERE)
-        for number, ids in zip(judged["number"].to_pylist(), judged["earliest"].to_pylist(), strict=True):
-            at = np.frombuffer(number, np.int32)
+        for number, ids in zip(judged["number"], judged["earliest"], strict=True):
+            at = np.frombuffer(number.as_buffer(), np.int32)
             count = block.count[at]
-            earliest[np.repeat(start[at] - np.cumsum(count) + count, count) + np.arange(count.sum())] = np.frombuffer(ids, np.int64)
-        within = np.arange(len(earliest)) - np.repeat(start, block.count)
-        held = earliest[np.repeat(start[block.first], block.count) + within] < np.repeat(block.ids[block.owner], block.count)
-        bounds = np.append(start, len(held))[np.searchsorted(block.owner, np.arange(len(block.texts) + 1))].tolist()
-        runs = [covered(held[a:b], min_bytes) for a, b in zip(bounds, bounds[1:], strict=False)]
-        sizes = [len(t) for t in block.texts], [int((end - begin).sum()) for begin, end in runs]
+            earliest[np.repeat(start[at] - np.cumsum(count) + count, count) + np.arange(count.sum())] = np.frombuffer(ids.as_buffer(), np.int64)
+        sizes = [len(t) for t in block.texts], held_of_texts(block, earliest, min_bytes)
         return pa.table(dict(zip(names, (block.rows["source"], *sizes), strict=True)))
 
     judged = shared_stretches(rows, buckets, min_bytes, full_label).groupBy("bucket").applyInArrow(judge, "block long, number binary, earliest binary, full binary")
