@@ -39,3 +39,13 @@ def test_large_galleries_are_stored_once(rows, monkeypatch):
     assert M.top_k_neighbours(rows, rows, 1, broadcast_bytes=1000, block_rows=10).count() == 300
     assert M.similar_links(rows.withColumnRenamed("vec_id", "id"), 0.01, cell_rows=10).count() == 40
     assert stored == [300, 300, 300]
+
+
+def test_no_vectors_reach_the_driver(rows, monkeypatch):
+    """A gallery above the broadcast limit may hold long vectors, of which even a sample is too much for the driver."""
+
+    def refuse(self):
+        raise AssertionError("vectors were collected")
+
+    monkeypatch.setattr(type(rows), "toArrow", refuse)
+    assert M.top_k_neighbours(rows, rows, 1, broadcast_bytes=1000, block_rows=100).count() == 300
