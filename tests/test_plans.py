@@ -55,6 +55,23 @@ def test_identification_reads_frame_sizes_not_pixels(spark, folder):
     assert all("data" not in line.split("ReadSchema")[1] for line in frame_scans)
 
 
+def _shuffled(df) -> list[str]:
+    """Types of the rows that ``df`` moves between tasks."""
+    nodes, found = [df._jdf.queryExecution().executedPlan().initialPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            found.append(node.schema().catalogString())
+    return found
+
+
+def test_only_readers_of_crop_vectors_move_them(spark, folder):
+    crops = S.crop_vector_per_detection(Tables(spark, folder).face_vectors)
+    assert ["array<float>" in x for x in _shuffled(crops)] == [True]
+    assert ["array<float>" in x for x in _shuffled(crops.select("det_id", "valid"))] == [False]
+
+
 def test_broadcast_top_k_does_not_shuffle_large_probe_inputs(spark, folder, tmp_path):
     t = Tables(spark, folder)
     n = 2 * spark.sparkContext.defaultParallelism

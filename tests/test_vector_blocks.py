@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vultus.operators import matching as M
 from vultus.operators import vector_blocks as B
@@ -49,3 +50,17 @@ def test_no_vectors_reach_the_driver(rows, monkeypatch):
 
     monkeypatch.setattr(type(rows), "toArrow", refuse)
     assert M.top_k_neighbours(rows, rows, 1, broadcast_bytes=1000, block_rows=100).count() == 300
+
+
+def test_vectors_of_probes_are_derived_once(spark, rows):
+    """Probes are counted without their vectors, which may be costly to read and move."""
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<float>")
+    def derived(vector):
+        seen.add(1)
+        return vector
+
+    probes = rows.select("vec_id", derived("embedding").alias("embedding"))
+    assert M.top_k_neighbours(probes, rows, 1, broadcast_bytes=1000).count() == 300
+    assert seen.value == 300
