@@ -91,9 +91,10 @@ def label_detections(spark: SparkSession, folder: str, min_similarity: float = S
     """Identity of every numbered box (all scenes), null with status no_identity without a valid crop vector."""
     t = Tables(spark, folder)
     fv = t.face_vectors
-    boxes = S.number_faces(t.detections)
-    crops = S.crop_vector_per_detection(fv)
-    named = S.name_faces(crops.join(boxes.select("det_id"), "det_id", "left_semi"), M.enrolled_vectors(fv), min_similarity)
+    own = t.detections.where(F.col("detector") == S.DEFAULT_DETECTOR)
+    boxes = S.number_faces(own, None)
+    crops = S.crop_vector_per_detection(fv.join(own.select("det_id"), "det_id", "left_semi"))
+    named = S.name_faces(crops, M.enrolled_vectors(fv), min_similarity)
     j = boxes.join(named, "det_id", "left")
     ok = F.col("identity").isNotNull()
     return j.select(
