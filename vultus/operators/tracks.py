@@ -106,8 +106,9 @@ def face_tracks(frames: DataFrame, dets: DataFrame, face_vectors: DataFrame, min
     """
     ensure_checkpoint_dir(frames.sparkSession)
     timed = frames.where(F.col("captured_at").isNotNull())
-    boxes = S.clamp_boxes(dets.where(F.col("detector") == detector), S.scene_sizes(timed), "inner").where("box_status = 'ok'").select("scene_id", "det_id")
-    vectors = S.crop_vector_per_detection(face_vectors.join(boxes.select("det_id"), "det_id", "left_semi")).where("valid")
+    own = dets.where(F.col("detector") == detector)
+    boxes = S.clamp_boxes(own, S.scene_sizes(timed), "inner").where("box_status = 'ok'").select("scene_id", "det_id")
+    vectors = S.crop_vector_per_detection(face_vectors.join(own.select("det_id"), "det_id", "left_semi")).where("valid")
     found = boxes.join(vectors.select("det_id", "embedding"), "det_id").checkpoint()
     scenes = S.distinct_scenes(timed.where(S.has_image()), "camera_id", "captured_at").join(found.select("scene_id").distinct(), "scene_id")
     faces = found.join(scenes_in_order(scenes), "scene_id")
