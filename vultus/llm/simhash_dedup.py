Compare only near fingerprints when op2_simhash_dedup links documents

Symptom: op2_simhash_dedup spent as much CPU on linking fingerprints as on making them, 363 CPU seconds per GB in all.
Evidence: On 0.51 GB of documents the linking stage took 89 s of task time. It compared all pairs of a shard, though a shard only has to find pairs whose quarter of the fingerprint differs in at most one bit.
Fix: A shard compares the different values of its quarter first, and whole fingerprints only where these are near. The vantage-point trees and the groups found stay as they were.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 564 -> 401 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 20656 -> 3172 s, shuffle 5.13 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 7.00 GB, longest task 332 -> 40 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 485 -> 339 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -12,15 +12,18 @@ on one side, or the outer one lies within the radius of the boundary; such
 fingerprints are copied inside, so every pair meets in some shard.  On all 64
 bits the boundary would take in too many.  The fingerprint is therefore cut in
 parts with a tree each: a pair that differs in r bits differs in at most r/parts
-of some part, and at that smaller radius the trees prune well.  Shards compare
-whole fingerprints and report one link per document to the smallest of its group.
+of some part, and at that smaller radius the trees prune well.  A shard therefore
+needs to find only the pairs that are that near in its tree's part: it compares the
+different values of the part first, and whole fingerprints only where these are near.
+It reports one link per document to the smallest of its group.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -128,8 +131,36 @@ def build_tree(sample: np.ndarray, rows: int, shard_rows: int = SHARD_ROWS, trie
     return VantageTree(nodes, shards)
 
 
-def link_groups(values: np.ndarray, max_bits: int, block: int = 1024) -> np.ndarray:
-    """For every value the place of the first one in its group, linking all pairs within ``max_bits``."""
+def _items(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every item of the ranges that start at ``first``: which range it is in, and its place."""
+    owner = np.repeat(np.arange(len(size)), size)
+    return owner, np.arange(len(owner)) + (first + size - np.cumsum(size))[owner]
+
+
+def near_pairs(values: np.ndarray, part: np.ndarray, max_bits: int, radius: int, most: int = 1 << 17) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of all pairs of values within ``max_bits`` whose parts are within ``radius``, about ``most`` comparisons at a time."""
+    order = np.argsort(part, kind="stable")
+    values = values[order]
+    kinds, first, size = np.unique(part[order], return_index=True, return_counts=True)
+    end, step = first + size, max(1, most // len(kinds))
+    for at in range(0, len(kinds), step):
+        one, other = np.nonzero(np.bitwise_count(kinds[at : at + step, None] ^ kinds[None, at:]) <= radius)
+        one, other = one[one <= other] + at, other[one <= other] + at
+        # every row of the one kind faces the rows of the other that come after it
+        near, row = _items(first[one], size[one])
+        start = np.maximum(first[other[near]], row + 1)
+        count = end[other[near]] - start
+        total = np.cumsum(count)
+        cuts = [0, *np.searchsorted(total, np.arange(most, total[-1], most)) + 1, len(row)]
+        for a, b in pairwise(cuts):
+            owner, right = _items(start[a:b], count[a:b])
+            left = row[a:b][owner]
+            close = np.bitwise_count(values[left] ^ values[right]) <= max_bits
+            yield order[left[close]], order[right[close]]
+
+
+def link_groups(values: np.ndarray, part: np.ndarray, max_bits: int, radius: int) -> np.ndarray:
+    """For every value the place of the first one in its group, linking the pairs of :func:`near_pairs`."""
     root = np.arange(len(values))
 
     def find(i: int) -> int:
@@ -138,21 +169,17 @@ def link_groups(values: np.ndarray, max_bits: int, block: int = 1024) -> np.ndar
             i = root[i]
         return i
 
-    for a in range(0, len(values), block):
-        for b in range(a, len(values), block):
-            near = np.bitwise_count(values[a : a + block, None] ^ values[None, b : b + block]) <= max_bits
-            left, right = np.nonzero(near)
-            left, right = left + a, right + b
-            while True:
-                while (root != root[root]).any():
-                    root = root[root]
-                apart = root[left] != root[right]
-                if not apart.any():
-                    break
-                left, right = left[apart], right[apart]
-                for i, j in np.unique(np.stack([root[left], root[right]]), axis=1).T[: len(values)].tolist():
-                    i, j = find(i), find(j)
-                    root[max(i, j)] = min(i, j)
+    for left, right in near_pairs(values, part, max_bits, radius):
+        while True:
+            while (root != root[root]).any():
+                root = root[root]
+            apart = root[left] != root[right]
+            if not apart.any():
+                break
+            left, right = left[apart], right[apart]
+            for i, j in np.unique(np.stack([root[left], root[right]]), axis=1).T[: len(values)].tolist():
+                i, j = find(i), find(j)
+                root[max(i, j)] = min(i, j)
     return root
 
 
@@ -162,7 +189,7 @@ def near_links(points: DataFrame, max_bits: int = MAX_BITS, parts: int = PARTS,
     rows = points.count()
     sample = points.orderBy(F.xxhash64("fingerprint"), "node").limit(SAMPLE_ROWS).select("fingerprint").toPandas()
     sample = sample["fingerprint"].to_numpy(np.int64).view(np.uint64)
-    width = -(-64 // parts)
+    width, radius = -(-64 // parts), max_bits // parts
     mask = np.uint64((1 << width) - 1)
     trees = [build_tree(sample >> np.uint64(k * width) & mask, rows, shard_rows) for k in range(parts)]
     first = np.cumsum([0] + [t.shards for t in trees]).tolist()
@@ -171,7 +198,7 @@ def near_links(points: DataFrame, max_bits: int = MAX_BITS, parts: int = PARTS,
         for batch in batches:
             values = batch.column("fingerprint").to_numpy().view(np.uint64)
             for k, tree in enumerate(trees):
-                for shard, places in tree.shard_rows(values >> np.uint64(k * width) & mask, max_bits // parts):
+                for shard, places in tree.shard_rows(values >> np.uint64(k * width) & mask, radius):
                     if len(places):
                         part = batch.take(pa.array(places))
                         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(places), first[k] + shard)), *part.columns], names=["shard", "node", "fingerprint"])
@@ -188,7 +215,9 @@ def near_links(points: DataFrame, max_bits: int = MAX_BITS, parts: int = PARTS,
         nodes = group.column("node").to_numpy()
         order = np.argsort(nodes)
         nodes = nodes[order]
-        root = link_groups(group.column("fingerprint").to_numpy()[order].view(np.uint64), max_bits)
+        values = group.column("fingerprint").to_numpy()[order].view(np.uint64)
+        k = bisect_right(first, group.column("shard")[0].as_py()) - 1
+        root = link_groups(values, values >> np.uint64(k * width) & mask, max_bits, radius)
         tied = np.flatnonzero(root != np.arange(len(root)))
         return pa.table({"a": nodes[tied], "b": nodes[root[tied]]})
 
