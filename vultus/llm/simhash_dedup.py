Count fingerprint bits in one pass in op2_simhash_dedup

Symptom: op2_simhash_dedup spent 333 Python CPU seconds per GB, about half of it on making fingerprints.
Evidence: Counting the set bits of a document's hashes took a quarter to two fifths of the time per fingerprint, since each of eight passes made several small arrays per document.
Fix: The bits are unpacked once and summed, in steps of bounded size. Fingerprints stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 564 -> 401 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 20656 -> 3172 s, shuffle 5.13 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 7.00 GB, longest task 332 -> 40 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 485 -> 339 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -40,16 +40,15 @@ MAX_BITS = 4
 PARTS = 4
 SHARD_ROWS = 4096
 SAMPLE_ROWS = 16_384
-LANES = np.uint64(0x0101010101010101)
 
 
-def _count_bits(hashes: np.ndarray) -> np.ndarray:
-    """How many hashes have each of the 64 bits set; eight bits are summed at a time, in the bytes of a word."""
-    total = np.zeros((8, 8), np.int64)
-    for bit in range(8 if len(hashes) else 0):
-        lanes = np.add.reduceat(hashes >> np.uint64(bit) & LANES, np.arange(0, len(hashes), 255))
-        total[:, bit] = lanes.view(np.uint8).reshape(-1, 8).sum(0, dtype=np.int64)
-    return total.ravel()
+def _count_bits(hashes: np.ndarray, step: int = 1 << 14) -> np.ndarray:
+    """How many hashes have each of the 64 bits set; the bits of ``step`` hashes are laid out at a time."""
+    total = np.zeros(64, np.int64)
+    for at in range(0, len(hashes), step):
+        octets = hashes[at : at + step].view(np.uint8).reshape(-1, 8)
+        total += np.unpackbits(octets, axis=1, bitorder="little").sum(0, dtype=np.int32)
+    return total
 
 
 def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
