@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import shutil
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vultus.operators import scenes, vectors
 from vultus.operators.arrow_map import flat_map_rows
-from vultus.plans import scene_synthesis
+from vultus.plans import enrolment, scene_synthesis
 from vultus.streaming import scene_stream
 from vultus.streaming.batch_runs import BatchRuns
 
@@ -28,6 +29,36 @@ def test_row_maps_run_the_work_above_them_once(spark):
     assert seen.value == 100
 
 
+def test_stored_images_are_named_from_one_reading_of_the_vectors(spark, tmp_path, monkeypatch):
+    def vector(vec_id, name, label):
+        embedding = [float(i == label) for i in range(512)]
+        return vec_id, f"{name}.pgm", label, "embedder_v2", "detected", hashlib.md5(name.encode()).hexdigest(), embedding
+
+    stored = [vector(i, f"a{i}", i % 2) for i in range(8)]
+    # a vector appended twice, one id for two images, and vectors without a label or a path
+    stored += [vector(20, "a1", 1), vector(30, "c", 1), vector(30, "d", 1), vector(40, "e", None), (50, None, *vector(50, "b", 0)[2:])]
+    columns = "vec_id long, path string, label int, model_id string, source string, content_hash string, embedding array<float>"
+    spark.createDataFrame(stored, columns).write.parquet(f"{tmp_path}/face_vectors.parquet")
+    files = [(f"{name}.pgm", name.encode()) for name in ("a0", "a1", "a2", "b", "c", "d", "e", "new")]
+    files += [("a3.pgm", b"changed"), ("a4.pgm", None), (None, b"a5")]
+    spark.createDataFrame(files, "path string, content binary").write.parquet(f"{tmp_path}/face_files.parquet")
+
+    seen, enrolled = spark.sparkContext.accumulator(0), enrolment.M.enrolled_vectors
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(enrolment.M, "enrolled_vectors", lambda rows: enrolled(rows.mapInArrow(count, rows.schema)))
+    found = enrolment.identify_images(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    named = {(f"a{i}.pgm", i, i % 2, i % 2, f"s{i % 2 + 1}", 1.0, True) for i in range(3)}
+    named |= {(f"{name}.pgm", 30, 1, 1, "s2", 1.0, True) for name in "cd"}
+    assert {tuple(row) for row in found} == named
+    assert len(found) == 3 + 2 * 4  # rows that share an id get each other's predictions
+    assert seen.value == len(stored)
+
+
 def test_boxes_far_outside_the_int_range_are_empty(spark):
     sizes = spark.createDataFrame([(1, 80, 80)], "scene_id long, width int, height int")
     boxes = [(1, 1e10, 0.0, 2e10, 9.0), (1, -2e10, 0.0, -1e10, 9.0), (1, -1e10, -1e10, 1e10, 1e10), (1, 2.9, 3.9, 5.9, 6.9)]
